@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pageloom.session import ship_package
+
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
@@ -447,5 +449,6 @@ def parse_pass(
                 arrays.append(pa.array([r[j] for r in results], type=ftype))
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
 
+    ship_package(df.sparkSession)
     cols = list(dict.fromkeys(keep + [html_col]))
     return df.select(*cols).mapInArrow(run, out_schema)

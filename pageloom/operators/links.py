@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pageloom.session import ship_package
+
 PART_FIELDS = T.StructType([
     T.StructField("scheme", T.StringType()),
     T.StructField("host", T.StringType()),
@@ -67,6 +69,14 @@ def url_parts(href: str | None, base: str | None) -> tuple:
         return none
 
 
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
+
 @F.pandas_udf(PART_FIELDS)
 def url_parts_udf(href: pd.Series, base: pd.Series) -> pd.DataFrame:
     rows = [url_parts(h, b) for h, b in zip(href.tolist(), base.tolist())]
@@ -77,12 +87,14 @@ def url_parts_udf(href: pd.Series, base: pd.Series) -> pd.DataFrame:
 
 def page_host(url) -> Column:
     """Lower-case host of a page address, or null."""
+    _ship()
     u = F.col(url) if isinstance(url, str) else url
     return url_parts_udf(u, F.lit(None).cast("string"))["host"]
 
 
 def link_parts(links: DataFrame, records: DataFrame) -> DataFrame:
     """Each (id, pos, href) with the scheme, host, eff_host, port and escaped path of its target."""
+    ship_package(links.sparkSession)
     joined = links.join(records.select("id", "url"), "id")
     parts = url_parts_udf(F.col("href"), F.col("url"))
     return joined.select("id", "pos", "href", parts.alias("p")).select(

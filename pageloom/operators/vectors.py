@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pageloom.session import ship_package
+
 N_PIXELS = 784
 N_CLASSES = 10
 SUBSETS = ("train", "validation", "test")
@@ -71,6 +73,7 @@ def forward_pass(spark: SparkSession, digits: DataFrame, weights: DataFrame, lay
     """Adds values: the chosen layer's outputs (fc1: 64 values, logits: 10) for each image."""
     if layer not in ("fc1", "logits"):
         raise ValueError("layer must be fc1 or logits")
+    ship_package(spark)
     net_b = spark.sparkContext.broadcast(load_network(spark, weights))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))

@@ -72,8 +72,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor (once per session).
+
+    The package is zipped on the driver and handed to SparkContext.addPyFile, which serves it to
+    executors as they start tasks.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_pageloom_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="pageloom-py-"), "pageloom.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    sc._pageloom_shipped = True
+
+
 def scratch_name() -> str:
     return uuid.uuid4().hex[:12]
 
 
-__all__ = ["build_session", "shared_dir", "new_output_dir", "local_path", "exists", "scratch_name"]
+__all__ = ["build_session", "shared_dir", "new_output_dir", "local_path", "exists", "ship_package", "scratch_name"]
