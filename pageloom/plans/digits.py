@@ -89,3 +89,31 @@ def digit_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | No
         "header", True
     ).csv(f"{out}/metadata")
     return named
+
+
+# Reference SQL (DuckDB) for the digit checks and the weight histogram.
+DIGIT_INPUT_VALIDATION_SQL = """
+WITH g AS (SELECT digit_id, pixels, label, subset, count(*) AS copies FROM digit_images GROUP BY ALL)
+SELECT digit_id, CAST(len(pixels) AS INTEGER) AS n_pixels, copies,
+       len(pixels) <> 784 AS wrong_length,
+       coalesce(len(list_filter(pixels, lambda x: x IS NULL OR isnan(x) OR x < 0 OR x > 1)) > 0, false) AS out_of_range,
+       len(list_distinct(pixels)) <= 1 AS blank,
+       label IS NULL OR label NOT BETWEEN 0 AND 9 AS no_label,
+       coalesce(subset NOT IN ('train', 'validation', 'test'), true) AS bad_subset,
+       copies > 1 AS duplicate,
+       NOT (len(pixels) <> 784
+            OR coalesce(len(list_filter(pixels, lambda x: x IS NULL OR isnan(x) OR x < 0 OR x > 1)) > 0, false)
+            OR len(list_distinct(pixels)) <= 1
+            OR label IS NULL OR label NOT BETWEEN 0 AND 9
+            OR coalesce(subset NOT IN ('train', 'validation', 'test'), true)) AS ok
+FROM g
+"""
+
+VALUE_HISTOGRAM_SQL = """
+WITH v AS (SELECT layer, 'weights' AS tag, CAST(unnest(weights) AS DOUBLE) AS v FROM net_weights
+           UNION ALL SELECT layer, 'biases' AS tag, CAST(bias AS DOUBLE) AS v FROM net_weights)
+SELECT layer, tag,
+       CAST(CASE WHEN v < -1 THEN 0 WHEN v >= 1 THEN 21 ELSE least(floor((v + 1) / 2 * 20) + 1, 20) END AS INTEGER) AS bucket,
+       count(*) AS n
+FROM v GROUP BY ALL
+"""

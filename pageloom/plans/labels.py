@@ -111,3 +111,25 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str, accuracy: i
         F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for testing the label jobs.
+VALID_LABELS_SQL = """
+SELECT split_part(string_split(file, '/')[-1], '_', 1) AS id,
+       CAST(regexp_replace(sponsored, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS label
+FROM page_labels
+WHERE file IS DISTINCT FROM 'file'
+  AND regexp_replace(sponsored, '^\\s+|\\s+$', '', 'g') IN ('0', '1')
+"""
+
+DEDUPED_LABELS_SQL = f"""
+WITH ok AS ({VALID_LABELS_SQL}),
+stored AS (SELECT DISTINCT split_part(string_split(path, '/')[-1], '_', 1) AS id FROM page_files)
+SELECT ok.id,
+       CASE WHEN min(label) = max(label) THEN min(label) END AS label,
+       count(*) AS n_rows,
+       min(label) <> max(label) AS conflict,
+       bool_or(stored.id IS NOT NULL) AS in_pages
+FROM ok LEFT JOIN stored ON ok.id = stored.id
+GROUP BY ok.id
+"""

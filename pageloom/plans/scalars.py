@@ -26,3 +26,41 @@ def best_step_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diverged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.diverged(_deduped(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the training-log jobs.
+RESTART_REPLAY_DEDUP_SQL = """
+WITH w AS (SELECT run, tag, step, wall_time, any_value(value) AS value FROM train_scalars GROUP BY ALL)
+SELECT run, tag, step, arg_max(value, wall_time) AS value, max(wall_time) AS wall_time, count(*) AS writes
+FROM w GROUP BY run, tag, step
+"""
+
+TRAINING_CURVE_SUMMARY_SQL = f"""
+WITH d AS ({RESTART_REPLAY_DEDUP_SQL})
+SELECT run, tag, count(*) AS n_steps, min(step) AS first_step, max(step) AS last_step,
+       arg_max(value, step) AS last_value,
+       min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
+       max(value) FILTER (WHERE NOT isnan(value)) AS max_value,
+       count(*) FILTER (WHERE isnan(value)) AS nan_steps
+FROM d GROUP BY run, tag
+"""
+
+BEST_STEP_PER_RUN_SQL = f"""
+WITH d AS ({RESTART_REPLAY_DEDUP_SQL}),
+a AS (SELECT run, step, value, row_number() OVER (PARTITION BY run ORDER BY value DESC, step ASC) AS rk
+      FROM d WHERE tag = 'accuracy' AND NOT isnan(value))
+SELECT a.run, a.step AS best_step, a.value AS accuracy, x.value AS xent
+FROM a LEFT JOIN d x ON x.run = a.run AND x.step = a.step AND x.tag = 'xent'
+WHERE a.rk = 1
+"""
+
+DIVERGED_RUNS_SQL = f"""
+WITH d AS ({RESTART_REPLAY_DEDUP_SQL}),
+f AS (SELECT run, tag, min(step) AS first_bad_step, count(*) AS bad_steps
+      FROM d WHERE isnan(value) OR isinf(value) GROUP BY run, tag)
+SELECT f.run, f.tag, f.first_bad_step,
+       (SELECT max(step) FROM d WHERE d.run = f.run AND d.tag = f.tag AND d.step < f.first_bad_step
+          AND NOT isnan(d.value) AND NOT isinf(d.value)) AS last_good_step,
+       f.bad_steps
+FROM f
+"""

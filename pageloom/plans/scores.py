@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pageloom.operators import metrics as M
 from pageloom.plans import common as C
+from pageloom.plans.labels import DEDUPED_LABELS_SQL as C_DEDUPED
 from pageloom.sources.tables import read_table
 
 DEFAULT_RUN = M.DEFAULT_RUN
@@ -77,3 +78,80 @@ def model_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
         "accuracy", "precision", "recall", "area_under_pr", "average_precision", "area_under_roc", "log_loss",
     )
+
+
+# Reference SQL (DuckDB) for the stored-score metrics of the default run.
+SCORED_ROWS_SQL = f"""
+WITH dedup AS ({C_DEDUPED}),
+runs AS (SELECT DISTINCT * FROM page_scores WHERE score IS NOT NULL)
+SELECT runs.run_name, dedup.label AS y, runs.score AS s, runs.prediction AS p
+FROM runs JOIN dedup ON runs.file_id = dedup.id
+WHERE dedup.label IS NOT NULL
+"""
+
+CONFUSION_SQL = f"""
+WITH r AS ({SCORED_ROWS_SQL})
+SELECT count(*) FILTER (WHERE p = 1 AND y = 1) AS tp,
+       count(*) FILTER (WHERE p = 1 AND y = 0) AS fp,
+       count(*) FILTER (WHERE p = 0 AND y = 1) AS fn,
+       count(*) FILTER (WHERE p = 0 AND y = 0) AS tn
+FROM r WHERE run_name = '{DEFAULT_RUN}'
+"""
+
+ACCURACY_SQL = f"""
+WITH r AS ({SCORED_ROWS_SQL})
+SELECT count(*) AS n, avg(CASE WHEN p = y THEN 1.0 ELSE 0.0 END) AS accuracy,
+       1 - avg(CASE WHEN p = y THEN 1.0 ELSE 0.0 END) AS hamming_loss
+FROM r WHERE run_name = '{DEFAULT_RUN}'
+"""
+
+PRECISION_RECALL_SQL = f"""
+WITH c AS ({CONFUSION_SQL}),
+pr AS (SELECT CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+              CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM c)
+SELECT precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f_beta
+FROM pr
+"""
+
+JACCARD_SQL = f"""
+WITH c AS ({CONFUSION_SQL})
+SELECT CASE WHEN tp + fp + fn > 0 THEN tp / (tp + fp + fn) END AS jaccard FROM c
+"""
+
+THRESHOLD_CURVE_SQL = f"""
+WITH r AS ({SCORED_ROWS_SQL}),
+d AS (SELECT s AS threshold, sum(y) AS dtp, sum(1 - y) AS dfp FROM r WHERE run_name = '{DEFAULT_RUN}' GROUP BY s),
+t AS (SELECT sum(y) AS P, sum(1 - y) AS N FROM r WHERE run_name = '{DEFAULT_RUN}'),
+c AS (SELECT threshold, sum(dtp) OVER (ORDER BY threshold DESC) AS tp, sum(dfp) OVER (ORDER BY threshold DESC) AS fp FROM d)
+SELECT threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN P > 0 THEN tp / P END AS recall,
+       CASE WHEN N > 0 THEN fp / N END AS fpr
+FROM c, t
+"""
+
+CURVE_AREAS_SQL = f"""
+WITH k AS ({THRESHOLD_CURVE_SQL}),
+l AS (SELECT *, lag(recall) OVER (ORDER BY threshold DESC) AS r0, lag(precision) OVER (ORDER BY threshold DESC) AS p0,
+             lag(fpr) OVER (ORDER BY threshold DESC) AS f0 FROM k)
+SELECT sum((recall - coalesce(r0, 0)) * (precision + coalesce(p0, precision)) / 2) AS area_under_pr,
+       sum((recall - coalesce(r0, 0)) * precision) AS average_precision,
+       sum((fpr - coalesce(f0, 0)) * (recall + coalesce(r0, 0)) / 2) AS area_under_roc
+FROM l
+"""
+
+AREA_UNDER_PR_SQL = f"SELECT area_under_pr FROM ({CURVE_AREAS_SQL})"
+AVERAGE_PRECISION_SQL = f"SELECT average_precision FROM ({CURVE_AREAS_SQL})"
+AREA_UNDER_ROC_SQL = f"SELECT area_under_roc FROM ({CURVE_AREAS_SQL})"
+
+LOG_LOSS_SQL = f"""
+WITH r AS ({SCORED_ROWS_SQL}), q AS (SELECT y, least(greatest(s, 1e-15), 1 - 1e-15) AS q FROM r WHERE run_name = '{DEFAULT_RUN}')
+SELECT count(*) AS n, avg(-(y * ln(q) + (1 - y) * ln(1 - q))) AS log_loss FROM q
+"""
+
+MEAN_SQUARED_ERROR_SQL = f"""
+WITH r AS ({SCORED_ROWS_SQL})
+SELECT count(*) AS n, avg((s - y) * (s - y)) AS mse FROM r WHERE run_name = '{DEFAULT_RUN}'
+"""
