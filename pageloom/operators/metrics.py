@@ -101,12 +101,12 @@ def curve_areas(curve: DataFrame, group: list[str] | None = None) -> DataFrame:
     group = group or []
     tp, fp, dtp, dfp = F.col("tp"), F.col("fp"), F.col("dtp"), F.col("dfp")
     prev_tp, prev_fp = tp - dtp, fp - dfp
-    prec = tp.cast("double") / (tp + fp)
-    prev_prec = F.when(prev_tp + prev_fp > 0, prev_tp.cast("double") / (prev_tp + prev_fp)).otherwise(prec)
-    d_recall = dtp.cast("double") / F.col("P")
+    prec = F.try_divide(tp.cast("double"), tp + fp)
+    prev_prec = F.when(prev_tp + prev_fp > 0, F.try_divide(prev_tp.cast("double"), prev_tp + prev_fp)).otherwise(prec)
+    d_recall = F.try_divide(dtp.cast("double"), F.col("P"))
     pr_piece = d_recall * (prec + prev_prec) / 2
     ap_piece = d_recall * prec
-    roc_piece = (dfp.cast("double") / F.col("N")) * (tp + prev_tp).cast("double") / (2 * F.col("P"))
+    roc_piece = F.try_divide(dfp.cast("double"), F.col("N")) * F.try_divide((tp + prev_tp).cast("double"), 2 * F.col("P"))
     agg = curve.groupBy(*group).agg(
         F.sum(pr_piece).alias("_pr"),
         F.sum(ap_piece).alias("_ap"),

@@ -131,9 +131,9 @@ def multiclass_metrics(predictions: DataFrame) -> DataFrame:
     total = per.agg(
         F.lit(None).cast("int").alias("class"),
         F.sum("support").cast("long").alias("support"),
-        (F.sum(F.col("support") * F.coalesce("precision", F.lit(0.0))) / F.sum("support")).alias("precision"),
-        (F.sum(F.col("support") * F.coalesce("recall", F.lit(0.0))) / F.sum("support")).alias("recall"),
-        (F.sum(F.col("support") * F.coalesce("f1", F.lit(0.0))) / F.sum("support")).alias("f1"),
+        F.try_divide(F.sum(F.col("support") * F.coalesce("precision", F.lit(0.0))), F.sum("support")).alias("precision"),
+        F.try_divide(F.sum(F.col("support") * F.coalesce("recall", F.lit(0.0))), F.sum("support")).alias("recall"),
+        F.try_divide(F.sum(F.col("support") * F.coalesce("f1", F.lit(0.0))), F.sum("support")).alias("f1"),
     )
     return per.unionByName(total)
 
