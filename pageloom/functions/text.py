@@ -55,7 +55,7 @@ def clean_text(arr) -> Column:
 
 def words(text) -> Column:
     """Lower-cased text split at every character other than ASCII letters, digits and '_'."""
-    return F.filter(F.split(F.lower(col_(text)), NON_WORD), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(col_(text)), NON_WORD), "")
 
 
 @lru_cache(maxsize=None)
@@ -66,10 +66,14 @@ def english_stop_words() -> tuple:
     return tuple(StopWordsRemover.loadDefaultStopWords("english"))
 
 
+def is_stop_word(w: Column) -> Column:
+    """Membership in the English stop-word list (planned as a hash-set lookup)."""
+    return w.isin(list(english_stop_words()))
+
+
 def terms(text) -> Column:
     """Words minus English stop words; order and repeats kept."""
-    stop = F.array(*[F.lit(w) for w in english_stop_words()])
-    return F.filter(words(text), lambda w: ~F.array_contains(stop, w))
+    return F.filter(words(text), lambda w: ~is_stop_word(w))
 
 
 def split_space(text) -> Column:

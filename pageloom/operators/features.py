@@ -2,7 +2,7 @@
 
 Per-record work stays in Catalyst or JVM ML transformers. Corpus-wide statistics (document
 frequencies, vocabularies) are aggregations whose results are joined back; only tables with a size
-bound (a vocabulary of V terms) are broadcast.
+bound (a vocabulary of V terms) become driver-side literals.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageloom.functions.text import split_space, terms, words
+from pageloom.functions.text import is_stop_word, split_space, terms, words
 
 TF_MODES = ("raw", "max", "l2")
 IDF_MODES = ("plain", "smooth")
@@ -34,7 +34,7 @@ def with_terms(records: DataFrame) -> DataFrame:
 
 def term_counts(records: DataFrame) -> DataFrame:
     """(id, term, count): occurrences of each term in each record."""
-    t = records.select("id", F.explode(terms("text")).alias("term"))
+    t = records.select("id", F.explode(words("text")).alias("term")).where(~is_stop_word(F.col("term")))
     return t.groupBy("id", "term").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -48,23 +48,37 @@ def vocabulary(counts: DataFrame, size: int) -> DataFrame:
 
 
 def bag_of_words(records: DataFrame, size: int = 20) -> DataFrame:
-    counts = term_counts(records)
-    vocab = vocabulary(counts, size)
-    # the vocabulary has at most `size` rows, so broadcasting it is bounded
-    return counts.join(F.broadcast(vocab), "term").select("id", "term", "index", "count")
-
-
-def tfidf_terms(records: DataFrame, tf: str = "raw", idf: str = "plain") -> DataFrame:
-    """Every (record, distinct term): count, tf (raw, max or l2 scaled), idf (plain or smooth), weight."""
+    """Per record, counts of the corpus's `size` most frequent terms.
+
+    The vocabulary (at most `size` terms, a bound set by the caller) is fitted first and becomes a
+    literal set, so the counting pass reads the records once and filters before aggregating.
+    """
+    vocab = [r["term"] for r in vocabulary(term_counts(records), size).orderBy("index").collect()]
+    index = F.array_position(F.array(*[F.lit(t) for t in vocab]), F.col("term")) - 1 if vocab else F.lit(-1)
+    kept = records.select("id", F.explode(words("text")).alias("term")).where(F.col("term").isin(vocab))
+    counts = kept.groupBy("id", "term").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select("id", "term", index.cast("int").alias("index"), "count")
+
+
+def tfidf_terms(records: DataFrame, tf: str = "raw", idf: str = "plain", n_docs: int | None = None) -> DataFrame:
+    """Every (record, distinct term): count, tf (raw, max or l2 scaled), idf (plain or smooth), weight.
+
+    The (id, term, count) table is checkpointed once and read by both the document-frequency
+    aggregate and the join, so the records are parsed a single time. Per-record scaling uses a
+    window over id on data already partitioned by id; document frequencies are joined on term,
+    where adaptive execution can split a hot term's partition.
+    """
     if tf not in TF_MODES or idf not in IDF_MODES:
         raise ValueError(f"tf must be one of {TF_MODES}, idf one of {IDF_MODES}")
-    n_docs = records.count()
-    counts = term_counts(records)
-    per_doc = counts.groupBy("id").agg(
-        F.max("count").alias("_max"), F.sqrt(F.sum(F.col("count") * F.col("count"))).alias("_l2")
+    if n_docs is None:
+        n_docs = records.count()
+    counts = term_counts(records).checkpoint(eager=True)
+    doc = Window.partitionBy("id")
+    counts = counts.withColumn("_max", F.max("count").over(doc)).withColumn(
+        "_l2", F.sqrt(F.sum(F.col("count") * F.col("count")).over(doc))
     )
     dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-    out = counts.join(per_doc, "id").join(dfreq, "term")
+    out = counts.join(dfreq, "term")
     tf_col = {
         "raw": F.col("count").cast("double"),
         "max": F.col("count") / F.col("_max"),
@@ -79,11 +93,15 @@ def tfidf_terms(records: DataFrame, tf: str = "raw", idf: str = "plain") -> Data
 
 def hashed_features(labelled: DataFrame, num_features: int = 20) -> DataFrame:
     """Labelled feature table: n_terms, links_cnt, images_cnt, tf (hashed counts) and features
-    (tf x ln((N+1)/(df+1)) followed by the link and image counts)."""
+    (tf x ln((N+1)/(df+1)) followed by the link and image counts).
+
+    The term lists are checkpointed before the IDF fit so that fitting and transforming read them
+    without parsing the pages twice.
+    """
     base = labelled.select(
         "id", "label", terms("text").alias("terms"),
         F.size("links").cast("int").alias("links_cnt"), F.size("images").cast("int").alias("images_cnt"),
-    )
+    ).checkpoint(eager=True)
     htf = HashingTF(numFeatures=num_features, inputCol="terms", outputCol="tf_vec")
     hashed = htf.transform(base)
     idf_model = IDF(inputCol="tf_vec", outputCol="tfidf_vec").fit(hashed)
@@ -103,7 +121,9 @@ def hashed_features(labelled: DataFrame, num_features: int = 20) -> DataFrame:
 
 
 def top_terms_by_label(labelled: DataFrame, k: int = 20) -> DataFrame:
-    counts = term_counts(labelled).join(labelled.select("id", "label"), "id")
+    """Top k terms per label by occurrences (ties by term), with the records containing each."""
+    t = labelled.select("id", "label", F.explode(words("text")).alias("term")).where(~is_stop_word(F.col("term")))
+    counts = t.groupBy("id", "label", "term").agg(F.count(F.lit(1)).alias("count"))
     per_label = counts.groupBy("label", "term").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("docs"))
     # per-label top-k: row_number per label over (label, term) totals, which is one row per distinct
     # term of the label; the filter keeps k rows per label

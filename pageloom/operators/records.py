@@ -101,15 +101,21 @@ def latest_fetch(files_with_ids: DataFrame) -> DataFrame:
     return files_with_ids.groupBy("id").agg(w).select("id", "w.path", "w.fetched_at", "w.url", "w.html")
 
 
-def current_records(page_files: DataFrame, with_html: bool = False) -> DataFrame:
-    """Current page records: one per file id, latest fetch, with its version count."""
+def current_records(page_files: DataFrame, with_html: bool = False, with_versions: bool = False) -> DataFrame:
+    """Current page records: one per file id, latest fetch.
+
+    ``versions`` (distinct (path, fetched_at, html) rows per id) is added only when asked for: it
+    needs a second aggregation over keys and a join, which jobs that only read the records skip.
+    """
     files = with_ids(page_files).select("id", "path", "url", "fetched_at", "html")
     winners = latest_fetch(files)
     keep = ["id", "path", "fetched_at", "url"] + (["html"] if with_html else [])
-    recs = parse_records(winners, keep)
-    out = recs.join(version_counts(files), "id")
-    cols = ["id", "path", "fetched_at", "url", *RECORD_COLUMNS, "versions"] + (["html"] if with_html else [])
-    return out.select(*cols)
+    out = parse_records(winners, keep)
+    cols = ["id", "path", "fetched_at", "url", *RECORD_COLUMNS]
+    if with_versions:
+        out = out.join(version_counts(files), "id")
+        cols.append("versions")
+    return out.select(*cols, *(["html"] if with_html else []))
 
 
 def link_table(records: DataFrame) -> DataFrame:

@@ -73,12 +73,14 @@ def export_libsvm(spark: SparkSession, data_dir: str, num_features: int = 20, ou
 
 
 def _split(spark, data_dir, seed):
-    lab = C.labelled_records(spark, data_dir).select("id", "text", "label", "links", "images")
+    """70/30 split of the labelled records, read from a checkpoint so pages are parsed once."""
+    lab = C.labelled_records(spark, data_dir).select("id", "text", "label", "links", "images").checkpoint(eager=True)
     return S.train_test(lab, seed)
 
 
 def _evaluate(scored: DataFrame) -> dict:
     """n, accuracy, majority share and PR area of a scored test set (label 1 positive)."""
+    scored = scored.select("label", "pred_label", "p1").checkpoint(eager=True)
     agg = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("pred_label") == F.col("label")).cast("double")).alias("accuracy"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pageloom.functions.text import id_from_path, terms, words
+from pageloom.functions.text import id_from_path, is_stop_word, words
 from pageloom.operators import features as FT
 from pageloom.operators import records as R
 from pageloom.plans import common as C
@@ -153,7 +153,9 @@ def bag_of_words(spark: SparkSession, data_dir: str, size: int = 20) -> DataFram
 
 
 def tfidf_terms(spark: SparkSession, data_dir: str, tf: str = "raw", idf: str = "plain") -> DataFrame:
-    return FT.tfidf_terms(C.current_records(spark, data_dir), tf, idf)
+    # the number of current records is the number of distinct file ids: counted from paths alone
+    n = C.page_files(spark, data_dir).select(id_from_path("path")).distinct().count()
+    return FT.tfidf_terms(C.current_records(spark, data_dir), tf, idf, n_docs=n)
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
@@ -164,7 +166,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFra
     are exact, which satisfies any error bound.
     """
     recs = C.current_records(spark, data_dir)
-    t = recs.select(F.explode(terms("text")).alias("term"))
+    t = recs.select(F.explode(words("text")).alias("term")).where(~is_stop_word(F.col("term")))
     counts = t.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
     w = Window.orderBy(F.col("n").desc(), F.col("term").asc())

@@ -93,13 +93,13 @@ def _current(rows):
 
 
 def test_current_records_pick_latest_and_count_versions(spark):
-    cur = _current(R.current_records(_files(spark, BATCH)).collect())
+    cur = _current(R.current_records(_files(spark, BATCH), with_versions=True).collect())
     assert cur["5"]["text"] == "new" and cur["5"]["versions"] == 3
     assert cur["6"]["text"] == "zzz" and cur["6"]["path"] == "2/6_raw_html.txt" and cur["6"]["versions"] == 2
 
 
 def test_store_merge_any_batching_and_replay(spark, scratch):
-    direct = _current(R.current_records(_files(spark, BATCH)).collect())
+    direct = _current(R.current_records(_files(spark, BATCH), with_versions=True).collect())
     store = RecordStore(spark, scratch, parts=4)
     for row in reversed(BATCH):
         store.merge(_files(spark, [row]))

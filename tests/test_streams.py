@@ -32,7 +32,7 @@ def test_ingest_resumes_without_loss_or_double_counting(spark, scratch):
         _write(spark, rows, PAGE_FILES, f"{src}", i)
     got = {r["id"]: r for r in S.incremental_page_ingest(spark, "", source=f"{src}/*", table_dir=table).collect()}
     every = spark.createDataFrame([r for rows in FILES for r in rows], PAGE_FILES)
-    want = {r["id"]: r for r in R.current_records(every).collect()}
+    want = {r["id"]: r for r in R.current_records(every, with_versions=True).collect()}
     assert got.keys() == want.keys()
     for k in want:
         for c in ("path", "fetched_at", "text", "title", "versions"):
