@@ -92,12 +92,14 @@ def page_host(url) -> Column:
     return url_parts_udf(u, F.lit(None).cast("string"))["host"]
 
 
-def link_parts(links: DataFrame, records: DataFrame) -> DataFrame:
-    """Each (id, pos, href) with the scheme, host, eff_host, port and escaped path of its target."""
-    ship_package(links.sparkSession)
-    joined = links.join(records.select("id", "url"), "id")
+def link_parts(records: DataFrame) -> DataFrame:
+    """Each kept link (id, pos, href) with the scheme, host, eff_host, port and escaped path of its
+    target, resolved against the page's url. The url rides along the explode, so the records are
+    read once."""
+    ship_package(records.sparkSession)
+    rows = records.select("id", "url", F.posexplode("links").alias("pos", "href"))
     parts = url_parts_udf(F.col("href"), F.col("url"))
-    return joined.select("id", "pos", "href", parts.alias("p")).select(
+    return rows.select("id", F.col("pos").cast("int").alias("pos"), "href", parts.alias("p")).select(
         "id", "pos", "href", "p.scheme", "p.host", "p.eff_host", "p.port", "p.path"
     )
 
@@ -131,21 +133,36 @@ def is_first_party(h: Column, p: Column) -> Column:
     return (h == r) | suffix
 
 
-def third_party_links(records: DataFrame, parts: DataFrame) -> DataFrame:
-    """Per page with a url: its host, links with a host, and how many are third party."""
-    pages = records.where(F.col("url").isNotNull()).select("id", page_host("url").alias("host"))
-    linked = parts.where(F.col("host").isNotNull()).select("id", F.col("host").alias("h"))
-    flagged = linked.join(pages, "id").withColumn("third", ~F.coalesce(is_first_party(F.col("h"), F.col("host")), F.lit(False)))
-    counts = flagged.groupBy("id").agg(F.count(F.lit(1)).alias("links"), F.count_if("third").alias("third_party"))
-    out = pages.join(counts, "id", "left")
-    links = F.coalesce(F.col("links"), F.lit(0)).cast("long")
-    third = F.coalesce(F.col("third_party"), F.lit(0)).cast("long")
-    return out.select(
-        "id", "host", links.alias("links"), third.alias("third_party"),
-        F.when(links > 0, third / links).alias("share"),
+def third_party_links(records: DataFrame) -> DataFrame:
+    """Per page with a url: its host, links with a host, and how many are third party.
+
+    Pages without links keep one row through an outer explode, so they report zero links.
+    """
+    ship_package(records.sparkSession)
+    pages = records.where(F.col("url").isNotNull()).select(
+        "id", "url", page_host("url").alias("host"), F.explode_outer("links").alias("href")
+    )
+    h = url_parts_udf(F.col("href"), F.col("url"))["host"]
+    linked = pages.select("id", "host", h.alias("h"))
+    third = F.coalesce(~is_first_party(F.col("h"), F.col("host")), F.lit(True))
+    counts = linked.groupBy("id", "host").agg(
+        F.count("h").alias("links"), F.count_if(F.col("h").isNotNull() & third).alias("third_party")
+    )
+    return counts.select(
+        "id", "host", F.col("links").cast("long").alias("links"), F.col("third_party").cast("long").alias("third_party"),
+        F.when(F.col("links") > 0, F.col("third_party") / F.col("links")).alias("share"),
     )
 
 
+def link_hosts_by_site(records: DataFrame) -> DataFrame:
+    """(site host, link host) for every link with a host; null site host for pages without a url."""
+    ship_package(records.sparkSession)
+    rows = records.select("url", F.explode("links").alias("href"))
+    return rows.select(
+        page_host("url").alias("host"), url_parts_udf(F.col("href"), F.col("url"))["host"].alias("link_host")
+    ).where(F.col("link_host").isNotNull())
+
+
 def host_suffixes(h: Column) -> Column:
     """The host itself and every '.'-led suffix of it: x.a.com -> [x.a.com, .a.com, .com]."""
     pieces = F.split(h, "\\.")

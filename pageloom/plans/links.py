@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom.operators import links as LK
-from pageloom.operators import records as R
 from pageloom.plans import common as C
 from pageloom.sources.tables import read_table
 
 
-def _parts(spark: SparkSession, data_dir: str, recs: DataFrame | None = None) -> DataFrame:
-    recs = recs if recs is not None else C.current_records(spark, data_dir)
-    return LK.link_parts(R.link_table(recs), recs)
+def _parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LK.link_parts(C.current_records(spark, data_dir))
 
 
 def link_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +19,7 @@ def link_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def third_party_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = C.current_records(spark, data_dir)
-    return LK.third_party_links(recs, _parts(spark, data_dir, recs))
+    return LK.third_party_links(C.current_records(spark, data_dir))
 
 
 def filter_domains(spark: SparkSession, data_dir: str, policy: str = "default") -> DataFrame:
@@ -54,8 +51,5 @@ def approx_link_host_count(spark: SparkSession, data_dir: str, rsd: float = 0.01
     Sketches are built map-side and merged, so a site that owns a large share of all links never
     sends its links to one task. rsd 0.01 keeps the error well inside 5%.
     """
-    recs = C.current_records(spark, data_dir)
-    parts = _parts(spark, data_dir, recs).where(F.col("host").isNotNull()).select("id", F.col("host").alias("link_host"))
-    sites = recs.select("id", LK.page_host("url").alias("host"))
-    j = parts.join(sites, "id")
+    j = LK.link_hosts_by_site(C.current_records(spark, data_dir))
     return j.groupBy("host").agg(F.approx_count_distinct("link_host", rsd).cast("long").alias("distinct_link_hosts"))

@@ -100,8 +100,16 @@ def page_link_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.link_table(C.current_records(spark, data_dir))
 
 
-def page_lookup_by_id(spark: SparkSession, data_dir: str, k="1216513") -> DataFrame:
-    """The current record of one file id, compared as text; the filter runs before any parsing."""
+def page_lookup_by_id(spark: SparkSession, data_dir: str, k=None) -> DataFrame:
+    """The current record of one file id, compared as text; the filter runs before any parsing.
+
+    Without k, the smallest stored file id (code-point order) is looked up.
+    """
+    if k is None:
+        k = C.page_files(spark, data_dir).select(F.min(id_from_path("path"))).first()[0]
+        if k is None:
+            return R.current_records(C.page_files(spark, data_dir).limit(0)).select(
+                "id", "path", "text", "title", "links", "images")
     key = str(k)
     pf = C.page_files(spark, data_dir).where(F.col("path").contains(key + "_")).where(id_from_path("path") == key)
     return R.current_records(pf).select("id", "path", "text", "title", "links", "images")
