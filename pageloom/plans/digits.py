@@ -117,3 +117,53 @@ SELECT layer, tag,
        count(*) AS n
 FROM v GROUP BY ALL
 """
+
+VALID_DIGITS_SQL = "SELECT DISTINCT * FROM digit_images WHERE len(pixels) = 784 AND label BETWEEN 0 AND 9"
+
+ONE_HOT_LABELS_SQL = f"""
+SELECT digit_id, label, list_transform(range(10), lambda i: CASE WHEN i = label THEN 1.0 ELSE 0.0 END) AS one_hot
+FROM ({VALID_DIGITS_SQL})
+"""
+
+SCALE_ROWS_SQL = f"""
+SELECT digit_id,
+       list_transform(pixels, lambda x: 1.0 - CASE WHEN list_max(pixels) > list_min(pixels)
+           THEN (CAST(x AS DOUBLE) - list_min(pixels)) / (CAST(list_max(pixels) AS DOUBLE) - list_min(pixels))
+           ELSE 0.0 END) AS values
+FROM ({VALID_DIGITS_SQL})
+"""
+
+CATEGORICAL_SLOTS_SQL = f"""
+WITH cells AS (SELECT DISTINCT CAST(generate_subscripts(pixels, 1) - 1 AS INTEGER) AS slot,
+                               CAST(unnest(pixels) AS DOUBLE) AS v
+               FROM ({VALID_DIGITS_SQL}))
+SELECT slot, count(*) AS n_distinct, count(*) <= 2 AS categorical,
+       CASE WHEN count(*) <= 2 THEN list_sort(list(v)) END AS categories
+FROM cells GROUP BY slot
+"""
+
+# the fixed network evaluated with joins and sums, independent of the NumPy forward pass
+LOGITS_SQL = f"""
+WITH v AS ({VALID_DIGITS_SQL}),
+x AS (SELECT digit_id, generate_subscripts(pixels, 1) AS j, CAST(unnest(pixels) AS DOUBLE) AS xj FROM v),
+w AS (SELECT unit, generate_subscripts(weights, 1) AS j, CAST(unnest(weights) AS DOUBLE) AS wj
+      FROM net_weights WHERE layer = 'fc1'),
+b AS (SELECT unit, CAST(bias AS DOUBLE) AS bias FROM net_weights WHERE layer = 'fc1'),
+h AS (SELECT x.digit_id, w.unit, greatest(0.0, sum(x.xj * w.wj) + any_value(b.bias)) AS h
+      FROM x JOIN w USING (j) JOIN b USING (unit) GROUP BY x.digit_id, w.unit),
+lw AS (SELECT unit AS c, generate_subscripts(weights, 1) - 1 AS u, CAST(unnest(weights) AS DOUBLE) AS vw
+       FROM net_weights WHERE layer = 'logits'),
+lb AS (SELECT unit AS c, CAST(bias AS DOUBLE) AS bias FROM net_weights WHERE layer = 'logits'),
+z AS (SELECT h.digit_id, lw.c, sum(h.h * lw.vw) + any_value(lb.bias) AS z
+      FROM h JOIN lw ON h.unit = lw.u JOIN lb ON lb.c = lw.c GROUP BY h.digit_id, lw.c)
+SELECT v.digit_id, v.label, v.subset, list(z.z ORDER BY z.c) AS values
+FROM z JOIN v USING (digit_id) GROUP BY v.digit_id, v.label, v.subset
+"""
+
+SOFTMAX_METRICS_SQL = f"""
+WITH l AS ({LOGITS_SQL}),
+t AS (SELECT label, values, list_max(values) AS m FROM l WHERE subset = 'test'),
+s AS (SELECT ln(list_sum(list_transform(values, lambda z: exp(z - m)))) + m - values[label + 1] AS xent,
+             list_position(values, m) - 1 = label AS is_right FROM t)
+SELECT count(*) AS n, avg(xent) AS mean_xent, avg(CASE WHEN is_right THEN 1.0 ELSE 0.0 END) AS accuracy FROM s
+"""

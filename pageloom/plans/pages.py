@@ -65,8 +65,8 @@ def raw_page_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     name = F.substring_index(F.col("path"), "/", -1)
     flags = (
         grouped.withColumn("html_chars", F.length("html").cast("long"))
-        .withColumn("empty", F.regexp_replace("html", "\\s+", "") == "")
-        .withColumn("truncated", ~F.lower(F.col("html")).contains("</html>"))
+        .withColumn("empty", F.regexp_replace("html", "[ \\t\\n\\x0B\\f\\r]+", "") == "")
+        .withColumn("truncated", ~F.col("html").rlike("(?i)</html>"))
         .withColumn("bad_path", ~name.rlike("(?i)^[0-9]+_raw_html\\.txt$"))
         .withColumn("no_url", F.col("url").isNull())
         .withColumn("no_time", F.col("fetched_at").isNull())
@@ -205,3 +205,17 @@ def site_page_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("labelled") > 0, F.col("sponsored") / F.col("labelled")).alias("sponsored_share"),
         "avg_links", "avg_images", "avg_words",
     )
+
+
+# Reference SQL (DuckDB) for the page-file checks.
+RAW_PAGE_VALIDATION_SQL = """
+WITH g AS (SELECT path, url, fetched_at, html, count(*) AS copies FROM page_files GROUP BY ALL),
+f AS (
+  SELECT path, fetched_at, CAST(length(html) AS BIGINT) AS html_chars, copies,
+         regexp_replace(html, '[ \\t\\n\\x0B\\f\\r]+', '', 'g') = '' AS empty,
+         NOT contains(lower(html), '</html>') AS truncated,
+         NOT regexp_matches(string_split(path, '/')[-1], '^[0-9]+_raw_html\\.txt$', 'i') AS bad_path,
+         url IS NULL AS no_url, fetched_at IS NULL AS no_time, copies > 1 AS duplicate
+  FROM g)
+SELECT *, NOT (empty OR truncated OR bad_path OR no_url OR no_time OR duplicate) AS ok FROM f
+"""

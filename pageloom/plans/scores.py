@@ -155,3 +155,36 @@ MEAN_SQUARED_ERROR_SQL = f"""
 WITH r AS ({SCORED_ROWS_SQL})
 SELECT count(*) AS n, avg((s - y) * (s - y)) AS mse FROM r WHERE run_name = '{DEFAULT_RUN}'
 """
+
+MODEL_RUN_COMPARISON_SQL = f"""
+WITH r AS ({SCORED_ROWS_SQL}),
+d AS (SELECT run_name, s AS t, sum(y) AS dtp, sum(1 - y) AS dfp FROM r GROUP BY run_name, s),
+tot AS (SELECT run_name, sum(y) AS P, sum(1 - y) AS N FROM r GROUP BY run_name),
+c AS (SELECT run_name, t, sum(dtp) OVER (PARTITION BY run_name ORDER BY t DESC) AS tp,
+             sum(dfp) OVER (PARTITION BY run_name ORDER BY t DESC) AS fp FROM d),
+k AS (SELECT c.run_name, t, tp / (tp + fp) AS prec, CASE WHEN P > 0 THEN tp / P END AS rec,
+             CASE WHEN N > 0 THEN fp / N END AS fpr FROM c JOIN tot USING (run_name)),
+l AS (SELECT *, lag(rec) OVER w AS r0, lag(prec) OVER w AS p0, lag(fpr) OVER w AS f0 FROM k
+      WINDOW w AS (PARTITION BY run_name ORDER BY t DESC)),
+areas AS (SELECT run_name,
+                 sum((rec - coalesce(r0, 0)) * (prec + coalesce(p0, prec)) / 2) AS area_under_pr,
+                 sum((rec - coalesce(r0, 0)) * prec) AS average_precision,
+                 sum((fpr - coalesce(f0, 0)) * (rec + coalesce(r0, 0)) / 2) AS area_under_roc
+          FROM l GROUP BY run_name),
+dec AS (SELECT run_name, count(*) AS n, count(*) FILTER (WHERE y = 1) AS positives,
+               avg(CASE WHEN p = y THEN 1.0 ELSE 0.0 END) AS accuracy,
+               count(*) FILTER (WHERE p = 1 AND y = 1) AS tp, count(*) FILTER (WHERE p = 1 AND y = 0) AS fp,
+               count(*) FILTER (WHERE p = 0 AND y = 1) AS fn,
+               avg(-(y * ln(least(greatest(s, 1e-15), 1 - 1e-15))
+                     + (1 - y) * ln(1 - least(greatest(s, 1e-15), 1 - 1e-15)))) AS log_loss
+        FROM r GROUP BY run_name),
+runs AS (SELECT DISTINCT run_name FROM page_scores)
+SELECT runs.run_name, coalesce(dec.n, 0) AS n, coalesce(dec.positives, 0) AS positives, dec.accuracy,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+       CASE WHEN tot.P > 0 THEN areas.area_under_pr END AS area_under_pr,
+       CASE WHEN tot.P > 0 THEN areas.average_precision END AS average_precision,
+       CASE WHEN tot.P > 0 AND tot.N > 0 THEN areas.area_under_roc END AS area_under_roc,
+       dec.log_loss
+FROM runs LEFT JOIN dec USING (run_name) LEFT JOIN areas USING (run_name) LEFT JOIN tot USING (run_name)
+"""

@@ -17,10 +17,8 @@ def duck(data_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):
@@ -29,22 +27,34 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    """Sort key that tolerates float noise: floats rounded to 6 places, None first."""
+
+    def k(x):
+        if isinstance(x, float):
+            return (0, str(round(x, 6)))
+        if isinstance(x, tuple):
+            return (0, str(tuple(k(y) for y in x)))
+        return (x is None, str(x))
+
+    return tuple(k(x) for x in row)
+
+
+def _close(x, y, tol) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    numbers = (int, float)
+    if isinstance(x, numbers) and isinstance(y, numbers) and not isinstance(x, bool) and not isinstance(y, bool):
+        return abs(x - y) <= tol * max(1.0, abs(y))
+    return x == y
 
 
 def same_rows(spark_rows, duck_rows, tol: float = 1e-6) -> tuple[bool, str]:
+    """Equal as multisets of rows, numbers (also inside arrays) within a relative tolerance."""
     a = sorted((tuple(_norm(x) for x in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=_key)
     if len(a) != len(b):
         return False, f"row counts differ: {len(a)} vs {len(b)}"
     for ra, rb in zip(a, b):
-        for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, (float, int)):
-                if abs(x - y) > tol * max(1.0, abs(y)):
-                    return False, f"{ra} != {rb}"
-            elif isinstance(y, float) and isinstance(x, int):
-                if abs(x - y) > tol * max(1.0, abs(y)):
-                    return False, f"{ra} != {rb}"
-            elif x != y:
-                return False, f"{ra} != {rb}"
+        if not _close(ra, rb, tol):
+            return False, f"{ra} != {rb}"
     return True, ""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pageloom.plans import digits, labels, scalars, scores
+from pageloom.plans import digits, labels, pages, scalars, scores
 from tests.helpers import duck, same_rows
 
 CASES = [
@@ -26,6 +26,13 @@ CASES = [
     ("diverged_runs", scalars.diverged_runs, scalars.DIVERGED_RUNS_SQL),
     ("digit_input_validation", digits.digit_input_validation, digits.DIGIT_INPUT_VALIDATION_SQL),
     ("value_histogram", digits.value_histogram, digits.VALUE_HISTOGRAM_SQL),
+    ("one_hot_labels", digits.one_hot_labels, digits.ONE_HOT_LABELS_SQL),
+    ("scale_rows", digits.scale_rows, digits.SCALE_ROWS_SQL),
+    ("categorical_slots", digits.categorical_slots, digits.CATEGORICAL_SLOTS_SQL),
+    ("digit_forward_pass", digits.digit_forward_pass, digits.LOGITS_SQL),
+    ("softmax_metrics", digits.softmax_metrics, digits.SOFTMAX_METRICS_SQL),
+    ("raw_page_validation", pages.raw_page_validation, pages.RAW_PAGE_VALIDATION_SQL),
+    ("model_run_comparison", scores.model_run_comparison, scores.MODEL_RUN_COMPARISON_SQL),
 ]
 
 
