@@ -72,21 +72,26 @@ def decision_metrics(counts: DataFrame, beta: float = 1.0) -> DataFrame:
 def threshold_curve(rows: DataFrame, group: list[str] | None = None, buckets: int = 32) -> DataFrame:
     """One row per distinct score per group: cumulative tp/fp at s >= threshold, and the curve ratios.
 
-    Also carries dtp/dfp (rows at exactly this threshold) and P/N (group totals).
+    Also carries dtp/dfp (rows at exactly this threshold) and P/N (group totals). The per-score
+    table (one row per distinct score, far smaller than the scored rows) is checkpointed, so the
+    scored rows are computed once for the quantile cut points, the running sums and the totals.
     """
-    if not group:
-        return threshold_curve(rows.withColumn("_all", F.lit(0)), ["_all"], buckets).drop("_all")
-    per_score = rows.groupBy(*group, "s").agg(
-        F.count_if(F.col("y") == 1).alias("dtp"),
-        F.count_if(F.col("y") != 1).alias("dfp"),
-    )
-    totals = rows.groupBy(*group).agg(
-        F.count_if(F.col("y") == 1).alias("P"), F.count_if(F.col("y") != 1).alias("N")
+    group = list(group or [])
+    per_score = (
+        rows.groupBy(*group, "s")
+        .agg(F.count_if(F.col("y") == 1).alias("dtp"), F.count_if(F.col("y") != 1).alias("dfp"))
+        .checkpoint(eager=True)
     )
     bucket = quantile_bucket(per_score, "s", buckets)
     cum = running_sums(per_score, group, "s", ["dtp", "dfp"], bucket, descending=True)
     cum = cum.withColumnRenamed("cum_dtp", "tp").withColumnRenamed("cum_dfp", "fp")
-    cum = cum.join(totals, group)
+    if group:
+        totals = per_score.groupBy(*group).agg(F.sum("dtp").alias("P"), F.sum("dfp").alias("N"))
+        cum = cum.join(totals, group)
+    else:
+        # one pair of numbers for the whole table: collected and used as literals
+        t = per_score.agg(F.sum("dtp").alias("P"), F.sum("dfp").alias("N")).first()
+        cum = cum.withColumn("P", F.lit(int(t["P"] or 0)).cast("long")).withColumn("N", F.lit(int(t["N"] or 0)).cast("long"))
     return (
         cum.withColumnRenamed("s", "threshold")
         .withColumn("precision", ratio(F.col("tp"), F.col("tp") + F.col("fp")))

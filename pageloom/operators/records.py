@@ -76,9 +76,21 @@ def parse_records(df: DataFrame, keep: list[str], html_col: str = "html") -> Dat
     return finish_records(parse_pass(df, html_col, keep, page_record_fields, PARSED_FIELDS))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields fewer splits than that.
+
+    Large inputs already split into many more tasks than cores and are left as they are; a table
+    stored as a few big row groups would otherwise be parsed by a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def extract_records(page_files: DataFrame, buckets=None, sections=None) -> DataFrame:
     """One record per selected page_files row: bucket, id, path, text, title, links, images."""
-    files = select_files(page_files, buckets, sections)
+    files = spread(select_files(page_files, buckets, sections))
     recs = parse_records(files, ["bucket", "id", "path"])
     return recs.select("bucket", "id", "path", *RECORD_COLUMNS)
 
