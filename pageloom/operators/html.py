@@ -42,6 +42,7 @@ P_CLOSERS = frozenset(
 # elements that bound the search for an open paragraph
 SCOPE_TAGS = frozenset("applet caption html table td th marquee object template button".split())
 _BR = None  # marker stored among text chunks where a <br> occurs
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
 class Element:
@@ -190,6 +191,10 @@ def parse_document(html: str | None) -> Document:
     if html:
         try:
             b.feed(html)
+            # a page cut off inside a tag or comment leaves that markup unparsed; like a browser,
+            # drop it rather than read it as text
+            if _UNFINISHED_MARKUP.match(b.rawdata):
+                b.rawdata = ""
             b.close()
         except Exception:  # malformed beyond the parser's recovery: keep what was built
             pass

@@ -83,11 +83,12 @@ def digit_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | No
         F.col("values").alias("embedding"),
     ).persist()
     out = out_dir or new_output_dir(spark, "digit_embeddings")
-    ordered = named.orderBy("name")
-    ordered.select(F.array_join(F.col("embedding").cast("array<string>"), "\t").alias("value")).write.text(f"{out}/vectors")
-    ordered.select(F.col("name").alias("Name"), F.col("class").alias("Class")).write.option("sep", "\t").option(
-        "header", True
-    ).csv(f"{out}/metadata")
+    vectors = named.select("name", F.array_join(F.col("embedding").cast("array<string>"), "\t").alias("value"))
+    vectors.orderBy("name").select("value").write.text(f"{out}/vectors")
+    # one header line ahead of all rows (an empty sort key sorts first), not one per part file
+    header = spark.range(1).select(F.lit("").alias("name"), F.lit("Name\tClass").alias("value"))
+    meta = named.select("name", F.concat_ws("\t", "name", F.col("class").cast("string")).alias("value"))
+    header.unionByName(meta).orderBy("name").select("value").write.text(f"{out}/metadata")
     return named
 
 

@@ -120,3 +120,8 @@ def test_selector_matching():
     assert [e.attrs["href"] for e in H.select(doc, "div.tech-card a")] == ["/t/a", "/t/b"]
     assert len(H.select(doc, "DIV.tech-card")) == 2
     assert H.select(doc, "div.Tech-card") == []
+
+
+def test_page_cut_off_inside_a_tag_drops_the_unfinished_tag(spark):
+    assert _one(spark, "<p>hello <b cla")["text"] == "hello"
+    assert _one(spark, "<p>hello <!-- never closed <a href=x>")["links"] == []
