@@ -125,6 +125,14 @@ class RecordStore:
             .parquet(path)
         )
 
+    def read_ids(self, ids: DataFrame) -> DataFrame:
+        """Current records of the given ids, reading only the partitions that can hold them."""
+        parts = sorted(r["p"] for r in ids.select(F.pmod(F.xxhash64("id"), F.lit(self.parts)).cast("int").alias("p")).distinct().collect())
+        if not parts or not exists(self.spark, self.records_path):
+            return self.read().limit(0)
+        recs = self.spark.read.schema(RECORDS_SCHEMA).parquet(self.records_path).where(F.col("part").isin(parts))
+        return recs.join(ids.select("id").distinct(), "id", "left_semi").select(*OUTPUT)
+
     def read(self) -> DataFrame:
         if not exists(self.spark, self.records_path):
             return self.spark.createDataFrame([], RECORDS_SCHEMA).select(*OUTPUT)

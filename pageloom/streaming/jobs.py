@@ -138,7 +138,7 @@ def stream_score_pages(
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch)
         ids = batch.select(F.substring_index(F.substring_index("path", "/", -1), "_", 1).alias("id")).distinct()
-        current = store.read().join(ids, "id", "left_semi").join(known, "id", "left_anti").select("id", "text")
+        current = store.read_ids(ids).join(known, "id", "left_anti").select("id", "text")
         scored = ML.score(model, current).select(
             "id", F.col("p1").alias("probability"), F.col("pred_label").alias("prediction")
         )

@@ -57,3 +57,25 @@ def test_latest_scalars_stream_keeps_late_rows(spark, scratch):
     assert got.keys() == want.keys()
     assert got[("r", "xent")]["step"] == 20 and got[("r", "xent")]["value"] == 0.3
     assert math.isnan(got[("r", "accuracy")]["value"])
+
+
+def test_stream_scores_equal_batch_scores(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from pageloom.plans import models
+    from pageloom.sources.tables import read_table
+
+    d = f"{data_root}/sf0.001"
+    model_dir = f"{scratch}/model"
+    models.sponsored_text_model(spark, d, model_dir=model_dir)
+    pf = read_table(spark, d, "page_files")
+    half = F.pmod(F.xxhash64("path", "fetched_at"), F.lit(2))
+    src, table = f"{scratch}/in", f"{scratch}/scores"
+    pf.where(half == 0).coalesce(1).write.parquet(f"{src}/a")
+    S.stream_score_pages(spark, d, model_dir=model_dir, source=f"{src}/*", table_dir=table)
+    pf.where(half == 1).coalesce(1).write.parquet(f"{src}/b")
+    got = sorted(tuple(r) for r in S.stream_score_pages(spark, d, model_dir=model_dir, source=f"{src}/*", table_dir=table).collect())
+    want = sorted(tuple(r) for r in models.score_new_pages(spark, d, model_dir=model_dir, out_dir=f"{scratch}/batch").collect())
+    assert [r[0] for r in got] == [r[0] for r in want]
+    for a, b in zip(got, want):
+        assert abs(a[1] - b[1]) < 1e-12 and a[2] == b[2]
