@@ -50,14 +50,14 @@ def vocabulary(counts: DataFrame, size: int) -> DataFrame:
 def bag_of_words(records: DataFrame, size: int = 20) -> DataFrame:
     """Per record, counts of the corpus's `size` most frequent terms.
 
-    The vocabulary (at most `size` terms, a bound set by the caller) is fitted first and becomes a
-    literal set, so the counting pass reads the records once and filters before aggregating.
+    The (id, term, count) table is checkpointed once; the vocabulary (at most `size` terms, a bound
+    set by the caller) is taken from it and applied as a literal set, so pages are parsed once.
     """
-    vocab = [r["term"] for r in vocabulary(term_counts(records), size).orderBy("index").collect()]
+    counts = term_counts(records).checkpoint(eager=True)
+    vocab = [r["term"] for r in vocabulary(counts, size).orderBy("index").collect()]
     index = F.array_position(F.array(*[F.lit(t) for t in vocab]), F.col("term")) - 1 if vocab else F.lit(-1)
-    kept = records.select("id", F.explode(words("text")).alias("term")).where(F.col("term").isin(vocab))
-    counts = kept.groupBy("id", "term").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select("id", "term", index.cast("int").alias("index"), "count")
+    kept = counts.where(F.col("term").isin(vocab))
+    return kept.select("id", "term", index.cast("int").alias("index"), "count")
 
 
 def tfidf_terms(records: DataFrame, tf: str = "raw", idf: str = "plain", n_docs: int | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ def rank_within(
     bucket: Column,
     descending_buckets: bool = False,
 ) -> DataFrame:
-    """Add rank0, the 0-based row_number within group_cols by order_cols.
+    """Add rank0, the 0-based row_number within group_cols by order_cols, and group_n, the group's rows.
 
     bucket must be monotone in the order (non-decreasing, or non-increasing when
     descending_buckets), so that all rows of a bucket come before those of the next.
@@ -52,7 +52,9 @@ def rank_within(
     totals = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     border = F.col("_bucket").desc() if descending_buckets else F.col("_bucket").asc()
     tw = Window.partitionBy(*group_cols).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_n").over(tw), F.lit(0))).drop("_n")
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_n").over(tw), F.lit(0))).withColumn(
+        "group_n", F.sum("_n").over(Window.partitionBy(*group_cols))
+    ).drop("_n")
     out = b.join(offsets, [*group_cols, "_bucket"]).withColumn("rank0", F.col("_offset") + F.col("_local"))
     return out.drop("_bucket", "_local", "_offset")
 
