@@ -102,9 +102,10 @@ def html_key(html="html") -> Column:
 
 def version_counts(files_with_ids: DataFrame) -> DataFrame:
     """id -> number of distinct (path, fetched_at, html) rows; only keys and html hashes shuffle."""
-    key = F.struct("path", "fetched_at", html_key().alias("hkey"))
-    # a single distinct count plans as one exchange on id, with map-side de-duplication
-    return files_with_ids.groupBy("id").agg(F.count_distinct(key).alias("versions"))
+    # two levels, so an id with very many versions is spread over tasks: distinct keys are shuffled
+    # on all key columns, and the per-id count is combined map-side before its shuffle
+    keys = files_with_ids.select("id", "path", "fetched_at", html_key().alias("hkey")).distinct()
+    return keys.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
 
 
 def latest_fetch(files_with_ids: DataFrame) -> DataFrame:
