@@ -72,3 +72,12 @@ def test_label_quarantine_and_strict_mode(spark, data_root, scratch):
     if bad.count():
         with pytest.raises(L.MalformedLabels):
             labels.load_sponsored_labels(spark, d, strict=True, out_dir=f"{scratch}/strict")
+
+
+def test_upsert_in_batches_equals_current_records(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    got = {r["id"]: r for r in pages.page_records_upsert(spark, d, table_dir=f"{scratch}/t", batches=3).collect()}
+    want = {r["id"]: r for r in R.current_records(read_table(spark, d, "page_files"), with_versions=True).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert tuple(got[k][c] for c in w.asDict()) == tuple(w), k
