@@ -28,10 +28,6 @@ def ngrams(records: DataFrame, n: int = 2) -> DataFrame:
     return NGram(n=n, inputCol="words", outputCol="ngrams").transform(w).select("id", "ngrams")
 
 
-def with_terms(records: DataFrame) -> DataFrame:
-    return records.withColumn("terms", terms("text"))
-
-
 def term_counts(records: DataFrame) -> DataFrame:
     """(id, term, count): occurrences of each term in each record."""
     t = records.select("id", F.explode(words("text")).alias("term")).where(~is_stop_word(F.col("term")))

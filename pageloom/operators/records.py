@@ -138,11 +138,6 @@ def link_table(records: DataFrame) -> DataFrame:
     )
 
 
-def lookup(records: DataFrame, key) -> DataFrame:
-    """Rows whose text id equals key compared as text ('00123' does not match '123')."""
-    return records.where(F.col("id") == F.lit(str(key)))
-
-
 def first_rows(records: DataFrame, n: int = 20) -> DataFrame:
     """The n records with the smallest text id (code-point order)."""
     if n <= 0:

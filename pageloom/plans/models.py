@@ -38,9 +38,6 @@ SELECT id,
 FROM labelled_pages
 """
 
-MODEL_COLUMNS = ["n_train", "n_test", "accuracy", "majority_baseline", "area_under_pr"]
-
-
 def _feature_table(spark: SparkSession, data_dir: str, num_features: int = 20) -> DataFrame:
     return FT.hashed_features(C.labelled_records(spark, data_dir), num_features)
 

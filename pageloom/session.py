@@ -56,15 +56,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so that a local path can be listed with os functions."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system so it works for any scheme."""
     jvm = spark.sparkContext._jvm
@@ -97,8 +88,4 @@ def ship_package(spark: SparkSession) -> None:
     sc._pageloom_shipped = True
 
 
-def scratch_name() -> str:
-    return uuid.uuid4().hex[:12]
-
-
-__all__ = ["build_session", "shared_dir", "new_output_dir", "local_path", "exists", "ship_package", "scratch_name"]
+__all__ = ["build_session", "shared_dir", "new_output_dir", "exists", "ship_package"]
