@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageloom.functions.text import is_stop_word, split_space, terms, words
+from pageloom.session import materialize
 
 TF_MODES = ("raw", "max", "l2")
 IDF_MODES = ("plain", "smooth")
@@ -49,7 +50,7 @@ def bag_of_words(records: DataFrame, size: int = 20) -> DataFrame:
     The (id, term, count) table is checkpointed once; the vocabulary (at most `size` terms, a bound
     set by the caller) is taken from it and applied as a literal set, so pages are parsed once.
     """
-    counts = term_counts(records).checkpoint(eager=True)
+    counts = materialize(term_counts(records))
     vocab = [r["term"] for r in vocabulary(counts, size).orderBy("index").collect()]
     index = F.array_position(F.array(*[F.lit(t) for t in vocab]), F.col("term")) - 1 if vocab else F.lit(-1)
     kept = counts.where(F.col("term").isin(vocab))
@@ -68,7 +69,7 @@ def tfidf_terms(records: DataFrame, tf: str = "raw", idf: str = "plain", n_docs:
         raise ValueError(f"tf must be one of {TF_MODES}, idf one of {IDF_MODES}")
     if n_docs is None:
         n_docs = records.count()
-    counts = term_counts(records).checkpoint(eager=True)
+    counts = materialize(term_counts(records))
     doc = Window.partitionBy("id")
     counts = counts.withColumn("_max", F.max("count").over(doc)).withColumn(
         "_l2", F.sqrt(F.sum(F.col("count") * F.col("count")).over(doc))
@@ -94,10 +95,10 @@ def hashed_features(labelled: DataFrame, num_features: int = 20) -> DataFrame:
     The term lists are checkpointed before the IDF fit so that fitting and transforming read them
     without parsing the pages twice.
     """
-    base = labelled.select(
+    base = materialize(labelled.select(
         "id", "label", terms("text").alias("terms"),
         F.size("links").cast("int").alias("links_cnt"), F.size("images").cast("int").alias("images_cnt"),
-    ).checkpoint(eager=True)
+    ))
     htf = HashingTF(numFeatures=num_features, inputCol="terms", outputCol="tf_vec")
     hashed = htf.transform(base)
     idf_model = IDF(inputCol="tf_vec", outputCol="tfidf_vec").fit(hashed)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.operators.ordering import quantile_bucket, running_sums
+from pageloom.session import materialize
 
 DEFAULT_RUN = "forest_h20_t10_d4"
 
@@ -77,10 +78,10 @@ def threshold_curve(rows: DataFrame, group: list[str] | None = None, buckets: in
     scored rows are computed once for the quantile cut points, the running sums and the totals.
     """
     group = list(group or [])
-    per_score = (
-        rows.groupBy(*group, "s")
-        .agg(F.count_if(F.col("y") == 1).alias("dtp"), F.count_if(F.col("y") != 1).alias("dfp"))
-        .checkpoint(eager=True)
+    per_score = materialize(
+        rows.groupBy(*group, "s").agg(
+            F.count_if(F.col("y") == 1).alias("dtp"), F.count_if(F.col("y") != 1).alias("dfp")
+        )
     )
     bucket = quantile_bucket(per_score, "s", buckets)
     cum = running_sums(per_score, group, "s", ["dtp", "dfp"], bucket, descending=True)

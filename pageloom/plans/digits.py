@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pageloom.operators import ordering as O
 from pageloom.operators import vectors as V
-from pageloom.session import new_output_dir
+from pageloom.session import materialize, new_output_dir
 from pageloom.sources.tables import read_table
 
 
@@ -74,15 +74,15 @@ def digit_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     valid = V.valid_digits(_images(spark, data_dir)).where(F.col("subset") == "test")
     # checkpointed: the cut points, the ranks and the file writers all read the vectors
-    emb = V.forward_pass(spark, valid, _weights(spark, data_dir), "fc1").checkpoint(eager=True)
+    emb = materialize(V.forward_pass(spark, valid, _weights(spark, data_dir), "fc1"))
     bucket = O.quantile_bucket(emb, "digit_id", buckets)
     ranked = O.rank_within(emb, [], [F.col("digit_id")], bucket).drop("group_n")
-    named = ranked.select(
+    named = materialize(ranked.select(
         F.format_string("%06d", F.col("rank0")).alias("name"),
         F.col("label").alias("class"),
         "digit_id",
         F.col("values").alias("embedding"),
-    ).checkpoint(eager=True)
+    ))
     out = out_dir or new_output_dir(spark, "digit_embeddings")
     vectors = named.select("name", F.array_join(F.col("embedding").cast("array<string>"), "\t").alias("value"))
     vectors.orderBy("name").select("value").write.text(f"{out}/vectors")

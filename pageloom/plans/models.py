@@ -17,7 +17,7 @@ from pageloom.operators import models as ML
 from pageloom.operators import sampling as S
 from pageloom.operators import vectors as V
 from pageloom.plans import common as C
-from pageloom.session import exists, new_output_dir
+from pageloom.session import exists, materialize, new_output_dir
 from pageloom.sources import files as IO
 from pageloom.sources.tables import read_table
 
@@ -71,13 +71,13 @@ def export_libsvm(spark: SparkSession, data_dir: str, num_features: int = 20, ou
 
 def _split(spark, data_dir, seed):
     """70/30 split of the labelled records, read from a checkpoint so pages are parsed once."""
-    lab = C.labelled_records(spark, data_dir).select("id", "text", "label", "links", "images").checkpoint(eager=True)
+    lab = materialize(C.labelled_records(spark, data_dir).select("id", "text", "label", "links", "images"))
     return S.train_test(lab, seed)
 
 
 def _evaluate(scored: DataFrame) -> dict:
     """n, accuracy, majority share and PR area of a scored test set (label 1 positive)."""
-    scored = scored.select("label", "pred_label", "p1").checkpoint(eager=True)
+    scored = materialize(scored.select("label", "pred_label", "p1"))
     agg = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("pred_label") == F.col("label")).cast("double")).alias("accuracy"),

@@ -56,6 +56,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df):
+    """Write df to the shared checkpoint folder and return a frame that reads it back.
+
+    Used where a result is read more than once (so Python stages are not re-run) or before a
+    folder that was read is overwritten; it also cuts the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system so it works for any scheme."""
     jvm = spark.sparkContext._jvm
@@ -88,4 +98,4 @@ def ship_package(spark: SparkSession) -> None:
     sc._pageloom_shipped = True
 
 
-__all__ = ["build_session", "shared_dir", "new_output_dir", "exists", "ship_package"]
+__all__ = ["build_session", "shared_dir", "new_output_dir", "materialize", "exists", "ship_package"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageloom.operators import records as R
-from pageloom.session import exists
+from pageloom.session import exists, materialize
 
 STR_ARRAY = T.ArrayType(T.StringType())
 
@@ -111,8 +111,8 @@ class RecordStore:
         final = new_records.join(counts, "id").select(*RECORDS_SCHEMA.fieldNames())
 
         # materialise before overwriting the partitions that were read
-        final = final.checkpoint(eager=True)
-        all_keys = all_keys.select(*VERSIONS_SCHEMA.fieldNames()).checkpoint(eager=True)
+        final = materialize(final)
+        all_keys = materialize(all_keys.select(*VERSIONS_SCHEMA.fieldNames()))
         self._overwrite(all_keys, self.versions_path)
         self._overwrite(final, self.records_path)
 

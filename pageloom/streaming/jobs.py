@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from pageloom.operators import labels as L
 from pageloom.operators import models as ML
-from pageloom.session import exists, new_output_dir
+from pageloom.session import exists, materialize, new_output_dir
 from pageloom.sources.record_store import RecordStore
 from pageloom.sources.tables import PAGE_FILES, TRAIN_SCALARS, read_table
 
@@ -100,7 +100,7 @@ class ScoreStore:
             old = self.spark.read.schema(SCORES_SCHEMA).parquet(self.path).where(F.col("part").isin(touched))
             new = old.join(ids, ["id", "part"], "left_anti").unionByName(new)
         # materialise before overwriting the partitions that were read
-        new = new.checkpoint(eager=True)
+        new = materialize(new)
         (
             new.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("part").parquet(self.path)
@@ -176,7 +176,7 @@ def latest_scalars_stream(
         merged = upd.groupBy("run", "tag").agg(F.max("w").alias("w")).select(
             "run", "tag", "w.step", "w.value", "w.wall_time"
         )
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(table)
+        materialize(merged).write.mode("overwrite").parquet(table)
 
     _run(agg, sink, checkpoint or root.rstrip("/") + "/_checkpoint", output_mode="update")
     return spark.read.schema(LATEST_SCHEMA).parquet(table)
