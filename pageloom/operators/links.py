@@ -85,6 +85,61 @@ def url_parts_udf(href: pd.Series, base: pd.Series) -> pd.DataFrame:
     return out
 
 
+# Links Catalyst can split exactly without urllib: http(s) with a plain host, an optional port and a
+# path of characters that need no escaping, or a root-relative path on such a page; no dot segments.
+SAFE_PATH = "[A-Za-z0-9._~/:@&=+$,!*'()-]*"
+PLAIN_ABSOLUTE = "^[Hh][Tt][Tt][Pp][Ss]?://[A-Za-z0-9.-]+(:[0-9]{1,5})?(/" + SAFE_PATH + ")?([?#].*)?$"
+PLAIN_ROOTED = "^/(?!/)" + SAFE_PATH + "([?#].*)?$"
+PLAIN_BASE = "^[Hh][Tt][Tt][Pp][Ss]?://[A-Za-z0-9.-]+(:[0-9]{1,5})?([/?#].*)?$"
+DOT_SEGMENT = "(^|/)[.][.]?(/|$|[?#])"
+
+
+def _authority_parts(url: Column) -> tuple:
+    scheme = F.lower(F.regexp_extract(url, "^([A-Za-z]+)://", 1))
+    authority = F.regexp_extract(url, "^[A-Za-z]+://([^/?#]*)", 1)
+    host = F.lower(F.regexp_extract(authority, "^([^:]*)", 1))
+    given = F.regexp_extract(authority, ":([0-9]+)$", 1)
+    port = F.when(given != "", given.cast("int")).when(scheme == "https", F.lit(443)).otherwise(F.lit(80))
+    return scheme, host, port
+
+
+def _port_ok(url: Column) -> Column:
+    given = F.regexp_extract(F.regexp_extract(url, "^[A-Za-z]+://([^/?#]*)", 1), ":([0-9]+)$", 1)
+    return (given == "") | (given.cast("int") <= 65535)
+
+
+def link_parts_column(href: Column, base: Column) -> Column:
+    """URL parts of href resolved against base, as a struct like url_parts.
+
+    Plain links are split by Catalyst; only the others are sent to urllib, and the Python UDF
+    receives null for the plain ones.
+    """
+    plain_abs = href.rlike(PLAIN_ABSOLUTE) & ~href.rlike(DOT_SEGMENT) & _port_ok(href)
+    plain_rel = (
+        base.isNotNull() & href.rlike(PLAIN_ROOTED) & ~href.rlike(DOT_SEGMENT)
+        & base.rlike(PLAIN_BASE) & _port_ok(base)
+    )
+    fast = F.coalesce(plain_abs | plain_rel, F.lit(False))
+    a_scheme, a_host, a_port = _authority_parts(href)
+    b_scheme, b_host, b_port = _authority_parts(base)
+    scheme = F.when(plain_abs, a_scheme).otherwise(b_scheme)
+    host = F.when(plain_abs, a_host).otherwise(b_host)
+    port = F.when(plain_abs, a_port).otherwise(b_port)
+    raw_path = F.when(
+        plain_abs, F.regexp_extract(href, "^[A-Za-z]+://[^/?#]*([^?#]*)", 1)
+    ).otherwise(F.regexp_extract(href, "^([^?#]*)", 1))
+    path = F.when(raw_path == "", F.lit("/")).otherwise(raw_path)
+    eff = F.when(~host.contains(".") & ~host.rlike("[0-9]$"), F.concat(host, F.lit(".local"))).otherwise(host)
+    slow = url_parts_udf(F.when(~fast, href), base)
+    return F.struct(
+        F.when(fast, scheme).otherwise(slow["scheme"]).alias("scheme"),
+        F.when(fast, host).otherwise(slow["host"]).alias("host"),
+        F.when(fast, eff).otherwise(slow["eff_host"]).alias("eff_host"),
+        F.when(fast, port).otherwise(slow["port"]).cast("int").alias("port"),
+        F.when(fast, path).otherwise(slow["path"]).alias("path"),
+    )
+
+
 def page_host(url) -> Column:
     """Lower-case host of a page address, or null."""
     _ship()
@@ -98,7 +153,7 @@ def link_parts(records: DataFrame) -> DataFrame:
     read once."""
     ship_package(records.sparkSession)
     rows = records.select("id", "url", F.posexplode("links").alias("pos", "href"))
-    parts = url_parts_udf(F.col("href"), F.col("url"))
+    parts = link_parts_column(F.col("href"), F.col("url"))
     return rows.select("id", F.col("pos").cast("int").alias("pos"), "href", parts.alias("p")).select(
         "id", "pos", "href", "p.scheme", "p.host", "p.eff_host", "p.port", "p.path"
     )
@@ -142,7 +197,7 @@ def third_party_links(records: DataFrame) -> DataFrame:
     pages = records.where(F.col("url").isNotNull()).select(
         "id", "url", page_host("url").alias("host"), F.explode_outer("links").alias("href")
     )
-    h = url_parts_udf(F.col("href"), F.col("url"))["host"]
+    h = link_parts_column(F.col("href"), F.col("url"))["host"]
     linked = pages.select("id", "host", h.alias("h"))
     third = F.coalesce(~is_first_party(F.col("h"), F.col("host")), F.lit(True))
     counts = linked.groupBy("id", "host").agg(
@@ -159,7 +214,7 @@ def link_hosts_by_site(records: DataFrame) -> DataFrame:
     ship_package(records.sparkSession)
     rows = records.select("url", F.explode("links").alias("href"))
     return rows.select(
-        page_host("url").alias("host"), url_parts_udf(F.col("href"), F.col("url"))["host"].alias("link_host")
+        page_host("url").alias("host"), link_parts_column(F.col("href"), F.col("url"))["host"].alias("link_host")
     ).where(F.col("link_host").isNotNull())
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from pageloom.operators import links as LK
 from pageloom.operators import records as R
 from pageloom.sources.tables import read_table
@@ -21,13 +23,26 @@ def _reach(p):
     return p
 
 
+def test_plain_link_fast_path_matches_urllib(spark):
+    # made-up links covering the Catalyst path and the urllib path
+    base = "https://www.a.com:8443/dir/p.html"
+    hrefs = ["/x", "/x?q=1#f", "//cdn.b.org/p", "../x", "x y", "/é", "/a/./b", "/a/../b", "HTTP://Foo.COM:81/A",
+             "http://h/%7ea", "http://h", "http://h:99999/", "http://h:/x", "mailto:x", "", "/", "http://10.0.0.1/x",
+             "http://intra/x", "/x\ty", "http://user@h/x", "/.well-known/x", "http://h./x"]
+    rows = [(base, h) for h in hrefs] + [(None, "/rel"), (None, "http://z.com/q"), ("HTTPS://UP.example.COM/é", "/y")]
+    df = spark.createDataFrame(rows, "url string, href string")
+    for r in df.select("url", "href", LK.link_parts_column(df.href, df.url).alias("p")).collect():
+        assert tuple(r["p"]) == LK.url_parts(r["href"], r["url"]), (r["url"], r["href"])
+
+
 def _first_party(h, p):
     r = _reach(p)
     return h == r or (_host_name(h) and r.startswith(".") and len(h) > len(r) and h.endswith(r) and _host_name(r[1:]))
 
 
-def test_link_jobs_match_plain_python(spark, data_root):
-    pf = read_table(spark, f"{data_root}/sf0.01", "page_files")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_link_jobs_match_plain_python(spark, data_root, folder):
+    pf = read_table(spark, f"{data_root}/{folder}", "page_files")
     recs = R.current_records(pf).persist()
     pages = recs.select("id", "url", "links").collect()
     parts = {(r["id"], r["pos"]): tuple(r)[3:] for r in LK.link_parts(recs).collect()}
