@@ -141,10 +141,12 @@ def link_parts_column(href: Column, base: Column) -> Column:
 
 
 def page_host(url) -> Column:
-    """Lower-case host of a page address, or null."""
+    """Lower-case host of a page address, or null; plain http(s) addresses are split by Catalyst."""
     _ship()
     u = F.col(url) if isinstance(url, str) else url
-    return url_parts_udf(u, F.lit(None).cast("string"))["host"]
+    fast = F.coalesce(u.rlike(PLAIN_BASE) & _port_ok(u), F.lit(False))
+    slow = url_parts_udf(F.when(~fast, u), F.lit(None).cast("string"))["host"]
+    return F.when(fast, _authority_parts(u)[1]).otherwise(slow)
 
 
 def link_parts(records: DataFrame) -> DataFrame:

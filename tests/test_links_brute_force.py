@@ -33,6 +33,9 @@ def test_plain_link_fast_path_matches_urllib(spark):
     df = spark.createDataFrame(rows, "url string, href string")
     for r in df.select("url", "href", LK.link_parts_column(df.href, df.url).alias("p")).collect():
         assert tuple(r["p"]) == LK.url_parts(r["href"], r["url"]), (r["url"], r["href"])
+    hosts = df.select("href", LK.page_host(df.href).alias("h")).collect()
+    for r in hosts:
+        assert r["h"] == LK.url_parts(r["href"], None)[1], r["href"]
 
 
 def _first_party(h, p):
