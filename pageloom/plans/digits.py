@@ -169,3 +169,29 @@ s AS (SELECT ln(list_sum(list_transform(values, lambda z: exp(z - m)))) + m - va
              list_position(values, m) - 1 = label AS is_right FROM t)
 SELECT count(*) AS n, avg(xent) AS mean_xent, avg(CASE WHEN is_right THEN 1.0 ELSE 0.0 END) AS accuracy FROM s
 """
+
+MULTICLASS_METRICS_SQL = f"""
+WITH l AS ({LOGITS_SQL}),
+p AS (SELECT label, list_position(values, list_max(values)) - 1 AS pred FROM l WHERE subset = 'test'),
+cls AS (SELECT label AS c FROM p UNION SELECT pred FROM p),
+per AS (
+  SELECT c AS class,
+         (SELECT count(*) FROM p WHERE label = c) AS support,
+         (SELECT count(*) FROM p WHERE pred = c) AS predicted,
+         (SELECT count(*) FROM p WHERE pred = c AND label = c) AS right_n
+  FROM cls),
+m AS (SELECT class, support,
+             CASE WHEN predicted > 0 THEN right_n / predicted END AS precision,
+             CASE WHEN support > 0 THEN right_n / support END AS recall FROM per)
+SELECT CAST(class AS INTEGER) AS class, support, precision, recall,
+       CASE WHEN coalesce(precision, 0) + coalesce(recall, 0) > 0
+            THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+FROM m
+UNION ALL
+SELECT NULL, sum(support),
+       sum(support * coalesce(precision, 0)) / sum(support),
+       sum(support * coalesce(recall, 0)) / sum(support),
+       sum(support * CASE WHEN coalesce(precision, 0) + coalesce(recall, 0) > 0
+                          THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END) / sum(support)
+FROM m
+"""

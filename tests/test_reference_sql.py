@@ -31,6 +31,7 @@ CASES = [
     ("categorical_slots", digits.categorical_slots, digits.CATEGORICAL_SLOTS_SQL),
     ("digit_forward_pass", digits.digit_forward_pass, digits.LOGITS_SQL),
     ("softmax_metrics", digits.softmax_metrics, digits.SOFTMAX_METRICS_SQL),
+    ("multiclass_metrics", digits.multiclass_metrics, digits.MULTICLASS_METRICS_SQL),
     ("raw_page_validation", pages.raw_page_validation, pages.RAW_PAGE_VALIDATION_SQL),
     ("model_run_comparison", scores.model_run_comparison, scores.MODEL_RUN_COMPARISON_SQL),
 ]
