@@ -133,3 +133,56 @@ SELECT ok.id,
 FROM ok LEFT JOIN stored ON ok.id = stored.id
 GROUP BY ok.id
 """
+
+# Labelled records need only ids and labels: every stored file id has a current record.
+LABELLED_IDS_SQL = f"""
+WITH d AS ({DEDUPED_LABELS_SQL}),
+ids AS (SELECT DISTINCT split_part(string_split(path, '/')[-1], '_', 1) AS id FROM page_files)
+SELECT d.id, d.label FROM d JOIN ids USING (id) WHERE d.label IS NOT NULL
+"""
+
+
+def _draw_sql(purpose: str, seed: int = 36) -> str:
+    """The keyed uniform draw of the sampling jobs, in DuckDB."""
+    return f"(('0x' || substr(md5('{purpose}:{seed}:' || id), 1, 8))::UBIGINT / 4294967296.0)"
+
+
+STRATIFIED_SAMPLE_SQL = f"""
+SELECT id, label FROM ({LABELLED_IDS_SQL})
+WHERE {_draw_sql('sample')} < CASE label WHEN 0 THEN 1.0 WHEN 1 THEN 1.0 ELSE 0.0 END
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT id, label, CAST(CASE WHEN {_draw_sql('split')} < 0.7 THEN 0 ELSE 1 END AS INTEGER) AS split
+FROM ({LABELLED_IDS_SQL})
+"""
+
+KFOLD_SQL = f"""
+SELECT id, label, CAST(least(floor({_draw_sql('fold')} * 3), 2) AS INTEGER) AS fold FROM ({LABELLED_IDS_SQL})
+"""
+
+STRATIFIED_KFOLD_SQL = f"""
+SELECT id, label,
+       CAST((row_number() OVER (PARTITION BY label ORDER BY {_draw_sql('stratified-fold')}, id) - 1) % 3 AS INTEGER) AS fold
+FROM ({LABELLED_IDS_SQL})
+"""
+
+STRATIFIED_SAMPLE_EXACT_SQL = f"""
+WITH r AS (SELECT id, label,
+                  row_number() OVER (PARTITION BY label ORDER BY {_draw_sql('exact')}, id) - 1 AS rk,
+                  count(*) OVER (PARTITION BY label) AS n
+           FROM ({LABELLED_IDS_SQL}))
+SELECT id, label FROM r
+WHERE rk < ceil(CASE label WHEN 0 THEN 0.5 WHEN 1 THEN 1.0 ELSE 0.0 END * n - 1e-9)
+"""
+
+LABEL_INDEX_MAP_SQL = f"""
+WITH c AS (SELECT label, count(*) AS n FROM ({LABELLED_IDS_SQL}) GROUP BY label)
+SELECT label, n, CAST(row_number() OVER (ORDER BY n DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE) AS index FROM c
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH c AS (SELECT label, count(*) AS n FROM ({LABELLED_IDS_SQL}) GROUP BY label)
+SELECT label, n, 100.0 * n / (SELECT sum(n) FROM c) AS pct FROM c
+UNION ALL SELECT NULL, (SELECT coalesce(sum(n), 0) FROM c), 100.0
+"""

@@ -10,6 +10,13 @@ from tests.helpers import duck, same_rows
 CASES = [
     ("load_sponsored_labels", labels.load_sponsored_labels, labels.VALID_LABELS_SQL),
     ("dedupe_labels", labels.dedupe_labels, labels.DEDUPED_LABELS_SQL),
+    ("stratified_sample", labels.stratified_sample, labels.STRATIFIED_SAMPLE_SQL),
+    ("train_test_split", labels.train_test_split, labels.TRAIN_TEST_SPLIT_SQL),
+    ("kfold", labels.kfold, labels.KFOLD_SQL),
+    ("stratified_kfold", labels.stratified_kfold, labels.STRATIFIED_KFOLD_SQL),
+    ("stratified_sample_exact", labels.stratified_sample_exact, labels.STRATIFIED_SAMPLE_EXACT_SQL),
+    ("label_index_map", labels.label_index_map, labels.LABEL_INDEX_MAP_SQL),
+    ("class_balance", labels.class_balance, labels.CLASS_BALANCE_SQL),
     ("accuracy", scores.accuracy, scores.ACCURACY_SQL),
     ("confusion_matrix", scores.confusion_matrix, scores.CONFUSION_SQL),
     ("precision_recall_f", scores.precision_recall_f, scores.PRECISION_RECALL_SQL),
