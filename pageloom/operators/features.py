@@ -127,3 +127,41 @@ def top_terms_by_label(labelled: DataFrame, k: int = 20) -> DataFrame:
     w = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("term").asc())
     ranked = per_label.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("label", "rank", "term", "n", "docs")
+
+
+def _misra_gries(counters: int):
+    """Per-partition heavy-hitter summary: at most `counters` terms, each count an undercount by at
+    most (partition terms) / (counters + 1). Summaries merge by adding counts."""
+    import pandas as pd
+
+    def run(batches):
+        kept: dict = {}
+        for pdf in batches:
+            for term, c in pdf["term"].value_counts().items():
+                kept[term] = kept.get(term, 0) + int(c)
+            if len(kept) > counters:
+                cut = sorted(kept.values(), reverse=True)[counters]
+                kept = {t: c - cut for t, c in kept.items() if c > cut}
+        yield pd.DataFrame({"term": pd.Series(list(kept), dtype=object), "n": pd.Series(list(kept.values()), dtype="int64")})
+
+    return run
+
+
+def approx_top_terms(records: DataFrame, k: int = 50, counters: int = 2000) -> DataFrame:
+    """The k most frequent terms with estimated counts, from mergeable Misra-Gries summaries.
+
+    Each partition keeps at most `counters` terms, so the shuffle carries at most that many rows per
+    partition whatever the vocabulary size. Every estimate undercounts by at most T / (counters + 1)
+    (T: all term occurrences), and any term whose true count beats the k-th largest by more than
+    twice that bound is returned.
+    """
+    from pageloom.session import ship_package
+
+    ship_package(records.sparkSession)
+    t = records.select(F.explode(words("text")).alias("term")).where(~is_stop_word(F.col("term")))
+    summaries = t.mapInPandas(_misra_gries(counters), "term string, n bigint")
+    merged = summaries.groupBy("term").agg(F.sum("n").alias("n"))
+    top = merged.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
+    w = Window.orderBy(F.col("n").desc(), F.col("term").asc())
+    # the window runs over at most k rows
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", "n")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pageloom.functions.text import id_from_path, is_stop_word, words
+from pageloom.functions.text import id_from_path, words
 from pageloom.operators import features as FT
 from pageloom.operators import records as R
 from pageloom.plans import common as C
@@ -166,20 +166,9 @@ def tfidf_terms(spark: SparkSession, data_dir: str, tf: str = "raw", idf: str =
     return FT.tfidf_terms(C.current_records(spark, data_dir), tf, idf, n_docs=n)
 
 
-def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """Most frequent terms in one pass over the terms, with map-side counting.
-
-    Terms are counted with partial aggregation (a combiner per partition), so the shuffle carries one
-    row per distinct term per partition, and the top k come from a bounded top-k merge. The counts
-    are exact, which satisfies any error bound.
-    """
-    recs = C.current_records(spark, data_dir)
-    t = recs.select(F.explode(words("text")).alias("term")).where(~is_stop_word(F.col("term")))
-    counts = t.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
-    w = Window.orderBy(F.col("n").desc(), F.col("term").asc())
-    # the window runs over at most k rows
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", "n")
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 50, counters: int = 2000) -> DataFrame:
+    """Most frequent terms of current pages in one pass, from mergeable heavy-hitter summaries."""
+    return FT.approx_top_terms(C.current_records(spark, data_dir), k, counters)
 
 
 def site_page_profile(spark: SparkSession, data_dir: str) -> DataFrame:

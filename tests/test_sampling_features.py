@@ -126,3 +126,21 @@ def test_hashed_features_sum_and_idf(spark):
     assert rows["1"]["features"][64:] == [1.0, 0.0] and rows["2"]["features"][64:] == [0.0, 2.0]
     # 'cat' is in all 3 records: weight ln(4/4) = 0; 'dog' in one: ln(4/2)
     assert sorted(v for v in rows["1"]["features"][:64] if v) == [math.log(2)]
+
+
+def test_approx_top_terms_error_bounds(spark, data_root):
+    from pageloom.plans import common as C
+
+    recs = C.current_records(spark, f"{data_root}/sf0.01").persist()
+    exact = {r["term"]: r["count"] for r in FT.term_counts(recs).groupBy("term").agg(F.sum("count").alias("count")).collect()}
+    total = sum(exact.values())
+    for counters in (2000, 50):  # a small summary forces the reduction step to run
+        got = FT.approx_top_terms(recs.repartition(3), 20, counters).collect()
+        bound = total / (counters + 1)
+        assert [r["rank"] for r in got] == list(range(1, len(got) + 1))
+        for r in got:
+            assert exact[r["term"]] - bound - 1e-9 <= r["n"] <= exact[r["term"]]
+        kth = sorted(exact.values(), reverse=True)[19]
+        returned = {r["term"] for r in got}
+        assert all(t in returned for t, c in exact.items() if c > kth + 2 * bound)
+    recs.unpersist()
