@@ -144,3 +144,29 @@ def test_approx_top_terms_error_bounds(spark, data_root):
         returned = {r["term"] for r in got}
         assert all(t in returned for t, c in exact.items() if c > kth + 2 * bound)
     recs.unpersist()
+
+
+def test_bootstrap_counts_match_plain_python(spark):
+    import hashlib
+
+    def poisson_inverse(u, mean):
+        if mean <= 0:
+            return 0
+        c, pmf = 0, math.exp(-mean)
+        cdf = pmf
+        while cdf < u:
+            c += 1
+            pmf = pmf * mean / c
+            cdf += pmf
+        return c
+
+    d = _labelled(spark, 800)
+    fractions = {0: 0.7, 1: 3.0}
+    got = {r["id"]: r["copies"] for r in S.bootstrap_sample(d, fractions, 5).collect()}
+    want = {}
+    for r in d.collect():
+        u = int(hashlib.md5(f"bootstrap:5:{r['id']}".encode()).hexdigest()[:8], 16) / 2**32
+        c = poisson_inverse(u, fractions[int(r["label"])])
+        if c > 0:
+            want[r["id"]] = c
+    assert got == want
