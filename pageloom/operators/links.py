@@ -130,7 +130,7 @@ def link_parts_column(href: Column, base: Column) -> Column:
     ).otherwise(F.regexp_extract(href, "^([^?#]*)", 1))
     path = F.when(raw_path == "", F.lit("/")).otherwise(raw_path)
     eff = F.when(~host.contains(".") & ~host.rlike("[0-9]$"), F.concat(host, F.lit(".local"))).otherwise(host)
-    slow = url_parts_udf(F.when(~fast, href), base)
+    slow = url_parts_udf(F.when(~fast, href), F.when(~fast, base))
     return F.struct(
         F.when(fast, scheme).otherwise(slow["scheme"]).alias("scheme"),
         F.when(fast, host).otherwise(slow["host"]).alias("host"),
