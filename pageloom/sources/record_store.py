@@ -1,15 +1,16 @@
 """A stored table of current page records keyed by file id, updated by merging batches.
 
-Layout under the table folder, both Parquet partitioned by ``part = pmod(xxhash64(id), parts)``:
+Two append-only versioned tables (see ``versioned``) under the table folder, partitioned by
+``part = pmod(xxhash64(id), parts)``:
 
 * ``records``  - one row per id: the winning fetch (with its html, needed to break ties against
   later rows) and its parsed record fields;
 * ``versions`` - the distinct (id, path, fetched_at, html hash) keys seen, which give ``versions``.
 
-A merge reads only the partitions its batch touches, recomputes winners and version sets there,
-materialises the result in the checkpoint folder and overwrites just those partitions. Merging is
-a set union plus a max, so applying the same batch twice changes nothing; that is what lets a
-stream replay its last batch after a restart.
+A merge reads only the partitions its batch touches, recomputes winners and version sets there and
+writes those partitions as a new committed version; nothing is overwritten, so a crash mid-merge
+leaves the previous state readable. Merging is a set union plus a max, so applying the same batch
+twice changes nothing; that is what lets a stream replay its last batch after a restart.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageloom.operators import records as R
-from pageloom.session import exists, materialize
+from pageloom.sources.versioned import VersionedTable
 
 STR_ARRAY = T.ArrayType(T.StringType())
 
@@ -53,23 +54,12 @@ class RecordStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.parts = parts
-
-    @property
-    def records_path(self) -> str:
-        return f"{self.root}/records"
-
-    @property
-    def versions_path(self) -> str:
-        return f"{self.root}/versions"
+        self.records = VersionedTable(spark, f"{self.root}/records", _without_part(RECORDS_SCHEMA))
+        self.keys = VersionedTable(spark, f"{self.root}/versions", _without_part(VERSIONS_SCHEMA))
 
     def _part(self):
         return F.pmod(F.xxhash64("id"), F.lit(self.parts)).cast("int")
 
-    def _load(self, path: str, schema: T.StructType, touched: list[int]) -> DataFrame | None:
-        if not exists(self.spark, path):
-            return None
-        return self.spark.read.schema(schema).parquet(path).where(F.col("part").isin(touched))
-
     def merge(self, page_files: DataFrame) -> None:
         """Upsert a batch of page_files rows."""
         batch = R.with_ids(page_files).select("id", "path", "url", "fetched_at", "html").withColumn("part", self._part())
@@ -87,12 +77,14 @@ class RecordStore:
             F.lit(None).cast(STR_ARRAY).alias(c) for c in ("title", "links", "images")
         ]
         fresh = batch.select("id", "part", "fetched_at", "html", "path", "url", F.lit(0).alias("parsed"), *null_rec)
-        old = self._load(self.records_path, RECORDS_SCHEMA, touched)
+        old = self.records.read(touched)
         cands = fresh
         if old is not None:
             cands = fresh.unionByName(
-                old.select("id", "part", "fetched_at", "html", "path", "url", F.lit(1).alias("parsed"),
-                           "text", "title", "links", "images")
+                old.withColumn("part", self._part()).select(
+                    "id", "part", "fetched_at", "html", "path", "url", F.lit(1).alias("parsed"),
+                    "text", "title", "links", "images",
+                )
             )
         # winner: latest fetch (nulls oldest), then greatest html, then path; an already-parsed copy
         # of the same row wins over a new one so it is not parsed again
@@ -104,36 +96,31 @@ class RecordStore:
         new_records = parsed.unionByName(done)
 
         keys = batch.select("id", "path", "fetched_at", R.html_key().alias("hkey"), "part")
-        old_keys = self._load(self.versions_path, VERSIONS_SCHEMA, touched)
-        all_keys = keys if old_keys is None else keys.unionByName(old_keys.select(keys.columns))
+        old_keys = self.keys.read(touched)
+        all_keys = keys
+        if old_keys is not None:
+            all_keys = keys.unionByName(old_keys.withColumn("part", self._part()).select(keys.columns))
         all_keys = all_keys.distinct()
         counts = all_keys.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
         final = new_records.join(counts, "id").select(*RECORDS_SCHEMA.fieldNames())
-
-        # materialise before overwriting the partitions that were read
-        final = materialize(final)
-        all_keys = materialize(all_keys.select(*VERSIONS_SCHEMA.fieldNames()))
-        self._overwrite(all_keys, self.versions_path)
-        self._overwrite(final, self.records_path)
-
-    def _overwrite(self, df: DataFrame, path: str) -> None:
-        (
-            df.repartition("part")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part")
-            .parquet(path)
-        )
+        # keys first: a crash between the two writes leaves records that a replay recomputes
+        self.keys.write(all_keys.select(*VERSIONS_SCHEMA.fieldNames()))
+        self.records.write(final)
 
     def read_ids(self, ids: DataFrame) -> DataFrame:
         """Current records of the given ids, reading only the partitions that can hold them."""
         parts = sorted(r["p"] for r in ids.select(F.pmod(F.xxhash64("id"), F.lit(self.parts)).cast("int").alias("p")).distinct().collect())
-        if not parts or not exists(self.spark, self.records_path):
+        recs = self.records.read(parts) if parts else None
+        if recs is None:
             return self.read().limit(0)
-        recs = self.spark.read.schema(RECORDS_SCHEMA).parquet(self.records_path).where(F.col("part").isin(parts))
         return recs.join(ids.select("id").distinct(), "id", "left_semi").select(*OUTPUT)
 
     def read(self) -> DataFrame:
-        if not exists(self.spark, self.records_path):
+        recs = self.records.read()
+        if recs is None:
             return self.spark.createDataFrame([], RECORDS_SCHEMA).select(*OUTPUT)
-        return self.spark.read.schema(RECORDS_SCHEMA).parquet(self.records_path).select(*OUTPUT)
+        return recs.select(*OUTPUT)
+
+
+def _without_part(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != "part"])

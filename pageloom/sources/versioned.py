@@ -1,0 +1,64 @@
+"""Append-only, hash-partitioned tables: every write adds a committed version, nothing is replaced.
+
+Layout under the table folder: ``v=<seq>-<tag>/part=<p>/*.parquet``. A write stores the new
+contents of the partitions it touches in a new version folder; Spark's ``_SUCCESS`` marker in that
+folder commits it. A reader takes, for every partition, the newest committed version holding it.
+A crash mid-write leaves an uncommitted folder that readers ignore, and no file is ever deleted
+or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath)]
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        """schema: the stored columns, without the partition column."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _committed(self) -> list[str]:
+        names = [n for n in _children(self.spark, self.root) if n.startswith("v=")]
+        return sorted(n for n in names if "_SUCCESS" in _children(self.spark, f"{self.root}/{n}"))
+
+    def latest_paths(self, parts: list[int] | None = None) -> dict[int, str]:
+        """part -> folder of its newest committed version."""
+        found: dict[int, str] = {}
+        for version in self._committed():
+            for name in _children(self.spark, f"{self.root}/{version}"):
+                if name.startswith("part="):
+                    p = int(name[5:])
+                    if parts is None or p in parts:
+                        found[p] = f"{self.root}/{version}/{name}"
+        return found
+
+    def read(self, parts: list[int] | None = None) -> DataFrame | None:
+        """Current rows (of the given partitions), or None when nothing is stored."""
+        paths = self.latest_paths(parts)
+        if not paths:
+            return None
+        return self.spark.read.schema(self.schema).parquet(*paths.values())
+
+    def write(self, df: DataFrame, part_col: str = "part") -> None:
+        """Store df (which holds the full new contents of every partition in it) as a new version."""
+        seq = len(self._committed())
+        target = f"{self.root}/v={seq:012d}-{uuid.uuid4().hex[:8]}"
+        df.repartition(part_col).write.mode("errorifexists").partitionBy(part_col).parquet(target)

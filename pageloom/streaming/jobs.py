@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from pageloom.operators import labels as L
 from pageloom.operators import models as ML
-from pageloom.session import exists, materialize, new_output_dir
+from pageloom.session import exists, new_output_dir
 from pageloom.sources.record_store import RecordStore
+from pageloom.sources.versioned import VersionedTable
 from pageloom.sources.tables import PAGE_FILES, TRAIN_SCALARS, read_table
 
 SCORES_SCHEMA = T.StructType([
@@ -25,6 +26,8 @@ SCORES_SCHEMA = T.StructType([
     T.StructField("part", T.IntegerType()),
 ])
 
+_SCORE_COLUMNS = T.StructType([f for f in SCORES_SCHEMA.fields if f.name != "part"])
+
 LATEST_SCHEMA = T.StructType([
     T.StructField("run", T.StringType()),
     T.StructField("tag", T.StringType()),
@@ -83,10 +86,12 @@ def incremental_page_ingest(
 
 
 class ScoreStore:
-    """Current score per page id, partitioned like the records table and merged per batch."""
+    """Current score per page id, hash-partitioned like the records table; each merge adds a
+    committed version of the partitions it touches."""
 
     def __init__(self, spark: SparkSession, root: str, parts: int = 64):
-        self.spark, self.path, self.parts = spark, root.rstrip("/") + "/scores", parts
+        self.spark, self.parts = spark, parts
+        self.table = VersionedTable(spark, root.rstrip("/") + "/scores", _SCORE_COLUMNS)
 
     def merge(self, ids: DataFrame, scores: DataFrame) -> None:
         """Replace the scores of `ids` by `scores` (ids without a new score lose theirs)."""
@@ -96,20 +101,16 @@ class ScoreStore:
         if not touched:
             return
         new = scores.withColumn("part", part).select(*SCORES_SCHEMA.fieldNames())
-        if exists(self.spark, self.path):
-            old = self.spark.read.schema(SCORES_SCHEMA).parquet(self.path).where(F.col("part").isin(touched))
-            new = old.join(ids, ["id", "part"], "left_anti").unionByName(new)
-        # materialise before overwriting the partitions that were read
-        new = materialize(new)
-        (
-            new.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part").parquet(self.path)
-        )
+        old = self.table.read(touched)
+        if old is not None:
+            new = old.withColumn("part", part).join(ids, ["id", "part"], "left_anti").select(*SCORES_SCHEMA.fieldNames()).unionByName(new)
+        self.table.write(new)
 
     def read(self) -> DataFrame:
-        if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], SCORES_SCHEMA).drop("part")
-        return self.spark.read.schema(SCORES_SCHEMA).parquet(self.path).drop("part")
+        df = self.table.read()
+        if df is None:
+            return self.spark.createDataFrame([], _SCORE_COLUMNS)
+        return df
 
 
 def stream_score_pages(
@@ -162,21 +163,21 @@ def latest_scalars_stream(
     so no row is dropped for lateness); each trigger's updated keys are merged into a table.
     """
     root = table_dir or new_output_dir(spark, "latest_scalars")
-    table = root.rstrip("/") + "/latest"
+    table = VersionedTable(spark, root.rstrip("/") + "/latest", LATEST_SCHEMA)
     stream = _file_stream(spark, source, data_dir, "train_scalars", TRAIN_SCALARS, max_files)
     agg = stream.groupBy("run", "tag").agg(F.max(F.struct("step", "wall_time", "value")).alias("w"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upd = batch.select("run", "tag", "w")
-        if exists(spark, table):
-            old = spark.read.schema(LATEST_SCHEMA).parquet(table).select(
-                "run", "tag", F.struct("step", "wall_time", "value").alias("w")
-            )
-            upd = upd.unionByName(old)
+        old = table.read()
+        if old is not None:
+            upd = upd.unionByName(old.select("run", "tag", F.struct("step", "wall_time", "value").alias("w")))
         merged = upd.groupBy("run", "tag").agg(F.max("w").alias("w")).select(
-            "run", "tag", "w.step", "w.value", "w.wall_time"
+            "run", "tag", "w.step", "w.value", "w.wall_time", F.lit(0).alias("part")
         )
-        materialize(merged).write.mode("overwrite").parquet(table)
+        # the (run, tag) table is small: each trigger commits it whole as a new version
+        table.write(merged)
 
     _run(agg, sink, checkpoint or root.rstrip("/") + "/_checkpoint", output_mode="update")
-    return spark.read.schema(LATEST_SCHEMA).parquet(table)
+    out = table.read()
+    return out if out is not None else spark.createDataFrame([], LATEST_SCHEMA)

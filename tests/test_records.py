@@ -125,3 +125,21 @@ def test_selector_matching():
 def test_page_cut_off_inside_a_tag_drops_the_unfinished_tag(spark):
     assert _one(spark, "<p>hello <b cla")["text"] == "hello"
     assert _one(spark, "<p>hello <!-- never closed <a href=x>")["links"] == []
+
+
+def test_uncommitted_version_is_ignored(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    store = RecordStore(spark, scratch, parts=4)
+    store.merge(_files(spark, BATCH))
+    before = sorted(tuple(r) for r in store.read().collect())
+    # made-up leftover of a merge that crashed before committing: files but no _SUCCESS marker
+    leftover = f"{scratch}/records/v=999999999999-crashed/part=0"
+    os.makedirs(leftover)
+    pq.write_table(pa.table({"id": ["5"], "text": ["garbage"]}), f"{leftover}/part-0.parquet")
+    assert sorted(tuple(r) for r in store.read().collect()) == before
+    store.merge(_files(spark, BATCH[:1]))  # later merges still work and change nothing
+    assert sorted(tuple(r) for r in store.read().collect()) == before
