@@ -10,6 +10,7 @@ from pageloom.sources.tables import read_table
 
 
 def page_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page_files table under data_dir, with its declared schema."""
     return read_table(spark, data_dir, "page_files")
 
 
@@ -19,10 +20,12 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid label rows (id, label) of page_labels; headers and malformed rows left out."""
     return L.parse_labels(read_table(spark, data_dir, "page_labels"))
 
 
 def deduped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per labelled id: label (null on conflict), row count, conflict flag, stored-page flag."""
     return L.dedupe_labels(parsed_labels(spark, data_dir), page_files(spark, data_dir))
 
 

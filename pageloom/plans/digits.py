@@ -20,6 +20,10 @@ def _weights(spark, data_dir) -> DataFrame:
 
 
 def digit_input_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fault flags per distinct image row (size, values, blank, label, subset, repeats).
+
+    Rows that fail go, with all their columns, to a quarantine table.
+    """
     checked = V.validate_digits(_images(spark, data_dir))
     out = out_dir or new_output_dir(spark, "digit_quarantine")
     checked.where(~F.col("ok")).write.mode("errorifexists").parquet(out)
@@ -30,6 +34,7 @@ def digit_input_validation(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def digit_forward_pass(spark: SparkSession, data_dir: str, layer: str = "logits") -> DataFrame:
+    """Outputs of the fixed network's chosen layer (fc1: 64 values, logits: 10) for every valid image."""
     valid = V.valid_digits(_images(spark, data_dir))
     return V.forward_pass(spark, valid, _weights(spark, data_dir), layer).select("digit_id", "label", "subset", "values")
 
@@ -40,28 +45,34 @@ def _logits(spark, data_dir, subset) -> DataFrame:
 
 
 def softmax_metrics(spark: SparkSession, data_dir: str, subset: str = "test") -> DataFrame:
+    """Mean softmax cross-entropy and arg-max accuracy of the fixed network on one subset."""
     return V.softmax_metrics(_logits(spark, data_dir, subset))
 
 
 def multiclass_metrics(spark: SparkSession, data_dir: str, subset: str = "test") -> DataFrame:
+    """Per-class and support-weighted precision, recall and F1 of the fixed network on one subset."""
     logits = _logits(spark, data_dir, subset)
     preds = logits.select("label", V.softmax_columns()["pred"].alias("pred"))
     return V.multiclass_metrics(preds)
 
 
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-wide indicator vector of each valid image's class."""
     return V.one_hot(V.valid_digits(_images(spark, data_dir)))
 
 
 def scale_rows(spark: SparkSession, data_dir: str, invert: bool = True, to_bytes: bool = False) -> DataFrame:
+    """Each valid image min-max scaled by its own range, optionally inverted and cut to byte values."""
     return V.scale_rows(V.valid_digits(_images(spark, data_dir)), invert, to_bytes)
 
 
 def categorical_slots(spark: SparkSession, data_dir: str, max_categories: int = 2) -> DataFrame:
+    """Per pixel position: distinct values and, when there are few enough, the sorted category list."""
     return V.categorical_slots(V.valid_digits(_images(spark, data_dir)), max_categories)
 
 
 def value_histogram(spark: SparkSession, data_dir: str, lo: float = -1.0, hi: float = 1.0, buckets: int = 20) -> DataFrame:
+    """Histogram of the network's weights and biases per layer over caller-given bounds."""
     return V.value_histogram(_weights(spark, data_dir), lo, hi, buckets)
 
 

@@ -31,6 +31,7 @@ def load_sponsored_labels(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 
 def dedupe_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label per page id, flagging conflicting rows and ids without a stored page."""
     return C.deduped_labels(spark, data_dir)
 
 
@@ -50,6 +51,7 @@ def label_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled current records per class with their percentage, plus a total row (label null)."""
     counts = C.labelled_records(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("n")).select(F.lit(None).cast("double").alias("label"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     grand = total.first()["n"]
@@ -58,6 +60,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_by_label(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k most frequent terms of sponsored and of organic pages, with the records holding each."""
     return FT.top_terms_by_label(C.labelled_records(spark, data_dir), k)
 
 
@@ -66,26 +69,32 @@ def _labelled_ids(spark, data_dir) -> DataFrame:
 
 
 def stratified_sample(spark: SparkSession, data_dir: str, fractions: dict | None = None, seed: int = 36) -> DataFrame:
+    """Labelled records kept independently with their label's probability (keyed draw)."""
     return S.stratified_sample(_labelled_ids(spark, data_dir), fractions or {0: 1.0, 1: 1.0}, seed)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, weights=(0.7, 0.3), seed: int = 36) -> DataFrame:
+    """Labelled records assigned to weighted random parts (keyed draw), e.g. 70/30."""
     return S.assign_split(_labelled_ids(spark, data_dir), list(weights), seed)
 
 
 def kfold(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 36) -> DataFrame:
+    """Labelled records assigned to k uniform random folds (keyed draw)."""
     return S.assign_fold(_labelled_ids(spark, data_dir), k, seed)
 
 
 def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 36) -> DataFrame:
+    """Labelled records assigned to k folds whose sizes per label differ by at most one."""
     return S.stratified_folds(_labelled_ids(spark, data_dir), k, seed)
 
 
 def stratified_sample_exact(spark: SparkSession, data_dir: str, fractions: dict | None = None, seed: int = 36) -> DataFrame:
+    """Exactly ceil(fraction x count) random labelled records per label."""
     return S.stratified_sample_exact(_labelled_ids(spark, data_dir), fractions or {0: 0.5, 1: 1.0}, seed)
 
 
 def bootstrap_sample(spark: SparkSession, data_dir: str, fractions: dict | None = None, seed: int = 36) -> DataFrame:
+    """Labelled records resampled with Poisson counts per label (rows drawn zero times left out)."""
     return S.bootstrap_sample(_labelled_ids(spark, data_dir), fractions or {0: 1.0, 1: 2.0}, seed)
 
 

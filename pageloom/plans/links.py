@@ -15,19 +15,23 @@ def _parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheme, host, effective host, port and escaped path of every kept link of current records."""
     return _parts(spark, data_dir)
 
 
 def third_party_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page with a url: links with a host and how many lie outside the page host's reach."""
     return LK.third_party_links(C.current_records(spark, data_dir))
 
 
 def filter_domains(spark: SparkSession, data_dir: str, policy: str = "default") -> DataFrame:
+    """Blocked, allowed and kept flags of every linked host under one policy's rules."""
     hosts = _parts(spark, data_dir).select("host")
     return LK.filter_domains(hosts, read_table(spark, data_dir, "domain_rules"), policy)
 
 
 def third_party_share_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Third-party link counts and shares of sponsored versus organic pages."""
     tp = third_party_links(spark, data_dir)
     labs = C.deduped_labels(spark, data_dir).where(F.col("label").isNotNull()).select("id", "label")
     j = tp.join(labs, "id")

@@ -50,6 +50,7 @@ def page_feature_vectors(spark: SparkSession, data_dir: str, num_features: int =
 
 
 def register_sql_functions(spark: SparkSession) -> None:
+    """Register item_count and append_two for use by name in SQL statements of the session."""
     spark.sql(ITEM_COUNT_SQL)
     spark.sql(APPEND_TWO_SQL)
 
@@ -64,6 +65,7 @@ def sql_functions(spark: SparkSession, data_dir: str, num_features: int = 20) ->
 
 
 def export_libsvm(spark: SparkSession, data_dir: str, num_features: int = 20, out_dir: str | None = None) -> DataFrame:
+    """The labelled feature table written as 1-based sparse text files and read back with its width."""
     out = out_dir or new_output_dir(spark, "page_features_libsvm")
     IO.write_libsvm(_feature_table(spark, data_dir, num_features), out)
     return IO.read_libsvm(spark, out, num_features + 2)
@@ -170,6 +172,7 @@ def score_new_pages(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def score_records(model: PipelineModel, records: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Probability of label 1 and restored predicted label for records without a known label."""
     known = deduped.where(F.col("label").isNotNull()).select("id")
     todo = records.join(known, "id", "left_anti").select("id", "text")
     scored = ML.score(model, todo)
@@ -178,6 +181,7 @@ def score_records(model: PipelineModel, records: DataFrame, deduped: DataFrame)
 
 def tree_classifier(spark: SparkSession, data_dir: str, impurity: str = "gini", max_depth: int = 5,
                     min_info_gain: float = 0.0, max_bins: int = 32, seed: int = 36) -> DataFrame:
+    """One decision tree fitted on the 70% training part of the feature table, scored on the rest."""
     feats = _feature_table(spark, data_dir).withColumn("features", array_to_vector("features"))
     split = S.assign_split(feats, [0.7, 0.3], seed)
     train, test = split.where("split = 0"), split.where("split = 1")

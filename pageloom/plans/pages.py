@@ -97,6 +97,7 @@ def page_records_upsert(spark: SparkSession, data_dir: str, table_dir: str | Non
 
 
 def page_link_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per kept link of every current record, with its position in the page."""
     return R.link_table(C.current_records(spark, data_dir))
 
 
@@ -149,19 +150,23 @@ def publish_records_avro(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def tokenize_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current record's text split at single spaces, empty tokens kept."""
     return FT.tokenize_space(C.current_records(spark, data_dir))
 
 
 def page_ngrams(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Word n-grams of each current record, in order, repeats kept."""
     return FT.ngrams(C.current_records(spark, data_dir), n)
 
 
 def bag_of_words(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+    """Per current record, counts of the corpus's most frequent terms (fixed vocabulary)."""
     return FT.bag_of_words(C.current_records(spark, data_dir), size)
 
 
 def tfidf_terms(spark: SparkSession, data_dir: str, tf: str = "raw", idf: str = "plain") -> DataFrame:
     # the number of current records is the number of distinct file ids: counted from paths alone
+    """Every (record, term) with its count, scaled term frequency, inverse document frequency and weight."""
     n = C.page_files(spark, data_dir).select(id_from_path("path")).distinct().count()
     return FT.tfidf_terms(C.current_records(spark, data_dir), tf, idf, n_docs=n)
 

@@ -17,22 +17,27 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_elements(spark: SparkSession, data_dir: str, tag: str = "div", attrs: dict | None = None, first: bool = False) -> DataFrame:
+    """Elements of the latest good portal pages matched by tag and attribute values (all or first per page)."""
     return P.find_elements(_pages(spark, data_dir), tag, attrs if attrs is not None else {"class": "tech-card"}, first)
 
 
 def select_elements(spark: SparkSession, data_dir: str, selector: str = "div.tech-card h2 > a") -> DataFrame:
+    """Elements of the latest good portal pages matched by a CSS selector, each once, in document order."""
     return P.select_elements(_pages(spark, data_dir), selector)
 
 
 def links_matching(spark: SparkSession, data_dir: str, pattern: str = "technologies/[a-z]+-.*") -> DataFrame:
+    """Elements of any tag whose href contains a match of a regular expression."""
     return P.links_matching(_pages(spark, data_dir), pattern)
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per technology card of listing pages, malformed cards flagged instead of failing."""
     return P.listing_cards(_pages(spark, data_dir))
 
 
 def technology_listing_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed technologies joined to the issued patents of their detail pages; those without patents left out."""
     return P.technology_scrape(read_table(spark, data_dir, "portal_pages"))
 
 

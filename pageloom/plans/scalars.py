@@ -13,18 +13,22 @@ def _deduped(spark, data_dir) -> DataFrame:
 
 
 def restart_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (run, tag, step): the last write's value and time, and how many writes there were."""
     return _deduped(spark, data_dir)
 
 
 def training_curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and tag: step range, final, lowest and highest values, and NaN steps."""
     return SC.curve_summary(_deduped(spark, data_dir))
 
 
 def best_step_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: the step with the highest accuracy (earliest on ties) and its cross-entropy."""
     return SC.best_steps(_deduped(spark, data_dir))
 
 
 def diverged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and tag with NaN or infinite values: first bad step, last good step before it, bad steps."""
     return SC.diverged(_deduped(spark, data_dir))
 
 

@@ -14,27 +14,33 @@ DEFAULT_RUN = M.DEFAULT_RUN
 
 
 def scored(spark: SparkSession, data_dir: str, run: str | None = DEFAULT_RUN) -> DataFrame:
+    """Distinct stored scores of a run (all runs when run is None) joined to known page labels."""
     return M.scored_rows(read_table(spark, data_dir, "page_scores"), C.deduped_labels(spark, data_dir), run)
 
 
 def accuracy(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Share of a run's stored predictions equal to the label, with Hamming loss."""
     return M.decision_metrics(M.confusion_counts(scored(spark, data_dir, run))).select("n", "accuracy", "hamming_loss")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """True and false positives and negatives of a run's stored predictions."""
     return M.confusion_counts(scored(spark, data_dir, run)).select("tp", "fp", "fn", "tn")
 
 
 def precision_recall_f(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, beta: float = 1.0) -> DataFrame:
+    """Precision, recall, F1 and F-beta of the positive class for a run."""
     m = M.decision_metrics(M.confusion_counts(scored(spark, data_dir, run)), beta)
     return m.select("precision", "recall", "f1", "f_beta")
 
 
 def jaccard(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Jaccard score of the positive class for a run."""
     return M.decision_metrics(M.confusion_counts(scored(spark, data_dir, run))).select("jaccard")
 
 
 def threshold_curve(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Precision, recall and false-positive rate at every distinct score of a run."""
     c = M.threshold_curve(scored(spark, data_dir, run))
     return c.select("threshold", "tp", "fp", "precision", "recall", "fpr")
 
@@ -44,22 +50,27 @@ def _areas(spark, data_dir, run) -> DataFrame:
 
 
 def area_under_pr(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Trapezoid area under a run's precision-recall curve."""
     return _areas(spark, data_dir, run).select("area_under_pr")
 
 
 def average_precision(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Average precision of a run: precision summed over recall steps."""
     return _areas(spark, data_dir, run).select("average_precision")
 
 
 def area_under_roc(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Area under a run's ROC curve, ties counted as half."""
     return _areas(spark, data_dir, run).select("area_under_roc")
 
 
 def log_loss(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Mean binary cross-entropy of a run's stored probabilities."""
     return M.log_loss(scored(spark, data_dir, run)).select("n", "log_loss")
 
 
 def mean_squared_error(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Mean squared difference between a run's stored probabilities and the labels."""
     return M.mean_squared_error(scored(spark, data_dir, run))
 
 
