@@ -28,7 +28,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("images", STR_ARRAY),
 ])
 
-# the published page-record contract: field order and types, nothing nullable
+# the published page-record schema: field order and types, nothing nullable
 AVRO_RECORD_SCHEMA = json.dumps({
     "type": "record",
     "name": "Page",
