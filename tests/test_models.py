@@ -59,6 +59,7 @@ def test_grid_search_has_one_best_row(spark, data_root, scratch):
 
 
 def test_top_terms_by_label_brute_force(spark):
+    # made-up labelled texts
     docs = [("a", 1.0, "cat cat dog the"), ("b", 1.0, "dog bird"), ("c", 0.0, "fish fish fish cat"), ("d", 0.0, "")]
     df = spark.createDataFrame(docs, "id string, label double, text string")
     got = {(r["label"], r["rank"]): (r["term"], r["n"], r["docs"]) for r in FT.top_terms_by_label(df, 2).collect()}

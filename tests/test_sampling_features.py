@@ -64,6 +64,7 @@ def test_bootstrap_mean(spark):
     assert abs(total - 1.5 * n0) <= 4 * math.sqrt(1.5 * n0)
 
 
+# made-up page texts
 DOCS = [("a", "the cat sat on the mat mat"), ("b", "dog dog dog cat"), ("c", "the and of"), ("d", "")]
 
 

@@ -11,6 +11,7 @@ from pageloom.sources.tables import PAGE_FILES, TRAIN_SCALARS
 from pageloom.streaming import jobs as S
 
 T = [dt.datetime(2026, 1, 5) + dt.timedelta(days=i) for i in range(6)]
+# page files and training-log rows below are made up for the tests
 FILES = [
     [("0/1_raw_html.txt", "http://a.example.com/x", T[2], "<p>one v2</p>"), ("0/2_raw_html.txt", None, T[0], "<p>two</p>")],
     [("0/1_raw_html.txt", "http://a.example.com/x", T[1], "<p>one v1</p>")],  # late, older fetch
