@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         # large pages: keep Arrow batches small so a parse task never holds many big pages at once
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .config("spark.driver.memory", "8g")
+        # checkpoints written by this session are removed once nothing refers to them
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
