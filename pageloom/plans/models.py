@@ -260,7 +260,7 @@ def digit_network_training(spark: SparkSession, data_dir: str, hidden=(64,), ste
 
 
 def digit_architecture_sweep(spark: SparkSession, data_dir: str, iterations: int = 50, seed: int = 36,
-                             parallelism: int = 4) -> DataFrame:
+                             parallelism: int = 12) -> DataFrame:
     """Twelve named runs: learning rate x hidden layer count x width, trained by gradient descent."""
     d = _digits(spark, data_dir).persist()
     try:
