@@ -80,3 +80,19 @@ def test_stream_scores_equal_batch_scores(spark, data_root, scratch):
     assert [r[0] for r in got] == [r[0] for r in want]
     for a, b in zip(got, want):
         assert abs(a[1] - b[1]) < 1e-12 and a[2] == b[2]
+
+
+def test_ingest_of_odd_tables_with_restarts(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from pageloom.sources.tables import read_table
+
+    pf = read_table(spark, f"{data_root}/odd", "page_files")
+    third = F.pmod(F.xxhash64("path", "fetched_at", "html"), F.lit(3))
+    src, table = f"{scratch}/in", f"{scratch}/table"
+    for i in range(3):
+        pf.where(third == i).coalesce(1).write.parquet(f"{src}/p{i}")
+        got = S.incremental_page_ingest(spark, "", source=f"{src}/*", table_dir=table)
+    want = {r["id"]: tuple(r) for r in R.current_records(pf, with_versions=True).collect()}
+    got = {r["id"]: tuple(r) for r in got.collect()}
+    assert got == want
