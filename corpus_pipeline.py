@@ -6,12 +6,10 @@ table and sf_dir is the folder of all tables, and returns what it keeps.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.llm import byte_bpe, mixing, quality_model, quality_rules, simhash
-from pageloom.llm.jobs import RANK_FILE, table
+from pageloom.llm.jobs import ranks, table
 from pageloom.llm.text import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -45,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed as little-endian 32-bit integers, with the vocabulary in TOKENIZER_DIR."""
-    return byte_bpe.encode_documents(docs, byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
+    return byte_bpe.encode_documents(docs, ranks())
 
 
 STAGES = [

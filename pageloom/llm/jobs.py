@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom.llm import byte_bpe, mixing, quality_model, quality_rules, shards, simhash, site_tree, warc_zip
+from pageloom.llm import byte_bpe, mixing, quality_model, quality_rules, shards, simhash, site_tree, token_shards, warc_zip
 from pageloom.llm.text import stored
+from pageloom.session import new_output_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -17,6 +18,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def ranks(rank_file: str | None = None) -> dict[bytes, int]:
+    """A vocabulary, by default the multilingual one in the folder that TOKENIZER_DIR names."""
+    return byte_bpe.read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and list the records; payloads found in full are digested anew."""
     pages = table(spark, data_dir, "pages")
@@ -31,6 +37,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_order(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Write all documents as token shards in training order, under the shared folder, and list their places there."""
+    folder = new_output_dir(spark, "training-tokens")
+    return token_shards.write_token_shards(table(spark, data_dir, "documents"), ranks(rank_file), folder)
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return site_tree.main_text(table(spark, data_dir, "pages"))
@@ -60,13 +72,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Encode every document and decode its ids again; returns counts and SHA-256 digests of both.
-
-    rank_file defaults to the multilingual vocabulary in the folder that TOKENIZER_DIR names.
-    """
-    ranks = byte_bpe.read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = byte_bpe.encode_documents(table(spark, data_dir, "documents"), ranks)
-    decoded = byte_bpe.decode_documents(encoded, ranks)
+    """Encode every document and decode its ids again; returns counts and SHA-256 digests of both."""
+    vocabulary = ranks(rank_file)
+    encoded = byte_bpe.encode_documents(table(spark, data_dir, "documents"), vocabulary)
+    decoded = byte_bpe.decode_documents(encoded, vocabulary)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
