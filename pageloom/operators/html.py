@@ -18,6 +18,7 @@ malformed pages: a page that cannot be parsed at all gives empty results.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import Callable, Iterable, Iterator
 
@@ -39,8 +40,6 @@ P_CLOSERS = frozenset(
         "pre section summary table ul xmp"
     ).split()
 )
-# elements that bound the search for an open paragraph
-SCOPE_TAGS = frozenset("applet caption html table td th marquee object template button".split())
 _BR = None  # marker stored among text chunks where a <br> occurs
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
@@ -99,6 +98,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.doc = Document()
         self.stack: list[int] = []
+        self.open: Counter = Counter()  # open elements by tag, so that a tag that isn't open needs no search
         self.skip = 0  # inside script/style
 
     # -- tree building -------------------------------------------------
@@ -109,19 +109,13 @@ class _Builder(HTMLParser):
             idx = self.stack.pop()
             el = self.doc.elements[idx]
             el.end = n
+            self.open[el.tag] -= 1
             if el.tag in ("script", "style"):
                 self.skip = max(0, self.skip - 1)
 
-    def _open_p_position(self) -> int:
-        for pos in range(len(self.stack) - 1, -1, -1):
-            tag = self.doc.elements[self.stack[pos]].tag
-            if tag == "p":
-                return pos
-            if tag in SCOPE_TAGS:
-                return -1
-        return -1
-
-    def _close_same(self, tags: tuple, bounds: tuple) -> None:
+    def _close_same(self, tags: tuple, bounds: tuple = ()) -> None:
+        if not any(self.open[t] for t in tags):
+            return
         for pos in range(len(self.stack) - 1, -1, -1):
             tag = self.doc.elements[self.stack[pos]].tag
             if tag in tags:
@@ -133,9 +127,7 @@ class _Builder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         tag = tag.lower()
         if tag in P_CLOSERS:
-            pos = self._open_p_position()
-            if pos >= 0:
-                self._close_to(pos)
+            self._close_same(("p",))
         if tag == "li":
             self._close_same(("li",), ("ul", "ol", "menu"))
         elif tag in ("dd", "dt"):
@@ -146,7 +138,7 @@ class _Builder(HTMLParser):
         for k, v in attrs:
             k = k.lower()
             if k not in amap:
-                amap[k] = v
+                amap[k] = "" if v is None else v
         parent = self.stack[-1] if self.stack else -1
         el = Element(tag, amap, parent, len(self.doc.chunks), len(self.doc.elements))
         self.doc.elements.append(el)
@@ -157,6 +149,7 @@ class _Builder(HTMLParser):
                 el.end = el.start
             return
         self.stack.append(el.index)
+        self.open[tag] += 1
         if tag in ("script", "style"):
             self.skip += 1
 
@@ -165,12 +158,7 @@ class _Builder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        tag = tag.lower()
-        for pos in range(len(self.stack) - 1, -1, -1):
-            if self.doc.elements[self.stack[pos]].tag == tag:
-                self._close_to(pos)
-                return
-        # stray end tag: ignored
+        self._close_same((tag.lower(),))  # a stray end tag is ignored
 
     def handle_data(self, data):
         if self.skip or not data:
@@ -180,6 +168,11 @@ class _Builder(HTMLParser):
     def handle_comment(self, data):
         return
 
+    def parse_marked_section(self, i, report=1):
+        """Pages have no marked sections; like a browser, read one as a comment up to the next >."""
+        end = self.rawdata.find(">", i + 3)
+        return end + 1 if end >= 0 else -1
+
     def finish(self) -> Document:
         self._close_to(0)
         return self.doc
@@ -189,15 +182,12 @@ def parse_document(html: str | None) -> Document:
     """Parse a page into a Document; never raises on bad markup."""
     b = _Builder()
     if html:
-        try:
-            b.feed(html)
-            # a page cut off inside a tag or comment leaves that markup unparsed; like a browser,
-            # drop it rather than read it as text
-            if _UNFINISHED_MARKUP.match(b.rawdata):
-                b.rawdata = ""
-            b.close()
-        except Exception:  # malformed beyond the parser's recovery: keep what was built
-            pass
+        b.feed(html)
+        # a page cut off inside a tag or comment leaves that markup unparsed; like a browser,
+        # drop it rather than read it as text
+        if _UNFINISHED_MARKUP.match(b.rawdata):
+            b.rawdata = ""
+        b.close()
     return b.finish()
 
 
@@ -317,7 +307,7 @@ def find_fields(tag: str, attrs: dict, first: bool) -> Callable:
                     if v not in doc.classes(el):
                         ok = False
                         break
-                elif el.attrs.get(k, None if v is not None else "") != v:
+                elif el.attrs.get(k) != ("" if v is None else v):
                     ok = False
                     break
             if ok:

@@ -88,9 +88,9 @@ def url_parts_udf(href: pd.Series, base: pd.Series) -> pd.DataFrame:
 # Links Catalyst can split exactly without urllib: http(s) with a plain host, an optional port and a
 # path of characters that need no escaping, or a root-relative path on such a page; no dot segments.
 SAFE_PATH = "[A-Za-z0-9._~/:@&=+$,!*'()-]*"
-PLAIN_ABSOLUTE = "^[Hh][Tt][Tt][Pp][Ss]?://[A-Za-z0-9.-]+(:[0-9]{1,5})?(/" + SAFE_PATH + ")?([?#].*)?$"
-PLAIN_ROOTED = "^/(?!/)" + SAFE_PATH + "([?#].*)?$"
-PLAIN_BASE = "^[Hh][Tt][Tt][Pp][Ss]?://[A-Za-z0-9.-]+(:[0-9]{1,5})?([/?#].*)?$"
+PLAIN_ABSOLUTE = "^[Hh][Tt][Tt][Pp][Ss]?://[A-Za-z0-9.-]+(:[0-9]{1,5})?(/" + SAFE_PATH + ")?([?#].*)?\\z"
+PLAIN_ROOTED = "^/(?!/)" + SAFE_PATH + "([?#].*)?\\z"
+PLAIN_BASE = "^[Hh][Tt][Tt][Pp][Ss]?://[A-Za-z0-9.-]+(:[0-9]{1,5})?([/?#].*)?\\z"
 DOT_SEGMENT = "(^|/)[.][.]?(/|$|[?#])"
 
 

@@ -130,7 +130,7 @@ def multiclass_metrics(predictions: DataFrame) -> DataFrame:
     )
     total = per.agg(
         F.lit(None).cast("int").alias("class"),
-        F.sum("support").cast("long").alias("support"),
+        F.coalesce(F.sum("support"), F.lit(0)).cast("long").alias("support"),
         F.try_divide(F.sum(F.col("support") * F.coalesce("precision", F.lit(0.0))), F.sum("support")).alias("precision"),
         F.try_divide(F.sum(F.col("support") * F.coalesce("recall", F.lit(0.0))), F.sum("support")).alias("recall"),
         F.try_divide(F.sum(F.col("support") * F.coalesce("f1", F.lit(0.0))), F.sum("support")).alias("f1"),
@@ -146,7 +146,7 @@ def one_hot(digits: DataFrame) -> DataFrame:
 def scale_rows(digits: DataFrame, invert: bool = True, to_bytes: bool = False) -> DataFrame:
     """Min-max scale each image by its own range; a constant image scales to zeros."""
     px = F.col("pixels")
-    lo, hi = F.array_min(px), F.array_max(px)
+    lo, hi = F.array_min(px).cast("double"), F.array_max(px).cast("double")
 
     def one(x):
         s = F.when(hi > lo, (x.cast("double") - lo) / (hi - lo)).otherwise(F.lit(0.0))

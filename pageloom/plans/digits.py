@@ -80,7 +80,7 @@ def digit_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | No
     """Hidden-layer vectors of test digits, named by position in digit_id order, written as TSV.
 
     Positions come from a bucketed global rank (no single-partition window). The vector file has no
-    header; the metadata file has 'Name<TAB>Class'; both are written sorted by name, so their part
+    header; the metadata file has 'Name<TAB>Class'; both are written in digit_id order, so their part
     files list rows in the same order.
     """
     valid = V.valid_digits(_images(spark, data_dir)).where(F.col("subset") == "test")
@@ -89,19 +89,20 @@ def digit_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | No
     bucket = O.quantile_bucket(emb, "digit_id", buckets)
     ranked = O.rank_within(emb, [], [F.col("digit_id")], bucket).drop("group_n")
     named = materialize(ranked.select(
+        "rank0",
         F.format_string("%06d", F.col("rank0")).alias("name"),
         F.col("label").alias("class"),
         "digit_id",
         F.col("values").alias("embedding"),
     ))
     out = out_dir or new_output_dir(spark, "digit_embeddings")
-    vectors = named.select("name", F.array_join(F.col("embedding").cast("array<string>"), "\t").alias("value"))
-    vectors.orderBy("name").select("value").write.text(f"{out}/vectors")
-    # one header line ahead of all rows (an empty sort key sorts first), not one per part file
-    header = spark.range(1).select(F.lit("").alias("name"), F.lit("Name\tClass").alias("value"))
-    meta = named.select("name", F.concat_ws("\t", "name", F.col("class").cast("string")).alias("value"))
-    header.unionByName(meta).orderBy("name").select("value").write.text(f"{out}/metadata")
-    return named
+    vectors = named.select("rank0", F.array_join(F.col("embedding").cast("array<string>"), "\t").alias("value"))
+    vectors.orderBy("rank0").select("value").write.text(f"{out}/vectors")
+    # one header line ahead of all rows (a negative place sorts first), not one per part file
+    header = spark.range(1).select(F.lit(-1).cast("long").alias("rank0"), F.lit("Name\tClass").alias("value"))
+    meta = named.select(F.col("rank0").cast("long").alias("rank0"), F.concat_ws("\t", "name", F.col("class").cast("string")).alias("value"))
+    header.unionByName(meta).orderBy("rank0").select("value").write.text(f"{out}/metadata")
+    return named.drop("rank0")
 
 
 # Reference SQL (DuckDB) for the digit checks and the weight histogram.

@@ -44,7 +44,7 @@ def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """label -> index by frequency (ties by the label's text form), as the model's indexer assigns."""
-    counts = C.labelled_records(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    counts = _labelled_ids(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     # one row per distinct label, so this window is tiny
     w = Window.orderBy(F.col("n").desc(), F.col("label").cast("string").asc())
     return counts.select("label", "n", (F.row_number().over(w) - 1).cast("double").alias("index"))
@@ -52,7 +52,7 @@ def label_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled current records per class with their percentage, plus a total row (label null)."""
-    counts = C.labelled_records(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    counts = _labelled_ids(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("n")).select(F.lit(None).cast("double").alias("label"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     grand = total.first()["n"]
     per = counts.select("label", "n", (F.lit(100.0) * F.col("n") / F.lit(max(grand, 1))).alias("pct"))
@@ -65,12 +65,13 @@ def top_terms_by_label(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 
 def _labelled_ids(spark, data_dir) -> DataFrame:
-    return C.labelled_records(spark, data_dir).select("id", "label")
+    """Labelled current records; every stored file id has one, so labels and file names are enough."""
+    return L.known_labels(C.deduped_labels(spark, data_dir).where("in_pages"))
 
 
 def stratified_sample(spark: SparkSession, data_dir: str, fractions: dict | None = None, seed: int = 36) -> DataFrame:
     """Labelled records kept independently with their label's probability (keyed draw)."""
-    return S.stratified_sample(_labelled_ids(spark, data_dir), fractions or {0: 1.0, 1: 1.0}, seed)
+    return S.stratified_sample(_labelled_ids(spark, data_dir), {0: 1.0, 1: 1.0} if fractions is None else fractions, seed)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, weights=(0.7, 0.3), seed: int = 36) -> DataFrame:
@@ -90,12 +91,12 @@ def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
 
 def stratified_sample_exact(spark: SparkSession, data_dir: str, fractions: dict | None = None, seed: int = 36) -> DataFrame:
     """Exactly ceil(fraction x count) random labelled records per label."""
-    return S.stratified_sample_exact(_labelled_ids(spark, data_dir), fractions or {0: 0.5, 1: 1.0}, seed)
+    return S.stratified_sample_exact(_labelled_ids(spark, data_dir), {0: 0.5, 1: 1.0} if fractions is None else fractions, seed)
 
 
 def bootstrap_sample(spark: SparkSession, data_dir: str, fractions: dict | None = None, seed: int = 36) -> DataFrame:
     """Labelled records resampled with Poisson counts per label (rows drawn zero times left out)."""
-    return S.bootstrap_sample(_labelled_ids(spark, data_dir), fractions or {0: 1.0, 1: 2.0}, seed)
+    return S.bootstrap_sample(_labelled_ids(spark, data_dir), {0: 1.0, 1: 2.0} if fractions is None else fractions, seed)
 
 
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

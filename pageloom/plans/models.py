@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,8 +161,10 @@ def _none_if_nan(x):
 def score_new_pages(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Score current records without a known label using a saved model; write and return the scores."""
     path = model_dir
-    if path is None or not exists(spark, path):
-        path = path or new_output_dir(spark, "sponsored_text_model")
+    if path is not None and not exists(spark, path):
+        raise FileNotFoundError(f"no model in {path}")
+    if path is None:
+        path = new_output_dir(spark, "sponsored_text_model")
         sponsored_text_model(spark, data_dir, model_dir=path)
     model = PipelineModel.load(path)
     scores = score_records(model, C.current_records(spark, data_dir), C.deduped_labels(spark, data_dir))
@@ -245,6 +247,12 @@ def _accuracy(model, df) -> float | None:
     return model.transform(df).agg(F.avg((F.col("prediction") == F.col("label_d")).cast("double"))).first()[0]
 
 
+def _loss(model, df) -> float | None:
+    """Mean cross-entropy of a fitted network."""
+    right = F.greatest(F.element_at(vector_to_array("probability"), F.col("label_d").cast("int") + 1), F.lit(1e-300))
+    return model.transform(df).agg(F.avg(-F.log(right))).first()[0]
+
+
 def digit_network_training(spark: SparkSession, data_dir: str, hidden=(64,), step_size: float = 0.03,
                            iterations: int = 100, seed: int = 36, solver: str = "l-bfgs") -> DataFrame:
     """Train a perceptron (sigmoid hidden layers, softmax output) and report loss per iteration."""
@@ -254,12 +262,12 @@ def digit_network_training(spark: SparkSession, data_dir: str, hidden=(64,), ste
         acc = _accuracy(model, d.where(F.col("subset") == "test"))
     finally:
         d.unpersist()
-    hist = list(_summary(model).objectiveHistory)
+    hist = list(_summary(model).objectiveHistory)[1:]  # the first is the loss before training
     rows = [(i + 1, float(v), acc if i == len(hist) - 1 else None) for i, v in enumerate(hist)]
     return spark.createDataFrame(rows, "iteration int, loss double, test_accuracy double")
 
 
-def digit_architecture_sweep(spark: SparkSession, data_dir: str, iterations: int = 50, seed: int = 36,
+def digit_architecture_sweep(spark: SparkSession, data_dir: str, iterations: int = 100, seed: int = 36,
                              parallelism: int = 12) -> DataFrame:
     """Twelve named runs: learning rate x hidden layer count x width, trained by gradient descent."""
     d = _digits(spark, data_dir).persist()
@@ -269,9 +277,8 @@ def digit_architecture_sweep(spark: SparkSession, data_dir: str, iterations: int
 
         def one(lr, h, w):
             m = ML.digit_network(tuple([w] * h), lr, iterations, seed, solver="gd").fit(train)
-            hist = _summary(m).objectiveHistory
             name = "lr_%.0E,hidden=%d,width=%d" % (lr, h, w)
-            return (name, lr, h, w, float(hist[-1]) if hist else None, _accuracy(m, val))
+            return (name, lr, h, w, _loss(m, train), _accuracy(m, val))
 
         rows = ML.fit_many([lambda g=g: one(*g) for g in grid], parallelism)
     finally:

@@ -112,7 +112,7 @@ def page_lookup_by_id(spark: SparkSession, data_dir: str, k=None) -> DataFrame:
             return R.current_records(C.page_files(spark, data_dir).limit(0)).select(
                 "id", "path", "text", "title", "links", "images")
     key = str(k)
-    pf = C.page_files(spark, data_dir).where(F.col("path").contains(key + "_")).where(id_from_path("path") == key)
+    pf = C.page_files(spark, data_dir).where(id_from_path("path") == key)
     return R.current_records(pf).select("id", "path", "text", "title", "links", "images")
 
 

@@ -76,6 +76,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked through Hadoop's file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor (once per session).
 
@@ -100,4 +107,4 @@ def ship_package(spark: SparkSession) -> None:
     sc._pageloom_shipped = True
 
 
-__all__ = ["build_session", "shared_dir", "new_output_dir", "materialize", "exists", "ship_package"]
+__all__ = ["build_session", "shared_dir", "new_output_dir", "materialize", "exists", "is_folder", "ship_package"]

@@ -58,7 +58,10 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths.values())
 
     def write(self, df: DataFrame, part_col: str = "part") -> None:
-        """Store df (which holds the full new contents of every partition in it) as a new version."""
+        """Store df (which holds the full new contents of every partition in it) as a new version.
+
+        Large partitions are written by several tasks each.
+        """
         seq = len(self._committed())
         target = f"{self.root}/v={seq:012d}-{uuid.uuid4().hex[:8]}"
-        df.repartition(part_col).write.mode("errorifexists").partitionBy(part_col).parquet(target)
+        df.hint("rebalance", part_col).write.mode("errorifexists").partitionBy(part_col).parquet(target)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from pageloom.operators import labels as L
 from pageloom.operators import models as ML
-from pageloom.session import exists, new_output_dir
+from pageloom.session import exists, is_folder, new_output_dir
 from pageloom.sources.record_store import RecordStore
 from pageloom.sources.versioned import VersionedTable
 from pageloom.sources.tables import PAGE_FILES, TRAIN_SCALARS, read_table
@@ -28,6 +28,7 @@ SCORES_SCHEMA = T.StructType([
 
 _SCORE_COLUMNS = T.StructType([f for f in SCORES_SCHEMA.fields if f.name != "part"])
 
+LATEST_PARTS = 16
 LATEST_SCHEMA = T.StructType([
     T.StructField("run", T.StringType()),
     T.StructField("tag", T.StringType()),
@@ -39,13 +40,15 @@ LATEST_SCHEMA = T.StructType([
 
 def _file_stream(spark: SparkSession, source: str | None, data_dir: str, table: str, schema: T.StructType,
                  max_files: int | None) -> DataFrame:
-    """Parquet files arriving in a folder: `source` when given, else the table's file in data_dir."""
+    """Parquet files arriving in a folder: `source` when given, else the table in data_dir, be it one file or a folder."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if source is None:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-        source = data_dir
+        source = f"{data_dir.rstrip('/')}/{table}.parquet"
+        if not is_folder(spark, source):
+            reader = reader.option("pathGlobFilter", f"{table}.parquet")
+            source = data_dir
     return reader.parquet(source)
 
 
@@ -68,7 +71,7 @@ def incremental_page_ingest(
     source: str | None = None,
     table_dir: str | None = None,
     checkpoint: str | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Stream page files (a folder of Parquet files, or the page_files table) into the records table.
 
@@ -100,7 +103,8 @@ class ScoreStore:
         touched = sorted(r["part"] for r in ids.select("part").distinct().collect())
         if not touched:
             return
-        new = scores.withColumn("part", part).select(*SCORES_SCHEMA.fieldNames())
+        # an id that lost its score keeps an empty row, so that no partition of the new version is left out
+        new = ids.join(scores, "id", "left").select(*SCORES_SCHEMA.fieldNames())
         old = self.table.read(touched)
         if old is not None:
             new = old.withColumn("part", part).join(ids, ["id", "part"], "left_anti").select(*SCORES_SCHEMA.fieldNames()).unionByName(new)
@@ -110,7 +114,7 @@ class ScoreStore:
         df = self.table.read()
         if df is None:
             return self.spark.createDataFrame([], _SCORE_COLUMNS)
-        return df
+        return df.where("probability IS NOT NULL")
 
 
 def stream_score_pages(
@@ -120,14 +124,16 @@ def stream_score_pages(
     source: str | None = None,
     table_dir: str | None = None,
     checkpoint: str | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Ingest page files as a stream and keep one current score per unlabelled page."""
     from pageloom.plans.models import sponsored_text_model
 
     path = model_dir
-    if path is None or not exists(spark, path):
-        path = path or new_output_dir(spark, "sponsored_text_model")
+    if path is not None and not exists(spark, path):
+        raise FileNotFoundError(f"no model in {path}")
+    if path is None:
+        path = new_output_dir(spark, "sponsored_text_model")
         sponsored_text_model(spark, data_dir, model_dir=path)
     model = PipelineModel.load(path)
     pf = read_table(spark, data_dir, "page_files")
@@ -155,7 +161,7 @@ def latest_scalars_stream(
     source: str | None = None,
     table_dir: str | None = None,
     checkpoint: str | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per (run, tag), the largest step with the value and wall_time of that step's latest write.
 
@@ -173,9 +179,10 @@ def latest_scalars_stream(
         if old is not None:
             upd = upd.unionByName(old.select("run", "tag", F.struct("step", "wall_time", "value").alias("w")))
         merged = upd.groupBy("run", "tag").agg(F.max("w").alias("w")).select(
-            "run", "tag", "w.step", "w.value", "w.wall_time", F.lit(0).alias("part")
+            "run", "tag", "w.step", "w.value", "w.wall_time",
+            F.pmod(F.xxhash64("run", "tag"), F.lit(LATEST_PARTS)).cast("int").alias("part"),
         )
-        # the (run, tag) table is small: each trigger commits it whole as a new version
+        # one row per (run, tag): each trigger commits the table whole as a new version
         table.write(merged)
 
     _run(agg, sink, checkpoint or root.rstrip("/") + "/_checkpoint", output_mode="update")
