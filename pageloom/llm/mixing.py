@@ -31,7 +31,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(c) * budget // total for c in counts], np.int64)
+    even = max(0, budget - TABLE_WORDS)  # the table gets all its words, so that it can choose among all lengths
+    taken = np.array([int(c) * even // total for c in counts], np.int64)
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths):
         if left <= TABLE_WORDS:
