@@ -20,7 +20,7 @@ from pageloom.llm.text import stored, word_count
 from pageloom.session import ship_package
 
 WEIGHTS = (3.0, 1.0, 2.0)
-#: Words that the knapsack table covers.
+#: Words that the knapsack table covers at least; three times the longest text if that's more.
 TABLE_WORDS = 1 << 16
 #: Documents of one source and length that are ordered together; larger groups are ordered in parts.
 GROUP_ROWS = 4_096
@@ -31,17 +31,17 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    even = max(0, budget - TABLE_WORDS)  # the table gets all its words, so that it can choose among all lengths
+    table = max(TABLE_WORDS, 3 * int(lengths.max()))
+    even = max(0, budget - table // 2)  # what is left for the table lets it choose among all lengths
     taken = np.array([int(c) * even // total for c in counts], np.int64)
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths):
-        if left <= TABLE_WORDS:
+        if left <= table:
             break
-        more = min(int(counts[i] - taken[i]), max(1, (left - TABLE_WORDS) // int(lengths[i])))
-        if 0 < more * lengths[i] <= left:
-            taken[i] += more
-            left -= more * int(lengths[i])
-    size = min(left, TABLE_WORDS)
+        more = min(int(counts[i] - taken[i]), (left - table // 2) // int(lengths[i]))
+        taken[i] += more
+        left -= more * int(lengths[i])
+    size = min(left, table)
     via = np.full(size + 1, -1)  # item by which a sum was first reached; items are 1, 2, 4 ... documents of a length
     via[0], items = 0, [(0, 0)]
     for i in np.argsort(lengths):
