@@ -32,7 +32,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     if budget >= total:
         return counts.copy()
     table = max(TABLE_WORDS, 3 * int(lengths.max()))
-    even = max(0, budget - table // 2)  # what is left for the table lets it choose among all lengths
+    even = max(0, budget - 4 * table)  # so that documents of all lengths are left to choose among
     taken = np.array([int(c) * even // total for c in counts], np.int64)
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths):
