@@ -37,6 +37,11 @@ def ascii_strip(c) -> Column:
     return F.regexp_replace(F.regexp_replace(col_(c), NON_ASCII, ""), STRIP_EDGES, "")
 
 
+def letter_strip(c) -> Column:
+    """Like ascii_strip, but letters and combining marks of all scripts stay."""
+    return F.regexp_replace(F.regexp_replace(col_(c), "[^\\x00-\\x7F\\p{L}\\p{M}]", ""), STRIP_EDGES, "")
+
+
 def strip_ws(c) -> Column:
     return F.regexp_replace(col_(c), STRIP_EDGES, "")
 

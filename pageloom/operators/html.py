@@ -285,6 +285,14 @@ def page_record_fields(html: str | None) -> tuple:
     return div_texts, p_texts, title, hrefs, srcs
 
 
+def text_and_language(html: str | None) -> tuple:
+    """A page's div.text and p texts, and the lang attribute of its first html tag ('' if missing)."""
+    doc = parse_document(html)
+    div_texts = [doc.text(el) for el in doc.elements if el.tag == "div" and "text" in doc.classes(el)]
+    p_texts = [doc.text(el) for el in doc.elements if el.tag == "p"]
+    return div_texts, p_texts, next((el.attrs.get("lang") or "" for el in doc.elements if el.tag == "html"), "")
+
+
 def _attr_map(el: Element) -> list:
     """Attributes as map entries; an attribute without a value maps to ''."""
     return [(k, "" if v is None else v) for k, v in el.attrs.items()]

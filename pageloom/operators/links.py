@@ -190,20 +190,25 @@ def is_first_party(h: Column, p: Column) -> Column:
     return (h == r) | suffix
 
 
-def third_party_links(records: DataFrame) -> DataFrame:
-    """Per page with a url: its host, links with a host, and how many are third party.
+def linked_hosts(records: DataFrame, keep: list[str]) -> DataFrame:
+    """The keep columns, host, link_host and third_party of every link of pages with a url.
 
-    Pages without links keep one row through an outer explode, so they report zero links.
+    Pages without links keep one row through an outer explode; there, and for links without a host, link_host is
+    null and third_party false.
     """
     ship_package(records.sparkSession)
     pages = records.where(F.col("url").isNotNull()).select(
-        "id", "url", page_host("url").alias("host"), F.explode_outer("links").alias("href")
+        *keep, "url", page_host("url").alias("host"), F.explode_outer("links").alias("href")
     )
-    h = link_parts_column(F.col("href"), F.col("url"))["host"]
-    linked = pages.select("id", "host", h.alias("h"))
-    third = F.coalesce(~is_first_party(F.col("h"), F.col("host")), F.lit(True))
-    counts = linked.groupBy("id", "host").agg(
-        F.count("h").alias("links"), F.count_if(F.col("h").isNotNull() & third).alias("third_party")
+    linked = pages.select(*keep, "host", link_parts_column(F.col("href"), F.col("url"))["host"].alias("link_host"))
+    third = F.coalesce(~is_first_party(F.col("link_host"), F.col("host")), F.lit(True))
+    return linked.withColumn("third_party", F.col("link_host").isNotNull() & third)
+
+
+def third_party_links(records: DataFrame) -> DataFrame:
+    """Per page with a url: its host, links with a host, and how many are third party (pages without links: zero)."""
+    counts = linked_hosts(records, ["id"]).groupBy("id", "host").agg(
+        F.count("link_host").alias("links"), F.count_if("third_party").alias("third_party")
     )
     return counts.select(
         "id", "host", F.col("links").cast("long").alias("links"), F.col("third_party").cast("long").alias("third_party"),

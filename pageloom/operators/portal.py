@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from pageloom.functions.text import strip_ws
 from pageloom.operators import html as H
+from pageloom.session import materialize
 
 ATTR_MAP = T.MapType(T.StringType(), T.StringType())
 TLO_BASE = "https://tlo.example.edu"
@@ -85,12 +86,17 @@ def detail_items(pages: DataFrame, selector: str = "dd.us_patent_issued a") -> D
     return H.parse_pass(pages, "html", ["url"], H.anchor_items_fields(selector), fields)
 
 
+def listed_technologies(pages: DataFrame, base: str = TLO_BASE) -> DataFrame:
+    """Valid listing cards with the address of their detail page."""
+    return listing_cards(pages).where("valid").select(
+        "title", "url", "short", join_url(base, F.col("url")).alias("detail_url")
+    )
+
+
 def technology_scrape(portal_pages: DataFrame, base: str = TLO_BASE) -> DataFrame:
     """Valid cards joined to the patents of their detail page; cards with no patents drop out."""
     pages = ok_pages(portal_pages)
-    cards = listing_cards(pages).where("valid").select(
-        "title", "url", "short", join_url(base, F.col("url")).alias("detail_url")
-    )
+    cards = materialize(listed_technologies(pages, base))  # read twice: to find detail pages and to join them
     # only pages some card points to are parsed for patents
     targets = pages.join(cards.select(F.col("detail_url").alias("url")).distinct(), "url", "left_semi")
     items = detail_items(targets).withColumnRenamed("url", "detail_url")
@@ -124,10 +130,30 @@ def form_fields(pages: DataFrame) -> DataFrame:
     return H.parse_pass(pages, "html", ["url"], H.id_text_fields(ids), fields)
 
 
+def listed_forms(pages: DataFrame, max_items: int | None = None, base: str = FORMS_BASE) -> DataFrame:
+    """Menu options with the address of their form page."""
+    menus = pages.where(F.col("html").contains(MENU_ID))
+    return menu_options(menus, max_items).withColumn("form_url", F.concat(F.lit(base), F.col("value")))
+
+
+def missing_pages(portal_pages: DataFrame) -> DataFrame:
+    """Technology and form pages that cards or menus name but whose latest fetch failed or never happened."""
+    pages = ok_pages(portal_pages)
+    named = listed_technologies(pages).select(F.lit("technology").alias("kind"), F.col("detail_url").alias("url")).union(
+        listed_forms(pages).select(F.lit("form").alias("kind"), F.col("form_url").alias("url"))
+    )
+    listed = named.where(F.col("url").isNotNull()).groupBy("kind", "url").agg(F.count(F.lit(1)).alias("listed"))
+    newest = F.max(F.struct("fetched_at", "http_status", F.col("html").isNotNull().alias("body"))).alias("w")
+    fetched = portal_pages.groupBy("url").agg(newest)
+    good = F.coalesce((F.col("w.http_status") == 200) & F.col("w.body"), F.lit(False))
+    return listed.join(fetched, "url", "left").where(~good).select(
+        "kind", "url", "listed", F.col("w.http_status").alias("last_status"), F.col("w.fetched_at").alias("last_fetch")
+    )
+
+
 def report_forms(portal_pages: DataFrame, max_items: int | None = None, base: str = FORMS_BASE) -> DataFrame:
     pages = ok_pages(portal_pages)
-    menus = pages.where(F.col("html").contains(MENU_ID))
-    opts = menu_options(menus, max_items).withColumn("form_url", F.concat(F.lit(base), F.col("value")))
+    opts = materialize(listed_forms(pages, max_items, base))  # read twice: to find form pages and to join them
     targets = pages.join(opts.select(F.col("form_url").alias("url")).distinct(), "url", "left_semi")
     found = form_fields(targets).withColumnRenamed("url", "form_url")
     joined = opts.join(found, "form_url", "left")

@@ -13,8 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pageloom.functions.text import NON_ASCII, ascii_strip, bucket_from_path, clean_text, drop_empty, id_from_path
-from pageloom.operators.html import page_record_fields, parse_pass
+from pageloom.functions.text import (
+    NON_ASCII,
+    ascii_strip,
+    bucket_from_path,
+    clean_text,
+    drop_empty,
+    id_from_path,
+    letter_strip,
+    strip_ws,
+)
+from pageloom.operators.html import page_record_fields, parse_pass, text_and_language
 
 STR_ARRAY = T.ArrayType(T.StringType())
 
@@ -76,6 +85,23 @@ def parse_records(df: DataFrame, keep: list[str], html_col: str = "html") -> Dat
     return finish_records(parse_pass(df, html_col, keep, page_record_fields, PARSED_FIELDS))
 
 
+def accented_text(page_files: DataFrame, ascii_langs: list[str]) -> DataFrame:
+    """id, lang, text and words of every current page, with accented letters kept.
+
+    lang is the page's declared language without its region. Pages in one of ascii_langs are cleaned to ASCII as
+    in the page records.
+    """
+    winners = latest_fetch(with_ids(page_files))
+    fields = [f for f in PARSED_FIELDS if f.name in ("div_texts", "p_texts")] + [T.StructField("lang", T.StringType())]
+    parsed = parse_pass(winners, "html", ["id"], text_and_language, fields)
+    lang = F.substring_index(F.lower(strip_ws("lang")), "-", 1)
+    raw = F.concat("div_texts", "p_texts")
+    ascii_only = F.col("lang").isin([x.lower() for x in ascii_langs])
+    texts = F.when(ascii_only, F.transform(raw, ascii_strip)).otherwise(F.transform(raw, letter_strip))
+    cleaned = parsed.withColumn("lang", lang).select("id", "lang", clean_text(drop_empty(texts)).alias("text"))
+    return cleaned.withColumn("words", F.array_remove(F.split("text", "[^\\p{L}\\p{M}]+"), ""))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the cluster's cores when the scan yields fewer splits than that.
 
@@ -114,6 +140,17 @@ def latest_fetch(files_with_ids: DataFrame) -> DataFrame:
     return files_with_ids.groupBy("id").agg(w).select("id", "w.path", "w.fetched_at", "w.url", "w.html")
 
 
+def current_urls(page_files: DataFrame) -> DataFrame:
+    """id and url of every current record. Html is compared only for ids whose newest fetches differ in url."""
+    files = with_ids(page_files)
+    url = F.col("url")
+    same = F.min(url).eqNullSafe(F.max(url)) & F.count(url).isin(F.lit(0), F.count(F.lit(1)))
+    fetches = files.groupBy("id", "fetched_at").agg(F.min(url).alias("url"), same.alias("same"))
+    newest = fetches.groupBy("id").agg(F.max(F.struct("fetched_at", "url", "same")).alias("w"))
+    unsettled = files.join(newest.where("NOT w.same").select("id"), "id", "left_semi")
+    return newest.where("w.same").select("id", "w.url").union(latest_fetch(unsettled).select("id", "url"))
+
+
 def current_records(page_files: DataFrame, with_html: bool = False, with_versions: bool = False) -> DataFrame:
     """Current page records: one per file id, latest fetch.
 

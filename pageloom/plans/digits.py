@@ -24,7 +24,7 @@ def digit_input_validation(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Rows that fail go, with all their columns, to a quarantine table.
     """
-    checked = V.validate_digits(_images(spark, data_dir))
+    checked = materialize(V.validate_digits(_images(spark, data_dir)))
     out = out_dir or new_output_dir(spark, "digit_quarantine")
     checked.where(~F.col("ok")).write.mode("errorifexists").parquet(out)
     return checked.select(

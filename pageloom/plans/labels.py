@@ -12,7 +12,7 @@ from pageloom.operators import labels as L
 from pageloom.operators import records as R
 from pageloom.operators import sampling as S
 from pageloom.plans import common as C
-from pageloom.session import new_output_dir
+from pageloom.session import materialize, new_output_dir
 from pageloom.sources import files as IO
 from pageloom.sources.tables import read_table
 
@@ -105,7 +105,7 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     percentile_approx keeps a bounded sketch per group and merges them after a map-side partial
     aggregation, so no group is ever collected into one task.
     """
-    lens = C.labelled_records(spark, data_dir).select("label", F.size(words("text")).cast("long").alias("len"))
+    lens = materialize(C.labelled_records(spark, data_dir).select("label", F.size(words("text")).cast("long").alias("len")))
     qs = [0.5, 0.9, 0.99]
 
     def pct(df, keys):

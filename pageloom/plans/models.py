@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +58,8 @@ def register_sql_functions(spark: SparkSession) -> None:
 def sql_functions(spark: SparkSession, data_dir: str, num_features: int = 20) -> DataFrame:
     """Link and image counts and the appended feature array, computed by SQL functions by name."""
     register_sql_functions(spark)
-    recs = C.labelled_records(spark, data_dir)
-    feats = _feature_table(spark, data_dir, num_features).select("id", "tf")
+    recs = materialize(C.labelled_records(spark, data_dir))
+    feats = FT.hashed_features(recs, num_features).select("id", "tf")
     recs.select("id", "links", "images").join(feats, "id").createOrReplaceTempView("labelled_pages")
     return spark.sql(LINK_IMAGE_FEATURES_SQL)
 
@@ -159,13 +159,25 @@ def _none_if_nan(x):
 
 
 def score_new_pages(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score current records without a known label using a saved model; write and return the scores."""
+    """Score current records without a known label using a saved text model; write and return the scores.
+
+    Without model_dir a model is trained first; a model_dir without a model is an error.
+    """
+    return _score_unlabelled(spark, data_dir, sponsored_text_model, model_dir, out_dir)
+
+
+def tuned_model_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Like score_new_pages, with the best model of sponsored_model_tuning, which also uses link and image counts."""
+    return _score_unlabelled(spark, data_dir, sponsored_model_tuning, model_dir, out_dir)
+
+
+def _score_unlabelled(spark, data_dir, train, model_dir, out_dir) -> DataFrame:
     path = model_dir
     if path is not None and not exists(spark, path):
         raise FileNotFoundError(f"no model in {path}")
     if path is None:
-        path = new_output_dir(spark, "sponsored_text_model")
-        sponsored_text_model(spark, data_dir, model_dir=path)
+        path = new_output_dir(spark, "sponsored_model")
+        train(spark, data_dir, model_dir=path)
     model = PipelineModel.load(path)
     scores = score_records(model, C.current_records(spark, data_dir), C.deduped_labels(spark, data_dir))
     out = out_dir or new_output_dir(spark, "page_scores_new")
@@ -176,11 +188,34 @@ def score_new_pages(spark: SparkSession, data_dir: str, model_dir: str | None =
 def score_records(model: PipelineModel, records: DataFrame, deduped: DataFrame) -> DataFrame:
     """Probability of label 1 and restored predicted label for records without a known label."""
     known = deduped.where(F.col("label").isNotNull()).select("id")
-    todo = records.join(known, "id", "left_anti").select("id", "text")
+    todo = ML.with_counts(records.join(known, "id", "left_anti")).select("id", "text", "links_cnt", "images_cnt")
     scored = ML.score(model, todo)
     return scored.select("id", F.col("p1").alias("probability"), F.col("pred_label").alias("prediction"))
 
 
+def forest_settings_comparison(spark: SparkSession, data_dir: str, rates=(0.5, 1.0), subsets=("all", "sqrt", "onethird"),
+                               seed: int = 36) -> DataFrame:
+    """One forest per subsampling rate and feature subset on the same split and text features, with its metrics.
+
+    The feature steps are fitted once, on training rows; only the forests differ.
+    """
+    train, test = _split(spark, data_dir, seed)
+    *steps, _ = ML.text_pipeline(20, 10, 4, seed)[0].getStages()
+    prepared = Pipeline(stages=steps).fit(train)
+    keep = ["label", ML.LABEL_INDEX, "features"]
+    train, test = (materialize(prepared.transform(part).select(*keep)) for part in (train, test))
+
+    def one(rate: float, subset: str) -> tuple:
+        forest = ML.forest(10, 4, seed, rate, subset).fit(train)
+        on_train, on_test = (_evaluate(ML.score(forest, part, labels=ML.index_labels(prepared))) for part in (train, test))
+        return float(rate), subset, on_train["area_under_pr"], on_test["area_under_pr"], on_test["accuracy"]
+
+    rows = ML.fit_many([lambda r=r, s=s: one(r, s) for r in rates for s in subsets])
+    schema = ("subsampling_rate double, feature_subset string, train_area_under_pr double, test_area_under_pr double, "
+              "test_accuracy double")
+    return spark.createDataFrame(rows, schema)
+
+
 def tree_classifier(spark: SparkSession, data_dir: str, impurity: str = "gini", max_depth: int = 5,
                     min_info_gain: float = 0.0, max_bins: int = 32, seed: int = 36) -> DataFrame:
     """One decision tree fitted on the 70% training part of the feature table, scored on the rest."""

@@ -12,7 +12,7 @@ from pageloom.functions.text import id_from_path, words
 from pageloom.operators import features as FT
 from pageloom.operators import records as R
 from pageloom.plans import common as C
-from pageloom.session import new_output_dir
+from pageloom.session import materialize, new_output_dir
 from pageloom.sources import files as IO
 from pageloom.sources.record_store import RecordStore
 
@@ -52,30 +52,48 @@ def extract_page_records(spark: SparkSession, data_dir: str, buckets=None, secti
     return back.select(*RECORD_SCHEMA.fieldNames())
 
 
+def records_from_folder(spark: SparkSession, folder: str, buckets=None, prefixes=None) -> DataFrame:
+    """Page records, with their html, of the HTML files '<bucket>/<id>_raw_html.txt' in a folder.
+
+    buckets and prefixes (of ids) choose files by name; others are never opened.
+    """
+    files = IO.read_html_files(spark, folder, buckets, prefixes)
+    records = R.parse_records(R.with_ids(files), ["bucket", "id", "html"])
+    return records.select("bucket", "id", "html", *R.RECORD_COLUMNS)
+
+
+def accented_page_text(spark: SparkSession, data_dir: str, ascii_langs=()) -> DataFrame:
+    """Text and words of current pages with accented letters kept, except for pages in one of ascii_langs."""
+    return R.accented_text(C.page_files(spark, data_dir), list(ascii_langs))
+
+
 def raw_page_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fault flags per distinct page file; faulty rows go to a quarantine table."""
-    pf = C.page_files(spark, data_dir)
-    html = F.col("html")
-    rows = pf.select(
-        "path", "url", "fetched_at", "html", R.html_key().alias("_h"),
-    )
-    grouped = rows.groupBy("path", "url", "fetched_at", "_h").agg(
-        F.count(F.lit(1)).alias("copies"), F.any_value(html).alias("html")
-    )
+    """Fault flags per distinct page file; faulty rows go to a quarantine table.
+
+    Only keys, flags and a hash of the html are grouped; the html of faulty files is fetched for the quarantine.
+    """
+    pf = C.page_files(spark, data_dir).withColumn("_h", R.html_key())
+    key = ["path", "url", "fetched_at", "_h"]
+    grouped = pf.groupBy(
+        *key,
+        F.length("html").cast("long").alias("html_chars"),
+        (F.regexp_replace("html", "[ \\t\\n\\x0B\\f\\r]+", "") == "").alias("empty"),
+        (~F.col("html").rlike("(?i)</html>")).alias("truncated"),
+    ).agg(F.count(F.lit(1)).alias("copies"))
     name = F.substring_index(F.col("path"), "/", -1)
     flags = (
-        grouped.withColumn("html_chars", F.length("html").cast("long"))
-        .withColumn("empty", F.regexp_replace("html", "[ \\t\\n\\x0B\\f\\r]+", "") == "")
-        .withColumn("truncated", ~F.col("html").rlike("(?i)</html>"))
-        .withColumn("bad_path", ~name.rlike("(?i)^[0-9]+_raw_html\\.txt$"))
+        grouped.withColumn("bad_path", ~name.rlike("(?i)^[0-9]+_raw_html\\.txt$"))
         .withColumn("no_url", F.col("url").isNull())
         .withColumn("no_time", F.col("fetched_at").isNull())
         .withColumn("duplicate", F.col("copies") > 1)
     )
     ok = ~(F.col("empty") | F.col("truncated") | F.col("bad_path") | F.col("no_url") | F.col("no_time") | F.col("duplicate"))
-    flags = flags.withColumn("ok", ok).drop("_h")
+    flags = materialize(flags.withColumn("ok", ok))
     out = out_dir or new_output_dir(spark, "page_quarantine")
-    flags.where(~F.col("ok")).write.mode("errorifexists").parquet(out)
+    bad = flags.where(~F.col("ok")).alias("bad")
+    same = [F.col(f"bad.{c}").eqNullSafe(F.col(f"file.{c}")) for c in key]
+    faulty = pf.alias("file").join(bad, same).select("bad.*", "file.html").dropDuplicates(key)
+    faulty.drop("_h").write.mode("errorifexists").parquet(out)
     return flags.select(
         "path", "fetched_at", "html_chars", "copies", "empty", "truncated", "bad_path", "no_url", "no_time",
         "duplicate", "ok",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.operators import portal as P
-from pageloom.session import new_output_dir
+from pageloom.session import materialize, new_output_dir
 from pageloom.sources import files as IO
 from pageloom.sources.tables import read_table
 
@@ -41,9 +41,14 @@ def technology_listing_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.technology_scrape(read_table(spark, data_dir, "portal_pages"))
 
 
+def portal_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technology and form pages to fetch next: named by a listing or menu, but missing or failed in the store."""
+    return P.missing_pages(read_table(spark, data_dir, "portal_pages"))
+
+
 def report_forms_scrape(spark: SparkSession, data_dir: str, max_items: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Form rows written as CSV (header, nulls empty, RFC 4180 quoting); returns the rows written."""
-    forms = P.report_forms(read_table(spark, data_dir, "portal_pages"), max_items)
+    forms = materialize(P.report_forms(read_table(spark, data_dir, "portal_pages"), max_items))
     out = out_dir or new_output_dir(spark, "report_forms_csv")
     IO.write_csv(forms, out, FORM_COLUMNS)
     return forms.select(*FORM_COLUMNS)

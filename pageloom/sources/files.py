@@ -6,10 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Text of small files that one task reads.
+SPLIT_BYTES = 64 << 20
 # Spark's built-in Avro file format, addressed by class name (no short name is registered here)
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+def read_html_files(spark: SparkSession, folder: str, buckets=None, prefixes=None) -> DataFrame:
+    """path and html of every file '<bucket>/<prefix>*_raw_html.txt' in folder, each read whole.
+
+    Read as whole text files, since the DataFrame text source leaves out empty ones. No match gives no rows.
+    """
+    one_of = lambda names: "*" if names is None else "{" + ",".join(map(str, names)) + "}"
+    starts = "" if prefixes is None else one_of(prefixes)
+    pattern = f"{folder.rstrip('/')}/{one_of(buckets)}/{starts}*_raw_html.txt"
+    sc, hadoop_path = spark.sparkContext, spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(folder)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        raise FileNotFoundError(folder)
+    schema = "path string, html string"
+    chosen = all(names is None or len(names) for names in (buckets, prefixes))
+    if not chosen or not len(fs.globStatus(hadoop_path(pattern))):
+        return spark.createDataFrame([], schema)
+    splits = fs.getContentSummary(root).getLength() // SPLIT_BYTES + sc.defaultParallelism
+    return spark.createDataFrame(sc.wholeTextFiles(pattern, splits), schema)
+
+
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("errorifexists")
     if partition_by:
