@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pageloom.plans import digits, labels, pages, scalars, scores
+from pageloom.plans import digits, labels, pages, reports, scalars, scores
 from tests.helpers import duck, same_rows
 
 CASES = [
@@ -40,6 +40,8 @@ CASES = [
     ("softmax_metrics", digits.softmax_metrics, digits.SOFTMAX_METRICS_SQL),
     ("multiclass_metrics", digits.multiclass_metrics, digits.MULTICLASS_METRICS_SQL),
     ("raw_page_validation", pages.raw_page_validation, pages.RAW_PAGE_VALIDATION_SQL),
+    ("sponsored_share_by_bucket", reports.sponsored_share_by_bucket, reports.SPONSORED_SHARE_BY_BUCKET_SQL),
+    ("label_drift_by_month", reports.label_drift_by_month, reports.LABEL_DRIFT_BY_MONTH_SQL),
     ("model_run_comparison", scores.model_run_comparison, scores.MODEL_RUN_COMPARISON_SQL),
 ]
 
