@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.operators import labels as L
 from pageloom.operators import records as R
+from pageloom.sources.record_store import OUTPUT, RecordStore
 from pageloom.sources.tables import read_table
 
+#: Session setting with the folder of a table that page_records_upsert or incremental_page_ingest keeps.
+RECORDS_TABLE = "pageloom.records.table"
+
 
 def page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page_files table under data_dir, with its declared schema."""
@@ -15,7 +19,13 @@ def page_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per file id: the latest fetch, parsed (see operators.records)."""
+    """One record per file id: the latest fetch, parsed (see operators.records).
+
+    If the session setting RECORDS_TABLE names a stored records table, its records are read and nothing is parsed.
+    """
+    table = spark.conf.get(RECORDS_TABLE, None)
+    if table:
+        return RecordStore(spark, table).current().select(OUTPUT)
     return R.current_records(page_files(spark, data_dir))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pageloom.functions.text import keyed_uniform
 from pageloom.operators import features as FT
+from pageloom.operators import labels as L
 from pageloom.operators import metrics as M
 from pageloom.operators import models as ML
 from pageloom.operators import sampling as S
@@ -98,11 +99,12 @@ def _evaluate(scored: DataFrame) -> dict:
 
 
 def sponsored_text_model(
-    spark: SparkSession, data_dir: str, seed: int = 36, fractions: dict | None = None, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, seed: int = 36, fractions: dict | None = None, model_dir: str | None = None,
+    split: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Fit the text forest on a 70/30 split (every feature step on training rows only), save it,
-    and evaluate the hold-out with restored labels."""
-    train, test = _split(spark, data_dir, seed)
+    """Fit the text forest on a 70/30 split (every feature step on training rows only), save it in a new folder,
+    and evaluate the hold-out with restored labels. split gives both parts if the caller has them."""
+    train, test = split or _split(spark, data_dir, seed)
     if fractions is not None:
         train = S.stratified_sample(train, fractions, seed)
     train = train.persist()
@@ -113,7 +115,7 @@ def sponsored_text_model(
     finally:
         train.unpersist()
     path = model_dir or new_output_dir(spark, "sponsored_text_model")
-    model.write().overwrite().save(path)
+    model.save(path)
     ev = _evaluate(ML.score(model, test))
     schema = "n_train bigint, n_test bigint, accuracy double, majority_baseline double, area_under_pr double"
     return spark.createDataFrame(
@@ -122,40 +124,74 @@ def sponsored_text_model(
 
 
 def sponsored_model_tuning(spark: SparkSession, data_dir: str, seed: int = 36, model_dir: str | None = None,
-                           features=(10, 20, 100), trees=(3, 5, 10)) -> DataFrame:
-    """3-fold grid search over feature size x tree count on training rows, best refit on all of them."""
-    train, test = _split(spark, data_dir, seed)
-    train = train.persist()
-    try:
-        cv_model, settings, metrics = ML.grid_search(train, seed, features, trees)
-        order = sorted(range(len(settings)), key=lambda i: (-_num(metrics[i]), settings[i][0], settings[i][1]))
-        best_i = order[0]
-        best_model = cv_model.bestModel
-        picked = max(range(len(metrics)), key=lambda i: (_num(metrics[i]), -i))
-        if picked != best_i:
-            pm = cv_model.getEstimatorParamMaps()[best_i]
-            best_model = cv_model.getEstimator().fit(ML.binary_label_index(ML.with_counts(train)), pm)
-    finally:
-        train.unpersist()
-    path = model_dir or new_output_dir(spark, "sponsored_model_tuned")
-    best_model.write().overwrite().save(path)
-    ev = _evaluate(ML.score(best_model, ML.with_counts(test)))
-    rows = []
-    for i, (nf, nt) in enumerate(settings):
-        best = i == best_i
-        rows.append((nf, nt, _none_if_nan(metrics[i]), best, ev["area_under_pr"] if best else None,
-                     ev["accuracy"] if best else None))
+                           features=(10, 20, 100), trees=(3, 5, 10),
+                           split: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """3-fold grid search over feature size x tree count on training rows, best refit on all of them and saved."""
+    train, test = split or _split(spark, data_dir, seed)
+    model, settings, metrics, best = ML.grid_search(train, seed, features, trees)
+    model.save(model_dir or new_output_dir(spark, "sponsored_model_tuned"))
+    ev = _evaluate(ML.score(model, ML.with_counts(test)))
+    rows = [
+        (*setting, metric, i == best, *((ev["area_under_pr"], ev["accuracy"]) if i == best else (None, None)))
+        for i, (setting, metric) in enumerate(zip(settings, metrics))
+    ]
     schema = ("num_features int, num_trees int, cv_area_under_pr double, best boolean, "
               "test_area_under_pr double, test_accuracy double")
     return spark.createDataFrame(rows, schema)
 
 
-def _num(x) -> float:
-    return -math.inf if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
+def promote_best_model(spark: SparkSession, data_dir: str, seed: int = 36, text_dir: str | None = None,
+                       tuned_dir: str | None = None, current_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Compare the text-only and the tuned model on the same hold-out pages, save the better one in current_dir and
+    write its scores of all unlabelled pages to out_dir.
+
+    text_dir and tuned_dir hold models trained earlier with this seed; without them both are trained first. The larger
+    area under the precision-recall curve wins, then the higher accuracy, then the text-only model.
+    """
+    records = materialize(C.current_records(spark, data_dir).select("id", "text", "links", "images"))
+    deduped = materialize(C.deduped_labels(spark, data_dir))
+    split = S.train_test(L.labelled_records(records, deduped), seed)
+    found = []
+    for name, path, train in (("text", text_dir, sponsored_text_model), ("tuned", tuned_dir, sponsored_model_tuning)):
+        if path is None:
+            path = new_output_dir(spark, f"sponsored_model_{name}")
+            train(spark, data_dir, seed=seed, model_dir=path, split=split)
+        model = PipelineModel.load(path)
+        found.append((name, model, _evaluate(ML.score(model, ML.with_counts(split[1])))))
+    worth = lambda ev: [-math.inf if ev[m] is None else ev[m] for m in ("area_under_pr", "accuracy")]
+    promoted, model, _ = max(found, key=lambda f: worth(f[2]))  # the first of equals
+    model.save(current_dir or new_output_dir(spark, "sponsored_model_current"))
+    score_records(model, records, deduped).write.parquet(out_dir or new_output_dir(spark, "page_scores_promoted"))
+    return spark.createDataFrame(
+        [(name, ev["n"], ev["accuracy"], ev["area_under_pr"], name == promoted) for name, _, ev in found],
+        "model string, n_test bigint, accuracy double, area_under_pr double, promoted boolean",
+    )
 
 
-def _none_if_nan(x):
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
+def monthly_model_backtest(spark: SparkSession, data_dir: str, seed: int = 36) -> DataFrame:
+    """How the text model would have done on each month's pages if trained on all earlier months only.
+
+    Every step that learns is fitted on the earlier months. Months whose earlier ones hold a single label have no metrics.
+    """
+    text_steps, learning = ML.split_pipeline(ML.text_pipeline(20, 10, 4, seed)[0])
+    month = F.trunc(F.col("fetched_at").cast("date"), "month").alias("month")
+    labelled = C.labelled_records(spark, data_dir).where("fetched_at IS NOT NULL").select("id", "text", "label", month)
+    pages = materialize(text_steps.transform(labelled).select("month", "label", "terms"))
+    counts = pages.groupBy("month", "label").count().collect()  # two rows a month
+
+    def one(month) -> tuple:
+        earlier = [r for r in counts if r["month"] < month]
+        now = [r["count"] for r in counts if r["month"] == month]
+        accuracy = area = None
+        if len({r["label"] for r in earlier}) > 1:
+            model = learning.fit(pages.where(F.col("month") < month))
+            ev = _evaluate(ML.score(model, pages.where(F.col("month") == month)))
+            accuracy, area = ev["accuracy"], ev["area_under_pr"]
+        return month, sum(r["count"] for r in earlier), sum(now), max(now) / sum(now), accuracy, area
+
+    rows = ML.fit_many([lambda m=m: one(m) for m in sorted({r["month"] for r in counts})[1:]])
+    schema = "month date, n_train bigint, n_test bigint, majority_baseline double, accuracy double, area_under_pr double"
+    return spark.createDataFrame(rows, schema)
 
 
 def score_new_pages(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:

@@ -1,126 +1,95 @@
-"""A stored table of current page records keyed by file id, updated by merging batches.
+"""A stored table of page records: merging appends what a batch brings, reading picks the current records.
 
-Two append-only versioned tables (see ``versioned``) under the table folder, partitioned by
-``part = pmod(xxhash64(id), parts)``:
+The table is a folder of Parquet files with two kinds of rows:
 
-* ``records``  - one row per id: the winning fetch (with its html, needed to break ties against
-  later rows) and its parsed record fields;
-* ``versions`` - the distinct (id, path, fetched_at, html hash) keys seen, which give ``versions``.
+* one per fetch of a batch (id, path, fetched_at, hash of the html), which give ``versions``;
+* for each id's latest fetch within the batch also its html and parsed record, marked by a ``row`` key. A fetch that
+  loses within its batch can't be current later, so it is never parsed.
 
-A merge reads only the partitions its batch touches, recomputes winners and version sets there and
-writes those partitions as a new committed version; nothing is overwritten, so a crash mid-merge
-leaves the previous state readable. Merging is a set union plus a max, so applying the same batch
-twice changes nothing; that is what lets a stream replay its last batch after a restart.
+Nothing is rewritten: a merge costs as much as its batch, however large the table is. Reading is a set union plus a
+maximum, so a batch merged twice changes nothing; that lets a stream replay its last batch after a crash.
+``copy_current`` writes a table without outdated records, to replace one that has gathered many.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageloom.operators import records as R
-from pageloom.sources.versioned import VersionedTable
+from pageloom.session import exists, materialize
 
 STR_ARRAY = T.ArrayType(T.StringType())
 
-RECORDS_SCHEMA = T.StructType([
+FETCH = [
     T.StructField("id", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("hkey", T.StringType()),
+]
+RECORD = [
+    T.StructField("row", T.StringType()),
     T.StructField("url", T.StringType()),
     T.StructField("html", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("title", STR_ARRAY),
     T.StructField("links", STR_ARRAY),
     T.StructField("images", STR_ARRAY),
-    T.StructField("versions", T.LongType()),
-    T.StructField("part", T.IntegerType()),
-])
-
-VERSIONS_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
-    T.StructField("hkey", T.StringType()),
-    T.StructField("part", T.IntegerType()),
-])
-
-OUTPUT = ["id", "path", "fetched_at", "url", "text", "title", "links", "images", "versions"]
+]
+FETCH_COLUMNS = [f.name for f in FETCH]
+OUTPUT = ["id", "path", "fetched_at", "url", *R.RECORD_COLUMNS]
 
 
 class RecordStore:
-    def __init__(self, spark: SparkSession, root: str, parts: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.parts = parts
-        self.records = VersionedTable(spark, f"{self.root}/records", _without_part(RECORDS_SCHEMA))
-        self.keys = VersionedTable(spark, f"{self.root}/versions", _without_part(VERSIONS_SCHEMA))
-
-    def _part(self):
-        return F.pmod(F.xxhash64("id"), F.lit(self.parts)).cast("int")
-
-    def merge(self, page_files: DataFrame) -> None:
-        """Upsert a batch of page_files rows."""
-        batch = R.with_ids(page_files).select("id", "path", "url", "fetched_at", "html").withColumn("part", self._part())
-        batch = batch.persist()
-        try:
-            touched = sorted(r["part"] for r in batch.select("part").distinct().collect())
-            if not touched:
-                return
-            self._merge(batch, touched)
-        finally:
-            batch.unpersist()
-
-    def _merge(self, batch: DataFrame, touched: list[int]) -> None:
-        null_rec = [F.lit(None).cast("string").alias("text")] + [
-            F.lit(None).cast(STR_ARRAY).alias(c) for c in ("title", "links", "images")
-        ]
-        fresh = batch.select("id", "part", "fetched_at", "html", "path", "url", F.lit(0).alias("parsed"), *null_rec)
-        old = self.records.read(touched)
-        cands = fresh
-        if old is not None:
-            cands = fresh.unionByName(
-                old.withColumn("part", self._part()).select(
-                    "id", "part", "fetched_at", "html", "path", "url", F.lit(1).alias("parsed"),
-                    "text", "title", "links", "images",
-                )
-            )
-        # winner: latest fetch (nulls oldest), then greatest html, then path; an already-parsed copy
-        # of the same row wins over a new one so it is not parsed again
-        w = F.max(F.struct("fetched_at", "html", "path", "url", "parsed", "text", "title", "links", "images")).alias("w")
-        winners = cands.groupBy("id", "part").agg(w).select("id", "part", "w.*")
-        todo = winners.where(F.col("parsed") == 0).drop("text", "title", "links", "images")
-        parsed = R.parse_records(todo, ["id", "part", "fetched_at", "html", "path", "url"])
-        done = winners.where(F.col("parsed") == 1).select(parsed.columns)
-        new_records = parsed.unionByName(done)
-
-        keys = batch.select("id", "path", "fetched_at", R.html_key().alias("hkey"), "part")
-        old_keys = self.keys.read(touched)
-        all_keys = keys
-        if old_keys is not None:
-            all_keys = keys.unionByName(old_keys.withColumn("part", self._part()).select(keys.columns))
-        all_keys = all_keys.distinct()
-        counts = all_keys.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-        final = new_records.join(counts, "id").select(*RECORDS_SCHEMA.fieldNames())
-        # keys first: a crash between the two writes leaves records that a replay recomputes
-        self.keys.write(all_keys.select(*VERSIONS_SCHEMA.fieldNames()))
-        self.records.write(final)
-
-    def read_ids(self, ids: DataFrame) -> DataFrame:
-        """Current records of the given ids, reading only the partitions that can hold them."""
-        parts = sorted(r["p"] for r in ids.select(F.pmod(F.xxhash64("id"), F.lit(self.parts)).cast("int").alias("p")).distinct().collect())
-        recs = self.records.read(parts) if parts else None
-        if recs is None:
-            return self.read().limit(0)
-        return recs.join(ids.select("id").distinct(), "id", "left_semi").select(*OUTPUT)
+    def __init__(self, spark: SparkSession, root: str, added: Sequence[T.StructField] = ()):
+        """added: further columns that merges store with each record."""
+        self.spark, self.root = spark, root.rstrip("/")
+        self.schema = T.StructType([*FETCH, *RECORD, *added])
+
+    def merge(self, page_files: DataFrame, add: Callable[[DataFrame], DataFrame] = lambda records: records) -> None:
+        """Upsert a batch of page_files rows; add computes the added columns from the parsed records."""
+        files = R.with_ids(page_files).withColumn("hkey", R.html_key())
+        parsed = R.parse_records(R.latest_fetch(files), ["id", "path", "fetched_at", "url", "html"])
+        records = add(parsed.withColumn("hkey", R.html_key()).withColumn("row", F.uuid()))
+        self._append(files.select(FETCH_COLUMNS).distinct(), records)
 
     def read(self) -> DataFrame:
-        recs = self.records.read()
-        if recs is None:
-            return self.spark.createDataFrame([], RECORDS_SCHEMA).select(*OUTPUT)
-        return recs.select(*OUTPUT)
-
-
-def _without_part(schema: T.StructType) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != "part"])
+        """Current records with versions, the number of distinct fetches of the id."""
+        fetches = self._rows().select(FETCH_COLUMNS).distinct()
+        return self.current().select(*OUTPUT).join(fetches.groupBy("id").agg(F.count(F.lit(1)).alias("versions")), "id")
+
+    def current(self) -> DataFrame:
+        """The row of each id's latest fetch, with all stored columns; ties as in ``latest_fetch``.
+
+        Winners are picked on narrow columns; html is read only if fetches of one time differ in it.
+        """
+        records = self._rows().where("row IS NOT NULL")
+        fetches = records.groupBy("id", "fetched_at").agg(
+            F.max(F.struct("path", "url", "row")).alias("last"), (F.min("hkey") != F.max("hkey")).alias("tied")
+        )
+        newest = materialize(fetches.groupBy("id").agg(F.max(F.struct("fetched_at", "last", "tied")).alias("w")).select("id", "w.*"))
+        tied, won = newest.where("tied"), newest.where("NOT tied OR tied IS NULL").select("last.row")
+        if tied.take(1):
+            times = tied.select(F.col("id").alias("_id"), F.col("fetched_at").alias("_time"))
+            same = (F.col("id") == F.col("_id")) & F.col("fetched_at").eqNullSafe(F.col("_time"))
+            greatest = records.join(times, same, "left_semi").groupBy("id").agg(F.max(F.struct("html", "path", "url", "row")).alias("w"))
+            won = won.union(greatest.select("w.row"))
+        return records.join(won, "row", "left_semi").select(self.schema.names)
+
+    def copy_current(self, root: str) -> RecordStore:
+        """Write this table without outdated records into a new folder; the old one can go once nobody reads it."""
+        copy = RecordStore(self.spark, root, self.schema.fields[len(FETCH) + len(RECORD) :])
+        copy._append(self._rows().select(FETCH_COLUMNS).distinct(), self.current())
+        return copy
+
+    def _rows(self) -> DataFrame:
+        if not exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.root)
+
+    def _append(self, fetches: DataFrame, records: DataFrame) -> None:
+        rows = fetches.unionByName(records.select(self.schema.names), allowMissingColumns=True)
+        rows.write.mode("append").parquet(self.root)

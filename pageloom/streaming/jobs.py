@@ -1,7 +1,7 @@
 """Structured Streaming jobs: incremental page ingest, stream scoring and live training scalars.
 
 Each stream records its progress in a checkpoint folder, so a stopped query resumes at the first
-unfinished batch. Sinks are ``foreachBatch`` merges that are idempotent (set unions and maxima),
+unfinished batch. Sinks are ``foreachBatch`` appends to tables that are read as set unions and maxima,
 so a batch replayed after a crash changes nothing, and no row is lost or counted twice.
 """
 
@@ -16,19 +16,10 @@ from pageloom.operators import labels as L
 from pageloom.operators import models as ML
 from pageloom.session import exists, is_folder, new_output_dir
 from pageloom.sources.record_store import RecordStore
-from pageloom.sources.versioned import VersionedTable
 from pageloom.sources.tables import PAGE_FILES, TRAIN_SCALARS, read_table
 
-SCORES_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("probability", T.DoubleType()),
-    T.StructField("prediction", T.DoubleType()),
-    T.StructField("part", T.IntegerType()),
-])
-
-_SCORE_COLUMNS = T.StructType([f for f in SCORES_SCHEMA.fields if f.name != "part"])
+SCORE_FIELDS = [T.StructField("probability", T.DoubleType()), T.StructField("prediction", T.DoubleType())]
 
-LATEST_PARTS = 16
 LATEST_SCHEMA = T.StructType([
     T.StructField("run", T.StringType()),
     T.StructField("tag", T.StringType()),
@@ -88,35 +79,6 @@ def incremental_page_ingest(
     return store.read()
 
 
-class ScoreStore:
-    """Current score per page id, hash-partitioned like the records table; each merge adds a
-    committed version of the partitions it touches."""
-
-    def __init__(self, spark: SparkSession, root: str, parts: int = 64):
-        self.spark, self.parts = spark, parts
-        self.table = VersionedTable(spark, root.rstrip("/") + "/scores", _SCORE_COLUMNS)
-
-    def merge(self, ids: DataFrame, scores: DataFrame) -> None:
-        """Replace the scores of `ids` by `scores` (ids without a new score lose theirs)."""
-        part = F.pmod(F.xxhash64("id"), F.lit(self.parts)).cast("int")
-        ids = ids.select("id").distinct().withColumn("part", part)
-        touched = sorted(r["part"] for r in ids.select("part").distinct().collect())
-        if not touched:
-            return
-        # an id that lost its score keeps an empty row, so that no partition of the new version is left out
-        new = ids.join(scores, "id", "left").select(*SCORES_SCHEMA.fieldNames())
-        old = self.table.read(touched)
-        if old is not None:
-            new = old.withColumn("part", part).join(ids, ["id", "part"], "left_anti").select(*SCORES_SCHEMA.fieldNames()).unionByName(new)
-        self.table.write(new)
-
-    def read(self) -> DataFrame:
-        df = self.table.read()
-        if df is None:
-            return self.spark.createDataFrame([], _SCORE_COLUMNS)
-        return df.where("probability IS NOT NULL")
-
-
 def stream_score_pages(
     spark: SparkSession,
     data_dir: str,
@@ -126,7 +88,10 @@ def stream_score_pages(
     checkpoint: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Ingest page files as a stream and keep one current score per unlabelled page."""
+    """Ingest page files as a stream, score each record as it comes, and return one current score per unlabelled page.
+
+    Labels are looked up at the end, so a page that gains or loses its label between restarts is treated right.
+    """
     from pageloom.plans.models import sponsored_text_model
 
     path = model_dir
@@ -136,23 +101,19 @@ def stream_score_pages(
         path = new_output_dir(spark, "sponsored_text_model")
         sponsored_text_model(spark, data_dir, model_dir=path)
     model = PipelineModel.load(path)
-    pf = read_table(spark, data_dir, "page_files")
-    known = L.known_labels(L.dedupe_labels(L.parse_labels(read_table(spark, data_dir, "page_labels")), pf)).select("id")
     root = table_dir or new_output_dir(spark, "page_scores_stream")
-    store = RecordStore(spark, root)
-    scores = ScoreStore(spark, root)
+    store = RecordStore(spark, root, SCORE_FIELDS)
+
+    def add_scores(records: DataFrame) -> DataFrame:
+        scored = ML.score(model, ML.with_counts(records))
+        return scored.withColumn("probability", F.col("p1")).withColumn("prediction", F.col("pred_label"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch)
-        ids = batch.select(F.substring_index(F.substring_index("path", "/", -1), "_", 1).alias("id")).distinct()
-        current = store.read_ids(ids).join(known, "id", "left_anti").select("id", "text")
-        scored = ML.score(model, current).select(
-            "id", F.col("p1").alias("probability"), F.col("pred_label").alias("prediction")
-        )
-        scores.merge(ids, scored)
+        store.merge(batch, add_scores)
 
-    _run(_file_stream(spark, source, data_dir, "page_files", PAGE_FILES, max_files), sink, root + "/_checkpoint" if checkpoint is None else checkpoint)
-    return scores.read()
+    _run(_file_stream(spark, source, data_dir, "page_files", PAGE_FILES, max_files), sink, checkpoint or f"{root}/_checkpoint")
+    known = L.known_labels(L.dedupe_labels(L.parse_labels(read_table(spark, data_dir, "page_labels")))).select("id")
+    return store.current().select("id", "probability", "prediction").join(known, "id", "left_anti")
 
 
 def latest_scalars_stream(
@@ -166,25 +127,18 @@ def latest_scalars_stream(
     """Per (run, tag), the largest step with the value and wall_time of that step's latest write.
 
     A streaming aggregation keeps one max-struct per (run, tag) in the state store (no watermark,
-    so no row is dropped for lateness); each trigger's updated keys are merged into a table.
+    so no row is dropped for lateness); each trigger appends the keys it updated, and reading takes each key's maximum.
     """
-    root = table_dir or new_output_dir(spark, "latest_scalars")
-    table = VersionedTable(spark, root.rstrip("/") + "/latest", LATEST_SCHEMA)
+    root = (table_dir or new_output_dir(spark, "latest_scalars")).rstrip("/")
     stream = _file_stream(spark, source, data_dir, "train_scalars", TRAIN_SCALARS, max_files)
-    agg = stream.groupBy("run", "tag").agg(F.max(F.struct("step", "wall_time", "value")).alias("w"))
+    newest = F.max(F.struct("step", "wall_time", "value")).alias("w")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upd = batch.select("run", "tag", "w")
-        old = table.read()
-        if old is not None:
-            upd = upd.unionByName(old.select("run", "tag", F.struct("step", "wall_time", "value").alias("w")))
-        merged = upd.groupBy("run", "tag").agg(F.max("w").alias("w")).select(
-            "run", "tag", "w.step", "w.value", "w.wall_time",
-            F.pmod(F.xxhash64("run", "tag"), F.lit(LATEST_PARTS)).cast("int").alias("part"),
-        )
-        # one row per (run, tag): each trigger commits the table whole as a new version
-        table.write(merged)
-
-    _run(agg, sink, checkpoint or root.rstrip("/") + "/_checkpoint", output_mode="update")
-    out = table.read()
-    return out if out is not None else spark.createDataFrame([], LATEST_SCHEMA)
+        updated = batch.select("run", "tag", "w.step", "w.value", "w.wall_time")
+        updated.hint("rebalance").write.mode("append").parquet(f"{root}/latest")
+
+    _run(stream.groupBy("run", "tag").agg(newest), sink, checkpoint or f"{root}/_checkpoint", output_mode="update")
+    if not exists(spark, f"{root}/latest"):
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    updates = spark.read.schema(LATEST_SCHEMA).parquet(f"{root}/latest")
+    return updates.groupBy("run", "tag").agg(newest).select("run", "tag", "w.step", "w.value", "w.wall_time")

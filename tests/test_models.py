@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -58,6 +59,36 @@ def test_grid_search_has_one_best_row(spark, data_root, scratch):
     assert all(r["test_accuracy"] is None for r in rows if not r["best"])
 
 
+def test_better_model_is_promoted_and_scores_every_unlabelled_page(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    text = models.sponsored_text_model(spark, d, model_dir=f"{scratch}/text").first()
+    tuned = models.sponsored_model_tuning(spark, d, model_dir=f"{scratch}/tuned", features=(10,), trees=(3,)).first()
+    got = models.promote_best_model(spark, d, text_dir=f"{scratch}/text", tuned_dir=f"{scratch}/tuned",
+                                    current_dir=f"{scratch}/current", out_dir=f"{scratch}/scores").collect()
+    assert [r["model"] for r in got] == ["text", "tuned"] and [r["n_test"] for r in got] == [text["n_test"]] * 2
+    want = [(text["area_under_pr"], text["accuracy"]), (tuned["test_area_under_pr"], tuned["test_accuracy"])]
+    assert [(r["area_under_pr"], r["accuracy"]) for r in got] == want
+    best = [r["promoted"] for r in got].index(True)
+    assert sum(r["promoted"] for r in got) == 1 and want[best] == max(want) and best == want.index(max(want))
+    again = models.score_new_pages(spark, d, model_dir=f"{scratch}/current").collect()
+    assert sorted(again) == sorted(spark.read.parquet(f"{scratch}/scores").collect())
+
+
+def test_backtest_learns_from_earlier_months_only(spark, scratch):
+    # made-up pages: sponsored ones say "offer"; the first month has one label only
+    pages, labels = [], []
+    for i, (month, label) in enumerate([(1, 0)] * 4 + [(2, 0), (2, 1)] * 6 + [(3, 0)] * 3 + [(3, 1)] * 2):
+        html = f"<p>{'cheap offer offer' if label else 'daily news report'}</p>"
+        pages.append((f"0/{i}_raw_html.txt", None, dt.datetime(2026, month, 1 + i), html))
+        labels.append((f"{i}_raw_html.txt", str(label)))
+    pages.append(("0/99_raw_html.txt", None, None, "<p>never dated</p>"))
+    labels.append(("99_raw_html.txt", "1"))
+    spark.createDataFrame(pages, "path string, url string, fetched_at timestamp_ntz, html string").write.parquet(f"{scratch}/page_files.parquet")
+    spark.createDataFrame(labels, "file string, sponsored string").write.parquet(f"{scratch}/page_labels.parquet")
+    got = [tuple(r) for r in models.monthly_model_backtest(spark, scratch).orderBy("month").collect()]
+    assert got == [(dt.date(2026, 2, 1), 4, 12, 0.5, None, None), (dt.date(2026, 3, 1), 16, 5, 0.6, 1.0, 1.0)]
+
+
 def test_top_terms_by_label_brute_force(spark):
     # made-up labelled texts
     docs = [("a", 1.0, "cat cat dog the"), ("b", 1.0, "dog bird"), ("c", 0.0, "fish fish fish cat"), ("d", 0.0, "")]

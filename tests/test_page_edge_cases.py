@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pageloom.operators import html as H
+from pageloom.operators import models as ML
 from pageloom.operators import sampling as S
 from pageloom.operators import vectors as V
 from pageloom.plans import labels, models, pages
@@ -75,14 +76,23 @@ def test_streams_read_folder_tables(spark, data_root, scratch):
     assert one and sorted(one) == sorted(streams.latest_scalars_stream(spark, scratch).select("run", "tag", "step").collect())
 
 
-def test_removed_score_stays_removed(spark, scratch):
-    store = streams.ScoreStore(spark, scratch, parts=4)
-    ids = spark.createDataFrame([("a",)], "id string")
-    scores = spark.createDataFrame([("a", 0.5, 1.0)], "id string, probability double, prediction double")
-    store.merge(ids, scores)
-    assert store.read().count() == 1
-    store.merge(ids, scores.limit(0))
-    assert store.read().count() == 0
+def test_page_labelled_between_restarts_loses_its_score(spark, scratch):
+    # made-up pages and labels
+    texts = spark.createDataFrame([("cheap offer", 1.0), ("daily news", 0.0)] * 4, "text string, label double")
+    ML.text_pipeline(5, 2, 2)[0].fit(texts).save(f"{scratch}/model")
+    rows = [(f"0/{i}_raw_html.txt", None, None, "<p>cheap news</p>") for i in (1, 2)]
+    files = spark.createDataFrame(rows, "path string, url string, fetched_at timestamp_ntz, html string")
+    files.write.parquet(f"{scratch}/page_files.parquet")
+
+    def scored(name: str, labels: list) -> list[str]:
+        spark.createDataFrame(labels, "file string, sponsored string").write.parquet(f"{scratch}/{name}/page_labels.parquet")
+        scores = streams.stream_score_pages(
+            spark, f"{scratch}/{name}", f"{scratch}/model", source=f"{scratch}/page_files.parquet", table_dir=f"{scratch}/scores"
+        )
+        return sorted(r["id"] for r in scores.collect())
+
+    assert scored("before", []) == ["1", "2"]
+    assert scored("after", [("1_raw_html.txt", "1")]) == ["2"]
 
 
 def test_missing_model_is_an_error(spark, data_root, scratch):

@@ -100,7 +100,7 @@ def test_current_records_pick_latest_and_count_versions(spark):
 
 def test_store_merge_any_batching_and_replay(spark, scratch):
     direct = _current(R.current_records(_files(spark, BATCH), with_versions=True).collect())
-    store = RecordStore(spark, scratch, parts=4)
+    store = RecordStore(spark, scratch)
     for row in reversed(BATCH):
         store.merge(_files(spark, [row]))
     store.merge(_files(spark, BATCH[:2]))  # a replayed batch changes nothing
@@ -127,19 +127,50 @@ def test_page_cut_off_inside_a_tag_drops_the_unfinished_tag(spark):
     assert _one(spark, "<p>hello <!-- never closed <a href=x>")["links"] == []
 
 
-def test_uncommitted_version_is_ignored(spark, scratch):
+def test_replay_after_a_merge_that_crashed_half_way(spark, scratch):
+    import os
+    import shutil
+
+    whole, crashed = RecordStore(spark, f"{scratch}/whole"), RecordStore(spark, f"{scratch}/crashed")
+    whole.merge(_files(spark, BATCH))
+    want = sorted(map(str, whole.read().collect()))
+    files = sorted(f for f in os.listdir(whole.root) if f.endswith(".parquet"))
+    assert len(files) > 1
+    # one file was moved into place, another finished but not committed; the next write to the folder takes it along
+    os.makedirs(f"{crashed.root}/_temporary/0/task_1")
+    shutil.copy(f"{whole.root}/{files[0]}", crashed.root)
+    shutil.copy(f"{whole.root}/{files[-1]}", f"{crashed.root}/_temporary/0/task_1")
+    crashed.merge(_files(spark, BATCH))
+    assert sorted(map(str, crashed.read().collect())) == want
+    crashed.merge(_files(spark, BATCH[:1]))
+    assert sorted(map(str, crashed.read().collect())) == want
+
+
+def test_merging_leaves_stored_files_alone_and_a_copy_drops_outdated_records(spark, scratch):
     import os
 
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    store = RecordStore(spark, scratch, parts=4)
-    store.merge(_files(spark, BATCH))
-    before = sorted(tuple(r) for r in store.read().collect())
-    # made-up leftover of a merge that crashed before committing: files but no _SUCCESS marker
-    leftover = f"{scratch}/records/v=999999999999-crashed/part=0"
-    os.makedirs(leftover)
-    pq.write_table(pa.table({"id": ["5"], "text": ["garbage"]}), f"{leftover}/part-0.parquet")
-    assert sorted(tuple(r) for r in store.read().collect()) == before
-    store.merge(_files(spark, BATCH[:1]))  # later merges still work and change nothing
-    assert sorted(tuple(r) for r in store.read().collect()) == before
+    store = RecordStore(spark, f"{scratch}/table")
+    store.merge(_files(spark, BATCH[:1]))
+    files = {f.path: f.stat().st_mtime_ns for f in os.scandir(store.root) if f.name.endswith(".parquet")}
+    store.merge(_files(spark, BATCH[1:]))
+    assert all(os.stat(path).st_mtime_ns == time for path, time in files.items())
+    copy = store.copy_current(f"{scratch}/copy")
+    assert sorted(map(str, copy.read().collect())) == sorted(map(str, store.read().collect()))
+    texts = lambda s: {r["text"] for r in spark.read.parquet(s.root).collect()}
+    assert "old" in texts(store) and "old" not in texts(copy)
+
+
+def test_jobs_read_a_stored_records_table_without_parsing(spark, data_root, scratch):
+    from pageloom.plans import common as C
+    from pageloom.plans import pages
+
+    d = f"{data_root}/sf0.001"
+    jobs = (pages.page_link_table, pages.tfidf_terms, C.labelled_records)
+    parsed = [sorted(map(str, job(spark, d).collect())) for job in jobs]
+    pages.page_records_upsert(spark, d, table_dir=f"{scratch}/table")
+    spark.conf.set(C.RECORDS_TABLE, f"{scratch}/table")
+    try:
+        assert "MapInArrow" not in pages.page_link_table(spark, d)._jdf.queryExecution().toString()
+        assert [sorted(map(str, job(spark, d).collect())) for job in jobs] == parsed
+    finally:
+        spark.conf.unset(C.RECORDS_TABLE)
