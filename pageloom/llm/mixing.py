@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageloom.llm.text import stored, word_count
+from pageloom.llm.text import row_key, stored, word_count
 from pageloom.session import ship_package
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -134,9 +134,10 @@ def mix(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = WEIGHTS,
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of docs as often as the mix takes them, all columns kept. A doc_id should occur once; rows that share
-    one are all taken as often as the one taken most. Texts without words are never taken."""
-    copies = mix(docs, **settings).where("copies > 0 AND size > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    joined = docs.join(copies.withColumnRenamed("doc_id", "_taken_id"), F.col("doc_id").eqNullSafe(F.col("_taken_id")))
+    """The rows of docs as often as the mix takes them, all columns kept. A text should occur once under its doc_id, or
+    without one; rows that share both are all taken as often as the one taken most. Texts without words are never taken."""
+    mixed = mix(docs.select(row_key().alias("doc_id"), "source", "text"), **settings).where("copies > 0 AND size > 0")
+    copies = mixed.groupBy(F.col("doc_id").alias("_taken_key")).agg(F.max("copies").cast("int").alias("_copies"))
+    joined = docs.withColumn("_row_key", row_key()).join(copies, F.col("_row_key") == F.col("_taken_key"))
     repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*[docs[c] for c in docs.columns])

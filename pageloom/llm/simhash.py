@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageloom.llm.components import connected_components
-from pageloom.llm.text import stored
+from pageloom.llm.text import row_key, stored
 from pageloom.session import ship_package
 
 FAN = 8
@@ -194,7 +194,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of docs that represent their near-duplicate group: one document each, all columns kept."""
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    kept = groups.select(F.col("component_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """The rows of docs that represent their near-duplicate group: one row each, all columns kept.
+
+    It is the row with the smallest doc_id; one without an id stands for its group only if no row there has one.
+    Unlike texts are all kept, also if they share an id or have none.
+    """
+    groups = near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), shingle, max_bits)
+    kept = groups.select(F.col("component_id").alias("_kept_key")).distinct()
+    keyed = docs.withColumn("_row_key", row_key())
+    return keyed.join(kept, F.col("_row_key") == F.col("_kept_key"), "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

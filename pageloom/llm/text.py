@@ -20,6 +20,11 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def row_key() -> Column:
+    """Tells documents apart by doc_id and text, since ids can be null or repeated; rows without an id sort last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.unhex(F.sha2("text", 256)).alias("digest"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df under the cluster's shared folder and return the frame that reads it back.
 

@@ -52,6 +52,21 @@ def test_fingerprints_follow_their_definition(docs):
     assert kept.columns == docs.columns and kept.count() == len({v[1] for v in found.values()})
 
 
+def test_unlike_texts_are_kept_whatever_their_ids(docs, spark):
+    made = [" ".join(f"w{i}x{k * k}" for k in range(40)) for i in range(5)]
+    rows = [(None, made[0]), (None, made[1]), (None, made[1]), (7, made[2]), (7, made[3]), (None, made[3]), (8, made[4]), (9, made[4]), (None, None)]
+    frame = spark.createDataFrame([(i, t, "a", None, None, None, None) for i, t in rows], docs.schema)
+    kept = simhash.one_per_group(frame)
+    want = [(None, made[0]), (None, made[1]), (7, made[2]), (7, made[3]), (8, made[4]), (None, None)]
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(want)
+
+
+def test_mix_takes_documents_without_ids_one_by_one(docs, spark):
+    frame = spark.createDataFrame([(None, f"one two w{i}", "a", None, None, None, None) for i in range(40)], docs.schema)
+    mixed = mixing.mixed_documents(frame, share=0.5)
+    assert mixed.columns == frame.columns and mixed.count() == 20 == mixed.distinct().count()
+
+
 @pytest.mark.parametrize("largest", [2, 4096])
 def test_index_finds_every_link_also_in_dense_groups(spark, largest):
     rng = np.random.default_rng(3)
