@@ -136,10 +136,9 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     told = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     long = stored(told.where(F.octet_length("payload") >= LEAST_SHARED).select("page_id", "digest"), "payload-digests")
     first = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = stored(
-        long.join(first, "digest").where("page_id <> first").select(F.col("page_id").alias("again"), "first").distinct(), "revisits"
-    )
-    rows = told.join(again, F.col("page_id") == F.col("again"), "left").select(
+    # a page_id can occur with several payloads, of which only some are found elsewhere
+    again = stored(long.join(first, "digest").where("page_id <> first").select("page_id", "digest", "first").distinct(), "revisits")
+    rows = told.join(again, ["page_id", "digest"], "left").select(
         F.col("page_id").cast("string"), "url", "payload", "digest", F.col("first").cast("string")
     )
 
