@@ -2,9 +2,9 @@
 
 A source's target is met by whole passes over it plus a part of one more pass. That part is a subset-sum
 problem: choose documents whose lengths add up to what is left. Documents of equal length are
-interchangeable, so it is solved on the counts of documents by exact length: an even share of every length
-first, then one more of the longest that still fit, and a bounded-knapsack table for the last few thousand
-words. Which documents of a length are taken is decided by a seeded hash of their ids.
+interchangeable, so it is solved on the counts of documents by exact length: an even share of every length but
+the shortest first, then more of the longest that still fit, and a bounded-knapsack table for the last few thousand
+words, which finds the nearest sum on either side. Which documents of a length are taken is decided by a seeded hash of their ids.
 """
 
 from __future__ import annotations
@@ -27,13 +27,15 @@ GROUP_ROWS = 4_096
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their lengths add up to budget, or as near below as found."""
+    """How many documents of each length to take so that their lengths add up to budget, or as near to it as found."""
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
     table = max(TABLE_WORDS, 3 * int(lengths.max()))
     even = max(0, budget - 4 * table)  # so that documents of all lengths are left to choose among
     taken = np.array([int(c) * even // total for c in counts], np.int64)
+    rising = np.argsort(lengths)
+    taken[rising[np.cumsum((lengths * counts)[rising]) <= table // 4]] = 0  # short documents close the last gaps
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths):
         if left <= table:
@@ -41,12 +43,12 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         more = min(int(counts[i] - taken[i]), (left - table // 2) // int(lengths[i]))
         taken[i] += more
         left -= more * int(lengths[i])
-    size = min(left, table)
+    size = left + int(lengths[taken < counts].max())  # the nearest sum above left is at most one document away
     via = np.full(size + 1, -1)  # item by which a sum was first reached; items are 1, 2, 4 ... documents of a length
     via[0], items = 0, [(0, 0)]
-    for i in np.argsort(lengths):
+    for i in rising:
         spare, step = int(counts[i] - taken[i]), 1
-        while spare and lengths[i] * step <= size and via[size] < 0:
+        while spare and lengths[i] * step <= size and via[left] < 0:
             step = min(step, spare)
             jump = int(lengths[i]) * step
             if jump > size:
@@ -55,7 +57,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
             via[new] = len(items)
             items.append((i, step))
             spare, step = spare - step, step * 2
-    at = int(np.flatnonzero(via >= 0)[-1])
+    sums = np.flatnonzero(via >= 0)
+    at = int(sums[np.abs(sums - left).argmin()])  # of two equally near, the one below
     while at:
         i, step = items[via[at]]
         taken[i] += step

@@ -114,6 +114,12 @@ def test_budget_is_met_exactly_when_lengths_allow():
         assert (taken >= 0).all() and (taken <= counts).all() and 0 <= budget - (taken * lengths).sum() < 70
 
 
+@pytest.mark.parametrize("budget, want", [(90_000, 100_000), (40_000, 0), (250_000, 200_000), (290_000, 300_000)])
+def test_long_documents_come_as_near_to_a_budget_as_they_can(budget, want):
+    lengths, counts = np.array([100_000]), np.array([3])
+    assert (mixing.fit_budget(lengths, counts, budget) * lengths).sum() == want
+
+
 def test_rule_counts_follow_their_definition(docs):
     rows = quality_rules.add_statistics(docs.select("doc_id", "text")).collect()
     for r in rows:
