@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom.llm import byte_bpe, mixing, quality_model, quality_rules, shards, simhash, site_tree, token_shards, warc_zip
+from pageloom.llm import byte_bpe, exact_dedup, mixing, phrases, quality_model, quality_rules, shards, simhash, site_tree, token_shards, warc_zip
 from pageloom.llm.text import stored
 from pageloom.session import new_output_dir
 
@@ -87,3 +87,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = stored(quality_rules.add_statistics(docs).drop("text"), "rule-statistics")
     cutoffs = quality_rules.proven_cutoffs(counted.join(table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id"))
     return quality_rules.judge(counted, stored(cutoffs, "rule-cutoffs")).drop(*quality_rules.CUTOFFS)
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and the document of each group that stays."""
+    return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
+
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in all documents."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
