@@ -27,7 +27,9 @@ from pageloom.llm.text import stored
 from pageloom.session import ship_package
 
 #: Words or pairs that are broadcast at a time, and bytes of text in a shard (more if a text is longer).
-PIECE, SHARD = 1_000_000, 16_000_000
+PIECE, SHARD = 1_000_000, 8_000_000
+#: Bits of the lower half of a word's number in a trie.
+HALF = 9
 #: What splits a text into pieces, which phrases don't cross, and what separates the words of a piece.
 STOPS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _KIND = np.zeros(256, np.uint8)
@@ -117,64 +119,73 @@ def number_texts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "ids binary")
 
 
-def double_array(parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bases and slots of a double-array trie's nodes: the child of node p for symbol s is in slot base[p] + s.
+def double_array(parents: np.ndarray, symbols: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
+    """One level of a double-array trie: node p has its child for symbol s in slot base[p] + s, if check says p there.
 
-    (parents, symbols) are distinct and sorted. Nodes with most children are placed first, each where all its children
-    find free slots.
+    (parents, symbols) are distinct and sorted by parent. Nodes with most children are placed first. All of about the same
+    size draw their bases together; those whose children find free slots stay, and the others draw again, among more
+    slots if few succeed.
     """
     nodes, begins, counts = np.unique(parents, return_index=True, return_counts=True)
-    top = int(symbols.max(initial=0)) + 1
-    base = np.zeros(int(parents.max(initial=0)) + 1, np.int64)
-    taken = np.zeros(top + 2 * len(symbols) + 1, bool)
-    order = np.argsort(-counts, kind="stable")
-    many = order[: int(np.count_nonzero(counts > 1))]
-    lowest = top
-    for k in many.tolist():
-        children = symbols[begins[k] : begins[k] + counts[k]]
-        at = lowest - int(children[0])
-        while True:
-            if at + top + 64 > len(taken):
-                taken = np.append(taken, np.zeros(len(taken) + top + 64, bool))
-            clash = taken[at + np.arange(64)[:, None] + children].any(1)
-            if not clash.all():
-                at += int(np.argmin(clash))
-                break
-            at += 64
-        taken[at + children] = True
-        base[nodes[k]] = at
-        while taken[lowest]:
-            lowest += 1
-    single = order[len(many) :]
-    free = np.flatnonzero(~np.append(taken, np.zeros(top + len(single), bool))[top:])[: len(single)] + top
-    base[nodes[single]] = free - symbols[begins[single]]
-    return base, base[parents] + symbols
-
-
-def pair_trie(pairs: pa.Table) -> dict[str, np.ndarray]:
-    """The trie of a piece of the frequent pairs, with its own numbers for the words in it."""
+    draw, size, span = np.random.default_rng(0), 2 * len(parents) + 1, int(symbols.max(initial=0)) + 1
+    base, check = np.zeros(int(parents.max(initial=0)) + 1, np.int32), np.full(size + span, -1, np.int32)
+    left = np.argsort(-counts, kind="stable")
+    while len(left):
+        now = left[: np.searchsorted(-counts[left], -(counts[left[0]] // 2), "right")]
+        ends = np.cumsum(counts[now])
+        edges = np.arange(ends[-1]) + np.repeat(begins[now] - ends + counts[now], counts[now])
+        drawn = draw.integers(0, size, len(now))
+        slots = np.repeat(drawn, counts[now]) + symbols[edges]
+        free = check[slots] == -1
+        check[slots[free]] = parents[edges[free]]  # of two in one slot the last one wins
+        fits = np.logical_and.reduceat(free & (check[slots] == parents[edges]), ends - counts[now])
+        back = free & ~np.repeat(fits, counts[now]) & (check[slots] == parents[edges])
+        check[slots[back]] = -1
+        base[nodes[now[fits]]] = drawn[fits]
+        if 20 * np.count_nonzero(fits) < len(now):
+            check = np.append(check, np.full(size // 20 + 1, -1, np.int32))
+            size = len(check) - span
+        left = np.concatenate([now[~fits], left[len(now) :]])
+    value = np.full(len(check), -1, np.int32)
+    value[base[parents] + symbols] = values
+    return {"base": base, "check": check, "value": value}
+
+
+def advance(level: dict[str, np.ndarray], states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The states that all these states reach by their symbols; -1 where there is none, or was none before."""
+    known = (states >= 0) & (states < len(level["base"]))
+    slots = level["base"][np.where(known, states, 0)] + symbols
+    known &= slots < len(level["check"])
+    slots[~known] = 0
+    return np.where(known & (level["check"][slots] == states), level["value"][slots], -1)
+
+
+def pair_trie(pairs: pa.Table) -> dict:
+    """The trie of a piece of the frequent pairs, with its own numbers for the words in it.
+
+    The second word of a pair takes two levels, one for each half of its number, since a common word has too many
+    followers for one node.
+    """
     a, b, ids = (pairs[c].to_numpy() for c in ("a", "b", "id"))
     words = np.unique(np.concatenate([a, b]))
-    parents, symbols = np.searchsorted(words, a), np.searchsorted(words, b)
-    base, slots = double_array(parents, symbols)
-    check, value = (np.full(int(slots.max(initial=0)) + 1, -1, np.int32) for _ in range(2))
-    check[slots], value[slots] = parents, ids
-    return {"words": words, "base": base, "check": check, "value": value}
+    first, second = np.searchsorted(words, a), np.searchsorted(words, b)
+    halves, middle = np.unique(first << 32 | second >> HALF, return_inverse=True)
+    upper = double_array(halves >> 32, halves & 0xFFFFFFFF, np.arange(len(halves)))
+    return {"words": words, "levels": [upper, double_array(middle, second & (1 << HALF) - 1, ids)]}
 
 
 def accepted(ids: np.ndarray, tries: list) -> np.ndarray:
     """For every position of a text the frequent pair that starts there, or -1."""
     found = np.full(len(ids), -1, np.int64)
     for piece in tries:
-        trie = piece.value
-        symbol = np.minimum(np.searchsorted(trie["words"], ids), len(trie["words"]) - 1)
-        state = np.where(trie["words"][symbol] == ids, symbol, -1)  # after the first word
-        at = np.flatnonzero((state[:-1] >= 0) & (state[1:] >= 0) & (state[:-1] < len(trie["base"])))
-        slot = trie["base"][state[at]] + state[at + 1]  # after the second
-        inside = (slot >= 0) & (slot < len(trie["check"]))
-        at, slot = at[inside], slot[inside]
-        accepting = trie["check"][slot] == state[at]
-        found[at[accepting]] = trie["value"][slot[accepting]]
+        words, (upper, lower) = piece.value["words"], piece.value["levels"]
+        symbols = np.minimum(np.searchsorted(words, ids), len(words) - 1)
+        symbols[words[symbols] != ids] = -1
+        at = np.flatnonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0))
+        states, following = symbols[at], symbols[at + 1]
+        states = advance(upper, states, following >> HALF)
+        states = advance(lower, states, following & (1 << HALF) - 1)
+        found[at[states >= 0]] = states[states >= 0]
     return found
 
 
@@ -189,7 +200,7 @@ def count_candidates(texts: DataFrame, least: int, tries: list | None = None) ->
                 states = states if tries is None else accepted(states, tries)
                 both = (states[:-1] >= 0) & (states[1:] >= 0)
                 codes, n = np.unique(states[:-1][both] << 32 | states[1:][both], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
+                yield from pa.table([codes, n], names=["code", "n"]).to_batches(max_chunksize=100_000)
 
     sums = texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return sums.select(F.shiftright("code", 32).alias("a"), F.col("code").bitwiseAND(F.lit((1 << 32) - 1)).alias("b"), "n")
