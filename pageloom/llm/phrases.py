@@ -28,8 +28,8 @@ from pageloom.session import ship_package
 
 #: Words or pairs that are broadcast at a time, and bytes of text in a shard (more if a text is longer).
 PIECE, SHARD = 1_000_000, 8_000_000
-#: Bits of the lower half of a word's number in a trie.
-HALF = 9
+#: Bits of the lower half of a word's number in a trie, and positions that go through it together.
+HALF, STEP = 9, 200_000
 #: What splits a text into pieces, which phrases don't cross, and what separates the words of a piece.
 STOPS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _KIND = np.zeros(256, np.uint8)
@@ -92,6 +92,13 @@ def in_pieces(rows: DataFrame, prepare: Callable[[pa.Table], object]) -> list:
     return [rows.sparkSession.sparkContext.broadcast(prepare(piece)) for piece in held]
 
 
+def opened(pieces: list) -> Iterator:
+    """The values of broadcast pieces, one in memory at a time: a worker would else keep all that it has read."""
+    for piece in pieces:
+        yield piece.value
+        vars(piece).pop("_value", None)
+
+
 def _by_lang(piece: pa.Table) -> dict[str, tuple[pa.Array, np.ndarray]]:
     langs = {lang: piece.filter(pc.equal(piece["lang"], lang)) for lang in piece["lang"].unique().to_pylist()}
     return {lang: (part["word"].combine_chunks(), part["id"].to_numpy()) for lang, part in langs.items()}
@@ -106,9 +113,9 @@ def number_texts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
             words, first = split_words(part)
             coded = words.dictionary_encode()
             known = np.full(len(coded.dictionary), -1, np.int32)
-            for piece in pieces:
-                if lang in piece.value:
-                    listed, ids = piece.value[lang]
+            for piece in opened(pieces):
+                if lang in piece:
+                    listed, ids = piece[lang]
                     found = pc.fill_null(pc.index_in(coded.dictionary, listed), -1).to_numpy()
                     known[found >= 0] = ids[found[found >= 0]]
             ids = np.full(len(words) + np.count_nonzero(first), -1, np.int32)
@@ -167,7 +174,7 @@ def pair_trie(pairs: pa.Table) -> dict:
     followers for one node.
     """
     a, b, ids = (pairs[c].to_numpy() for c in ("a", "b", "id"))
-    words = np.unique(np.concatenate([a, b]))
+    words = np.unique(np.concatenate([a, b])).astype(np.int32)
     first, second = np.searchsorted(words, a), np.searchsorted(words, b)
     halves, middle = np.unique(first << 32 | second >> HALF, return_inverse=True)
     upper = double_array(halves >> 32, halves & 0xFFFFFFFF, np.arange(len(halves)))
@@ -176,16 +183,18 @@ def pair_trie(pairs: pa.Table) -> dict:
 
 def accepted(ids: np.ndarray, tries: list) -> np.ndarray:
     """For every position of a text the frequent pair that starts there, or -1."""
-    found = np.full(len(ids), -1, np.int64)
-    for piece in tries:
-        words, (upper, lower) = piece.value["words"], piece.value["levels"]
-        symbols = np.minimum(np.searchsorted(words, ids), len(words) - 1)
-        symbols[words[symbols] != ids] = -1
-        at = np.flatnonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0))
-        states, following = symbols[at], symbols[at + 1]
-        states = advance(upper, states, following >> HALF)
-        states = advance(lower, states, following & (1 << HALF) - 1)
-        found[at[states >= 0]] = states[states >= 0]
+    found = np.full(len(ids), -1, np.int32)
+    for trie in opened(tries):
+        words, (upper, lower) = trie["words"], trie["levels"]
+        for k in range(0, len(ids), STEP):
+            part = ids[k : k + STEP + 1]
+            symbols = np.minimum(np.searchsorted(words, part), len(words) - 1)
+            symbols[words[symbols] != part] = -1
+            at = np.flatnonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0))
+            following = symbols[at + 1]
+            states = advance(upper, symbols[at], following >> HALF)
+            states = advance(lower, states, following & (1 << HALF) - 1)
+            found[k + at[states >= 0]] = states[states >= 0]
     return found
 
 
@@ -196,10 +205,10 @@ def count_candidates(texts: DataFrame, least: int, tries: list | None = None) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids in batch.column(0):
-                states = np.frombuffer(ids.as_py(), np.int32).astype(np.int64)
+                states = np.frombuffer(ids.as_py(), np.int32)
                 states = states if tries is None else accepted(states, tries)
-                both = (states[:-1] >= 0) & (states[1:] >= 0)
-                codes, n = np.unique(states[:-1][both] << 32 | states[1:][both], return_counts=True)
+                at = np.flatnonzero((states[:-1] >= 0) & (states[1:] >= 0))
+                codes, n = np.unique(states[at].astype(np.int64) << 32 | states[at + 1], return_counts=True)
                 yield from pa.table([codes, n], names=["code", "n"]).to_batches(max_chunksize=100_000)
 
     sums = texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
