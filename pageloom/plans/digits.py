@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageloom.operators import convolution
 from pageloom.operators import ordering as O
 from pageloom.operators import vectors as V
 from pageloom.session import materialize, new_output_dir
@@ -39,6 +40,12 @@ def digit_forward_pass(spark: SparkSession, data_dir: str, layer: str = "logits"
     return V.forward_pass(spark, valid, _weights(spark, data_dir), layer).select("digit_id", "label", "subset", "values")
 
 
+def digit_conv_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embedding (7 x 7 x 64 values) and class logits of every valid image by the fixed convolutional network."""
+    valid = V.valid_digits(_images(spark, data_dir))
+    return convolution.conv_inference(valid, read_table(spark, data_dir, "conv_weights"))
+
+
 def _logits(spark, data_dir, subset) -> DataFrame:
     valid = V.valid_digits(_images(spark, data_dir)).where(F.col("subset") == subset)
     return V.forward_pass(spark, valid, _weights(spark, data_dir), "logits")

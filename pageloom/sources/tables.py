@@ -73,13 +73,20 @@ EVENTS = T.StructType([
     T.StructField("props", T.StringType()),
 ])
 
+PAGE_LANGUAGES = T.StructType([
+    T.StructField("file_id", T.StringType()),
+    T.StructField("language", T.StringType()),
+])
+
 SCHEMAS = {
+    "page_languages": PAGE_LANGUAGES,
     "page_files": PAGE_FILES,
     "page_labels": PAGE_LABELS,
     "page_scores": PAGE_SCORES,
     "portal_pages": PORTAL_PAGES,
     "digit_images": DIGIT_IMAGES,
     "net_weights": NET_WEIGHTS,
+    "conv_weights": NET_WEIGHTS,
     "train_scalars": TRAIN_SCALARS,
     "domain_rules": DOMAIN_RULES,
     "events": EVENTS,
