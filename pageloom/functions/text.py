@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -94,3 +95,8 @@ def keyed_uniform(key, seed: int, purpose: str) -> Column:
     """
     digest = F.md5(F.concat(F.lit(f"{purpose}:{seed}:"), col_(key).cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often use refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)

@@ -1,159 +1,140 @@
 """Link tables: URL parts of page links, third-party links and host block/allow lists.
 
-Resolving a relative link against its page address follows RFC 3986 (``urllib.parse.urljoin``),
-which Catalyst has no function for; it runs as an Arrow-batched pandas UDF. Everything after the
-split (reach rules, counts, rule matching) is Catalyst.
+Links are resolved against their page's address as RFC 3986 says, in column expressions throughout, so every job here
+runs without Python workers once the pages are parsed.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import sys
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pageloom.session import ship_package
 
-PART_FIELDS = T.StructType([
-    T.StructField("scheme", T.StringType()),
-    T.StructField("host", T.StringType()),
-    T.StructField("eff_host", T.StringType()),
-    T.StructField("port", T.IntegerType()),
-    T.StructField("path", T.StringType()),
-])
+from pageloom.functions.text import let
 
-# characters left as they are in an escaped path (besides ASCII letters and digits)
+#: Characters left as they are in an escaped path, besides ASCII letters and digits; % starts an escape.
 PATH_SAFE = "-._~%/;:@&=+$,!*'()"
+UNSAFE = "[^A-Za-z0-9" + "".join("\\" + c for c in PATH_SAFE) + "]"
+#: What an address in brackets looks like: an IPv6 address, or a later version named as such.
+BRACKETED = r"(?i)^([0-9a-f.:]*:[0-9a-f.:]*:[0-9a-f.:]*(%.+)?|v[0-9a-f]+\..+)$"
+
+
+def _lookalikes() -> str:
+    """Characters beyond ASCII that become a separator of URLs when normalised; no host may have them."""
+    return "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if set("/?#@:") & set(unicodedata.normalize("NFKC", c)))
+
+
+LOOKALIKES = f"[{_lookalikes()}]"
+
+
+def _named(**fields: Column) -> Column:
+    return F.named_struct(*[x for name, value in fields.items() for x in (F.lit(name), value)])
+
+
+def _split(url: Column) -> Column:
+    """scheme (lower case), netloc and path of an address; empty text where it has none."""
+    clean = F.regexp_replace(F.regexp_replace(url, r"^[\x00-\x20]+", ""), r"[\t\r\n]", "")
+    parts = r"^(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)"
+    return let(clean, lambda u: _named(
+        scheme=F.lower(F.regexp_extract(u, parts, 1)), netloc=F.regexp_extract(u, parts, 2), path=F.regexp_extract(u, parts, 3)
+    ))
+
+
+def _parameters(path: Column) -> Column:
+    """What the last segment of a path has from its first semicolon on."""
+    return F.regexp_extract(path, ";[^/]*$", 0)
+
 
+def _without_dots(segments: Column) -> Column:
+    """A path from its segments, '.' left out and '..' taking the segment before it away."""
+    kept = F.aggregate(segments, F.slice(segments, 1, 0), lambda path, s: F.when(
+        s == "..", F.slice(path, F.lit(1), F.greatest(F.size(path) - 1, F.lit(0)))
+    ).when(s == ".", path).otherwise(F.concat(path, F.array(s))))
+    ends_open = F.element_at(segments, -1).isin(".", "..")
+    return F.array_join(F.when(ends_open, F.concat(kept, F.array(F.lit("")))).otherwise(kept), "/")
 
-def _escape_path(path: str) -> str:
-    import re
-    from urllib.parse import quote
-
-    escaped = quote(path, safe=PATH_SAFE)
-    return re.sub(r"%([0-9a-fA-F]{2})", lambda m: "%" + m.group(1).upper(), escaped)
-
-
-def url_parts(href: str | None, base: str | None) -> tuple:
-    """(scheme, host, eff_host, port, path) of href resolved against base; Nones when not http(s)."""
-    from urllib.parse import urljoin, urlsplit
-
-    none = (None, None, None, None, None)
-    if href is None:
-        return none
-    try:
-        if base is not None:
-            full = urljoin(base, href)
-        else:
-            full = href
-        parts = urlsplit(full)
-        scheme = (parts.scheme or "").lower()
-        if scheme not in ("http", "https"):
-            return none
-        host = parts.hostname
-        if not host:
-            return none
-        host = host.lower()
-        try:
-            port = parts.port
-        except ValueError:
-            return none
-        if port is None:
-            port = 443 if scheme == "https" else 80
-        eff = host
-        if "." not in host and not host[-1:].isdigit():
-            eff = host + ".local"
-        path = parts.path or "/"
-        return scheme, host, eff, int(port), _escape_path(path)
-    except Exception:
-        return none
-
-
-def _ship() -> None:
-    from pyspark.sql import SparkSession
-
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        ship_package(active)
-
-
-@F.pandas_udf(PART_FIELDS)
-def url_parts_udf(href: pd.Series, base: pd.Series) -> pd.DataFrame:
-    rows = [url_parts(h, b) for h, b in zip(href.tolist(), base.tolist())]
-    out = pd.DataFrame(rows, columns=[f.name for f in PART_FIELDS])
-    out["port"] = out["port"].astype("Int32")
-    return out
-
-
-# Links Catalyst can split exactly without urllib: http(s) with a plain host, an optional port and a
-# path of characters that need no escaping, or a root-relative path on such a page; no dot segments.
-SAFE_PATH = "[A-Za-z0-9._~/:@&=+$,!*'()-]*"
-PLAIN_ABSOLUTE = "^[Hh][Tt][Tt][Pp][Ss]?://[A-Za-z0-9.-]+(:[0-9]{1,5})?(/" + SAFE_PATH + ")?([?#].*)?\\z"
-PLAIN_ROOTED = "^/(?!/)" + SAFE_PATH + "([?#].*)?\\z"
-PLAIN_BASE = "^[Hh][Tt][Tt][Pp][Ss]?://[A-Za-z0-9.-]+(:[0-9]{1,5})?([/?#].*)?\\z"
-DOT_SEGMENT = "(^|/)[.][.]?(/|$|[?#])"
-
-
-def _authority_parts(url: Column) -> tuple:
-    scheme = F.lower(F.regexp_extract(url, "^([A-Za-z]+)://", 1))
-    authority = F.regexp_extract(url, "^[A-Za-z]+://([^/?#]*)", 1)
-    host = F.lower(F.regexp_extract(authority, "^([^:]*)", 1))
-    given = F.regexp_extract(authority, ":([0-9]+)$", 1)
-    port = F.when(given != "", given.cast("int")).when(scheme == "https", F.lit(443)).otherwise(F.lit(80))
-    return scheme, host, port
-
-
-def _port_ok(url: Column) -> Column:
-    given = F.regexp_extract(F.regexp_extract(url, "^[A-Za-z]+://([^/?#]*)", 1), ":([0-9]+)$", 1)
-    return (given == "") | (given.cast("int") <= 65535)
+
+def _merged(path: Column, page_path: Column) -> Column:
+    """A path that a page at page_path names, relative or from the root."""
+    own, base = (F.regexp_replace(p, ";[^/]*$", "") for p in (path, page_path))
+    folder = F.regexp_replace(base, "[^/]*$", "")
+    below = let(F.concat(F.split(folder, "/"), F.split(own, "/")), lambda s: F.concat(
+        F.slice(s, 1, 1), F.array_remove(F.slice(s, F.lit(2), F.size(s) - 2), ""), F.slice(s, -1, 1)
+    ))
+    merged = F.when(own.startswith("/"), let(F.split(own, "/"), _without_dots)).otherwise(let(below, _without_dots))
+    return F.concat(merged, _parameters(path))
+
+
+def _upper_escapes(path: Column) -> Column:
+    pieces = F.transform(F.split(path, "%"), lambda piece, i: F.when(
+        (i > 0) & piece.rlike("^[0-9A-Fa-f]{2}"), F.concat(F.upper(F.substring(piece, 1, 2)), F.substring(piece, 3, 1 << 30))
+    ).otherwise(piece))
+    return F.when(path.contains("%"), F.array_join(pieces, "%")).otherwise(path)
+
+
+def _escaped(path: Column) -> Column:
+    """Percent-encode what a path may not have as it is, and write all escapes in upper case."""
+    each = F.transform(F.regexp_extract_all(path, F.lit("(?s)(.)"), 1), lambda c: F.when(
+        c.rlike(UNSAFE), F.regexp_replace(F.hex(F.encode(c, "UTF-8")), "(..)", "%$1")
+    ).otherwise(c))
+    return _upper_escapes(F.when(path.rlike(UNSAFE), F.array_join(each, "")).otherwise(path))
+
+
+def _parts(scheme: Column, netloc: Column, path: Column) -> Column:
+    """The struct of link_parts_column from an address' three parts."""
+    place = F.regexp_replace(netloc, "^.*@", "")
+    named = r"^(?:\[([^\]]*)\]|([^:]*))[^:]*(?::(.*))?$"
+    bracketed = F.regexp_extract(place, named, 1)
+    host = F.lower(F.concat(bracketed, F.regexp_extract(place, named, 2)))
+    given = F.regexp_extract(place, named, 3)
+    right = (
+        scheme.isin("http", "https") & (host != "") & given.rlike("^[0-9]*$")
+        & (~place.rlike(r"[\[\]]") | bracketed.rlike(BRACKETED)) & ~netloc.rlike(LOOKALIKES)
+    )
+    port = F.when(given == "", F.when(scheme == "https", 443).otherwise(80)).otherwise(given.try_cast("int"))
+    rooted = F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
+    return let(_named(host=host, port=port, right=right), lambda p: F.when(p["right"] & (p["port"] <= 65535), _named(
+        scheme=scheme,
+        host=p["host"],
+        eff_host=F.when(p["host"].rlike("[.]|[0-9]$"), p["host"]).otherwise(F.concat(p["host"], F.lit(".local"))),
+        port=p["port"],
+        path=let(rooted, _escaped),
+    )))
 
 
 def link_parts_column(href: Column, base: Column) -> Column:
-    """URL parts of href resolved against base, as a struct like url_parts.
+    """scheme, host, eff_host, port and escaped path of href resolved against base, as a struct.
 
-    Plain links are split by Catalyst; only the others are sent to urllib, and the Python UDF
-    receives null for the plain ones.
+    Null for what isn't http or https, has no host or no valid port. A null base leaves href as it is.
     """
-    plain_abs = href.rlike(PLAIN_ABSOLUTE) & ~href.rlike(DOT_SEGMENT) & _port_ok(href)
-    plain_rel = (
-        base.isNotNull() & href.rlike(PLAIN_ROOTED) & ~href.rlike(DOT_SEGMENT)
-        & base.rlike(PLAIN_BASE) & _port_ok(base)
-    )
-    fast = F.coalesce(plain_abs | plain_rel, F.lit(False))
-    a_scheme, a_host, a_port = _authority_parts(href)
-    b_scheme, b_host, b_port = _authority_parts(base)
-    scheme = F.when(plain_abs, a_scheme).otherwise(b_scheme)
-    host = F.when(plain_abs, a_host).otherwise(b_host)
-    port = F.when(plain_abs, a_port).otherwise(b_port)
-    raw_path = F.when(
-        plain_abs, F.regexp_extract(href, "^[A-Za-z]+://[^/?#]*([^?#]*)", 1)
-    ).otherwise(F.regexp_extract(href, "^([^?#]*)", 1))
-    path = F.when(raw_path == "", F.lit("/")).otherwise(raw_path)
-    eff = F.when(~host.contains(".") & ~host.rlike("[0-9]$"), F.concat(host, F.lit(".local"))).otherwise(host)
-    slow = url_parts_udf(F.when(~fast, href), F.when(~fast, base))
-    return F.struct(
-        F.when(fast, scheme).otherwise(slow["scheme"]).alias("scheme"),
-        F.when(fast, host).otherwise(slow["host"]).alias("host"),
-        F.when(fast, eff).otherwise(slow["eff_host"]).alias("eff_host"),
-        F.when(fast, port).otherwise(slow["port"]).cast("int").alias("port"),
-        F.when(fast, path).otherwise(slow["path"]).alias("path"),
-    )
+
+    def resolved(both: Column) -> Column:
+        link, page = both["link"], both["page"]
+        inherits = both["based"] & ((link["scheme"] == "") | (link["scheme"] == page["scheme"]))
+        scheme = F.when(inherits, page["scheme"]).otherwise(link["scheme"])
+        netloc = F.when(inherits & (link["netloc"] == ""), page["netloc"]).otherwise(link["netloc"])
+        own = F.when(link["netloc"] != "", link["path"]).when(link["path"] == "", page["path"]).otherwise(
+            _merged(link["path"], page["path"])
+        )
+        # a semicolon without parameters after it is dropped
+        path = F.when(inherits, F.regexp_replace(own, "(^|/)([^/;]*);$", "$1$2")).otherwise(link["path"])
+        return let(_named(scheme=scheme, netloc=netloc, path=path), lambda u: _parts(u["scheme"], u["netloc"], u["path"]))
+
+    page = F.coalesce(base, F.lit(""))
+    return let(_named(link=_split(href), page=_split(page), based=page != ""), resolved)
 
 
 def page_host(url) -> Column:
-    """Lower-case host of a page address, or null; plain http(s) addresses are split by Catalyst."""
-    _ship()
-    u = F.col(url) if isinstance(url, str) else url
-    fast = F.coalesce(u.rlike(PLAIN_BASE) & _port_ok(u), F.lit(False))
-    slow = url_parts_udf(F.when(~fast, u), F.lit(None).cast("string"))["host"]
-    return F.when(fast, _authority_parts(u)[1]).otherwise(slow)
+    """Lower-case host of a page address, or null."""
+    return link_parts_column(F.col(url) if isinstance(url, str) else url, F.lit(None).cast("string"))["host"]
 
 
 def link_parts(records: DataFrame) -> DataFrame:
     """Each kept link (id, pos, href) with the scheme, host, eff_host, port and escaped path of its
     target, resolved against the page's url. The url rides along the explode, so the records are
     read once."""
-    ship_package(records.sparkSession)
     rows = records.select("id", "url", F.posexplode("links").alias("pos", "href"))
     parts = link_parts_column(F.col("href"), F.col("url"))
     return rows.select("id", F.col("pos").cast("int").alias("pos"), "href", parts.alias("p")).select(
@@ -196,7 +177,6 @@ def linked_hosts(records: DataFrame, keep: list[str]) -> DataFrame:
     Pages without links keep one row through an outer explode; there, and for links without a host, link_host is
     null and third_party false.
     """
-    ship_package(records.sparkSession)
     pages = records.where(F.col("url").isNotNull()).select(
         *keep, "url", page_host("url").alias("host"), F.explode_outer("links").alias("href")
     )
@@ -218,7 +198,6 @@ def third_party_links(records: DataFrame) -> DataFrame:
 
 def link_hosts_by_site(records: DataFrame) -> DataFrame:
     """(site host, link host) for every link with a host; null site host for pages without a url."""
-    ship_package(records.sparkSession)
     rows = records.select("url", F.explode("links").alias("href"))
     return rows.select(
         page_host("url").alias("host"), link_parts_column(F.col("href"), F.col("url"))["host"].alias("link_host")

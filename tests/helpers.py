@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from urllib.parse import quote, urljoin, urlsplit
 
 import duckdb
 
@@ -58,3 +60,45 @@ def same_rows(spark_rows, duck_rows, tol: float = 1e-6) -> tuple[bool, str]:
         if not _close(ra, rb, tol):
             return False, f"{ra} != {rb}"
     return True, ""
+
+
+# characters left as they are in an escaped path (besides ASCII letters and digits)
+PATH_SAFE = "-._~%/;:@&=+$,!*'()"
+
+
+def _escape_path(path: str) -> str:
+    escaped = quote(path, safe=PATH_SAFE)
+    return re.sub(r"%([0-9a-fA-F]{2})", lambda m: "%" + m.group(1).upper(), escaped)
+
+
+def url_parts(href: str | None, base: str | None) -> tuple:
+    """(scheme, host, eff_host, port, path) of href resolved against base; Nones when not http(s)."""
+    none = (None, None, None, None, None)
+    if href is None:
+        return none
+    try:
+        if base is not None:
+            full = urljoin(base, href)
+        else:
+            full = href
+        parts = urlsplit(full)
+        scheme = (parts.scheme or "").lower()
+        if scheme not in ("http", "https"):
+            return none
+        host = parts.hostname
+        if not host:
+            return none
+        host = host.lower()
+        try:
+            port = parts.port
+        except ValueError:
+            return none
+        if port is None:
+            port = 443 if scheme == "https" else 80
+        eff = host
+        if "." not in host and not host[-1:].isdigit():
+            eff = host + ".local"
+        path = parts.path or "/"
+        return scheme, host, eff, int(port), _escape_path(path)
+    except Exception:
+        return none

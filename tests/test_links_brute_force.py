@@ -9,6 +9,7 @@ import pytest
 from pageloom.operators import links as LK
 from pageloom.operators import records as R
 from pageloom.sources.tables import read_table
+from tests.helpers import url_parts
 
 
 def _host_name(h):
@@ -23,19 +24,26 @@ def _reach(p):
     return p
 
 
-def test_plain_link_fast_path_matches_urllib(spark):
-    # made-up links covering the Catalyst path and the urllib path
-    base = "https://www.a.com:8443/dir/p.html"
-    hrefs = ["/x", "/x?q=1#f", "//cdn.b.org/p", "../x", "x y", "/é", "/a/./b", "/a/../b", "HTTP://Foo.COM:81/A",
-             "http://h/%7ea", "http://h", "http://h:99999/", "http://h:/x", "mailto:x", "", "/", "http://10.0.0.1/x",
-             "http://intra/x", "/x\ty", "http://user@h/x", "/.well-known/x", "http://h./x"]
-    rows = [(base, h) for h in hrefs] + [(None, "/rel"), (None, "http://z.com/q"), ("HTTPS://UP.example.COM/é", "/y")]
-    df = spark.createDataFrame(rows, "url string, href string")
-    for r in df.select("url", "href", LK.link_parts_column(df.href, df.url).alias("p")).collect():
-        assert tuple(r["p"]) == LK.url_parts(r["href"], r["url"]), (r["url"], r["href"])
-    hosts = df.select("href", LK.page_host(df.href).alias("h")).collect()
-    for r in hosts:
-        assert r["h"] == LK.url_parts(r["href"], None)[1], r["href"]
+def test_links_resolve_as_urllib_does(spark):
+    # made-up addresses with all that can be odd about them
+    hrefs = ["/x", "/x?q=1#f", "//cdn.b.org/p", "../x", "x y", "/é", "/a/./b", "/a/../b", "HTTP://Foo.COM:81/A", "x/", "a//b", "./",
+             "http://h/%7ea", "http://h", "http://h:99999/", "http://h:/x", "mailto:x", "", "/", "http://10.0.0.1/x", ".", "..", "../..",
+             "http://intra/x", "/x\ty", "http://user@h/x", "/.well-known/x", "http://h./x", "../../../x/..", "a/b/../../c", "?q", "#f",
+             " /lead", "http:x", "http:/x", "http:///x", "https:x", "//h", "//:80/", "http://[::1]:8080/x", "http://[x]/", "http://[::1/", "x;a=1",
+             "x;", "/a;b/c", ";p", "a/..;p", "http://h/a/../b", "http://h/a/..;", "/😀/x", "/%e9%zz%", "/a|b<c>", "http://é.com/ü", "http://h:8o/",
+             "http://a@b@c:1/", "http://h:0080", "http://h\u2100x/", "javascript:void(0)", "1http://h/x", "/a\\b", "/x\u2028y", "http://u:p@h:5/", None]
+    bases = [None, "", "https://www.a.com:8443/dir/p.html", "http://a.com", "http://a.com/", "http://a.com/b/c/", "HTTPS://UP.example.COM/é?q=/z",
+             "http://a.com/x;y/z;k", "mailto:me", "ftp://f.org/d/e", "http://h:99999/x", "/no/host", "http://a.com//b//c"]
+    df = spark.createDataFrame([(b, h) for h in hrefs for b in bases], "url string, href string")
+    parts = df.select("url", "href", LK.link_parts_column(df.href, df.url).alias("p"))
+    assert "Python" not in parts._jdf.queryExecution().executedPlan().toString()
+    wrong = []
+    for r in parts.select("url", "href", "p.*").collect():
+        if tuple(r)[2:] != url_parts(r["href"], r["url"]):
+            wrong.append((r["url"], r["href"], tuple(r)[2:], url_parts(r["href"], r["url"])))
+    assert not wrong, wrong
+    for r in df.select("href", LK.page_host(df.href).alias("h")).distinct().collect():
+        assert r["h"] == url_parts(r["href"], None)[1], r["href"]
 
 
 def _first_party(h, p):
@@ -49,15 +57,15 @@ def test_link_jobs_match_plain_python(spark, data_root, folder):
     recs = R.current_records(pf).persist()
     pages = recs.select("id", "url", "links").collect()
     parts = {(r["id"], r["pos"]): tuple(r)[3:] for r in LK.link_parts(recs).collect()}
-    want_parts = {(p["id"], i): LK.url_parts(h, p["url"]) for p in pages for i, h in enumerate(p["links"])}
+    want_parts = {(p["id"], i): url_parts(h, p["url"]) for p in pages for i, h in enumerate(p["links"])}
     assert parts == want_parts
     got = {r["id"]: (r["host"], r["links"], r["third_party"]) for r in LK.third_party_links(recs).collect()}
     want = {}
     for p in pages:
         if p["url"] is None:
             continue
-        host = LK.url_parts(p["url"], None)[1]
-        hs = [LK.url_parts(h, p["url"])[1] for h in p["links"]]
+        host = url_parts(p["url"], None)[1]
+        hs = [url_parts(h, p["url"])[1] for h in p["links"]]
         hs = [h for h in hs if h is not None]
         want[p["id"]] = (host, len(hs), sum(1 for h in hs if host is None or not _first_party(h, host)))
     assert got == want

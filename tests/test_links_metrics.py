@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from pageloom.operators import links as LK
 from pageloom.operators import metrics as M
+from tests.helpers import url_parts
 
 
 def test_url_parts():
     base = "https://www.a.com:8443/dir/page.html"
-    assert LK.url_parts("../x y/é", base) == ("https", "www.a.com", "www.a.com", 8443, "/x%20y/%C3%A9")
-    assert LK.url_parts("//cdn.b.org/p?q=1", base) == ("https", "cdn.b.org", "cdn.b.org", 443, "/p")
-    assert LK.url_parts("HTTP://Intra:81", None) == ("http", "intra", "intra.local", 81, "/")
-    assert LK.url_parts("mailto:x@a.com", base) == (None,) * 5
-    assert LK.url_parts("javascript:void(0)", base) == (None,) * 5
-    assert LK.url_parts("/rel", None) == (None,) * 5
-    assert LK.url_parts("http://h/%7ea", None)[4] == "/%7Ea"
+    assert url_parts("../x y/é", base) == ("https", "www.a.com", "www.a.com", 8443, "/x%20y/%C3%A9")
+    assert url_parts("//cdn.b.org/p?q=1", base) == ("https", "cdn.b.org", "cdn.b.org", 443, "/p")
+    assert url_parts("HTTP://Intra:81", None) == ("http", "intra", "intra.local", 81, "/")
+    assert url_parts("mailto:x@a.com", base) == (None,) * 5
+    assert url_parts("javascript:void(0)", base) == (None,) * 5
+    assert url_parts("/rel", None) == (None,) * 5
+    assert url_parts("http://h/%7ea", None)[4] == "/%7Ea"
 
 
 def test_third_party_reach(spark):
