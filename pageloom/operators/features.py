@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, IDF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageloom.functions.text import is_stop_word, split_space, terms, words
+from pageloom.functions.text import let, split_space, terms, words
 from pageloom.session import materialize
 
 TF_MODES = ("raw", "max", "l2")
@@ -29,10 +29,26 @@ def ngrams(records: DataFrame, n: int = 2) -> DataFrame:
     return NGram(n=n, inputCol="words", outputCol="ngrams").transform(w).select("id", "ngrams")
 
 
-def term_counts(records: DataFrame) -> DataFrame:
-    """(id, term, count): occurrences of each term in each record."""
-    t = records.select("id", F.explode(words("text")).alias("term")).where(~is_stop_word(F.col("term")))
-    return t.groupBy("id", "term").agg(F.count(F.lit(1)).alias("count"))
+def counted_terms(text) -> Column:
+    """The distinct terms of a text with their counts, as array<struct<term, count>> in order of the terms.
+
+    Runs of equal terms are measured in the sorted list, so counting needs no shuffle.
+    """
+
+    def runs(s: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(s)), lambda i: (i == 1) | (F.get(s, i - 1) != F.get(s, i - 2)))
+        return let(starts, lambda at: F.zip_with(
+            at, F.concat(F.slice(at, F.lit(2), F.size(at)), F.array(F.size(s) + 1)),
+            lambda a, b: F.named_struct(F.lit("term"), F.get(s, a - 1), F.lit("count"), (b - a).cast("long")),
+        ))
+
+    none = F.array().cast("array<struct<term: string, count: bigint>>")
+    return let(F.sort_array(terms(text)), lambda s: F.when(F.size(s) > 0, runs(s)).otherwise(none))
+
+
+def term_counts(records: DataFrame, *others: str) -> DataFrame:
+    """(id, others, term, count): occurrences of each term in each record."""
+    return records.select("id", *others, F.inline(counted_terms("text")))
 
 
 def vocabulary(counts: DataFrame, size: int) -> DataFrame:
@@ -57,33 +73,28 @@ def bag_of_words(records: DataFrame, size: int = 20) -> DataFrame:
     return kept.select("id", "term", index.cast("int").alias("index"), "count")
 
 
-def tfidf_terms(records: DataFrame, tf: str = "raw", idf: str = "plain", n_docs: int | None = None) -> DataFrame:
+def tfidf_terms(records: DataFrame, tf: str = "raw", idf: str = "plain") -> DataFrame:
     """Every (record, distinct term): count, tf (raw, max or l2 scaled), idf (plain or smooth), weight.
 
-    The (id, term, count) table is checkpointed once and read by both the document-frequency
-    aggregate and the join, so the records are parsed a single time. Per-record scaling uses a
-    window over id on data already partitioned by id; document frequencies are joined on term,
-    where adaptive execution can split a hot term's partition.
+    Each record's counts and their scale are found within its row and stored, so the records are parsed a single time for
+    their number, the document frequencies and the result. Document frequencies are joined on term, where adaptive
+    execution can split a hot term's partition.
     """
     if tf not in TF_MODES or idf not in IDF_MODES:
         raise ValueError(f"tf must be one of {TF_MODES}, idf one of {IDF_MODES}")
-    if n_docs is None:
-        n_docs = records.count()
-    counts = materialize(term_counts(records))
-    doc = Window.partitionBy("id")
-    counts = counts.withColumn("_max", F.max("count").over(doc)).withColumn(
-        "_l2", F.sqrt(F.sum(F.col("count") * F.col("count")).over(doc))
-    )
-    dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-    out = counts.join(dfreq, "term")
-    tf_col = {
-        "raw": F.col("count").cast("double"),
-        "max": F.col("count") / F.col("_max"),
-        "l2": F.col("count") / F.col("_l2"),
+    counted = materialize(records.select("id", counted_terms("text").alias("terms")))
+    counts = F.col("terms.count")
+    scale = {
+        "raw": F.lit(1.0),
+        "max": F.array_max(counts).cast("double"),
+        "l2": F.sqrt(F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n * n)),
     }[tf]
+    terms_of = counted.select("id", scale.alias("scale"), F.inline("terms"))
+    dfreq = terms_of.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    tf_col = F.col("count") / F.col("scale")
     denom = F.col("_df") if idf == "plain" else F.col("_df") + 1
-    idf_col = F.log(F.lit(float(n_docs)) / denom)
-    return out.select(
+    idf_col = F.log(F.lit(float(counted.count())) / denom)
+    return terms_of.join(dfreq, "term").select(
         "id", "term", "count", tf_col.alias("tf"), idf_col.alias("idf"), (tf_col * idf_col).alias("weight")
     )
 
@@ -119,9 +130,7 @@ def hashed_features(labelled: DataFrame, num_features: int = 20) -> DataFrame:
 
 def top_terms_by_label(labelled: DataFrame, k: int = 20) -> DataFrame:
     """Top k terms per label by occurrences (ties by term), with the records containing each."""
-    t = labelled.select("id", "label", F.explode(words("text")).alias("term")).where(~is_stop_word(F.col("term")))
-    counts = t.groupBy("id", "label", "term").agg(F.count(F.lit(1)).alias("count"))
-    per_label = counts.groupBy("label", "term").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("docs"))
+    per_label = term_counts(labelled, "label").groupBy("label", "term").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("docs"))
     # per-label top-k: row_number per label over (label, term) totals, which is one row per distinct
     # term of the label; the filter keeps k rows per label
     w = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("term").asc())
@@ -137,7 +146,7 @@ def _misra_gries(counters: int):
     def run(batches):
         kept: dict = {}
         for pdf in batches:
-            for term, c in pdf["term"].value_counts().items():
+            for term, c in pdf.groupby("term")["count"].sum().items():
                 kept[term] = kept.get(term, 0) + int(c)
             if len(kept) > counters:
                 cut = sorted(kept.values(), reverse=True)[counters]
@@ -158,8 +167,7 @@ def approx_top_terms(records: DataFrame, k: int = 50, counters: int = 2000) -> D
     from pageloom.session import ship_package
 
     ship_package(records.sparkSession)
-    t = records.select(F.explode(words("text")).alias("term")).where(~is_stop_word(F.col("term")))
-    summaries = t.mapInPandas(_misra_gries(counters), "term string, n bigint")
+    summaries = term_counts(records).select("term", "count").mapInPandas(_misra_gries(counters), "term string, n bigint")
     merged = summaries.groupBy("term").agg(F.sum("n").alias("n"))
     top = merged.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
     w = Window.orderBy(F.col("n").desc(), F.col("term").asc())

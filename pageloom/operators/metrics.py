@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.operators.ordering import quantile_bucket, running_sums
-from pageloom.session import materialize
+from pageloom.operators.ordering import in_ranges, running_sums
 
 DEFAULT_RUN = "forest_h20_t10_d4"
 
@@ -70,21 +69,17 @@ def decision_metrics(counts: DataFrame, beta: float = 1.0) -> DataFrame:
     )
 
 
-def threshold_curve(rows: DataFrame, group: list[str] | None = None, buckets: int = 32) -> DataFrame:
+def threshold_curve(rows: DataFrame, group: list[str] | None = None) -> DataFrame:
     """One row per distinct score per group: cumulative tp/fp at s >= threshold, and the curve ratios.
 
     Also carries dtp/dfp (rows at exactly this threshold) and P/N (group totals). The per-score
-    table (one row per distinct score, far smaller than the scored rows) is checkpointed, so the
-    scored rows are computed once for the quantile cut points, the running sums and the totals.
+    table (one row per distinct score, far smaller than the scored rows) is stored in ranges of the score, so the
+    scored rows are computed once, and as many tasks as the table needs sum it up.
     """
     group = list(group or [])
-    per_score = materialize(
-        rows.groupBy(*group, "s").agg(
-            F.count_if(F.col("y") == 1).alias("dtp"), F.count_if(F.col("y") != 1).alias("dfp")
-        )
-    )
-    bucket = quantile_bucket(per_score, "s", buckets)
-    cum = running_sums(per_score, group, "s", ["dtp", "dfp"], bucket, descending=True)
+    counts = rows.groupBy(*group, "s").agg(F.count_if(F.col("y") == 1).alias("dtp"), F.count_if(F.col("y") != 1).alias("dfp"))
+    per_score = in_ranges(counts, "s")
+    cum = running_sums(per_score, group, "s", ["dtp", "dfp"], F.col("range"), descending=True).drop("range")
     cum = cum.withColumnRenamed("cum_dtp", "tp").withColumnRenamed("cum_dfp", "fp")
     if group:
         totals = per_score.groupBy(*group).agg(F.sum("dtp").alias("P"), F.sum("dfp").alias("N"))

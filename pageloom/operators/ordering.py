@@ -1,9 +1,8 @@
 """Exact ranks and running sums without a single-partition window.
 
 A window ordered over a whole table (or over one class of a two-class label) sends every row to one
-task. Here the order key is first cut into buckets by a deterministic function of its value; the
-window runs inside each (group, bucket), and each bucket's offset comes from the small table of
-bucket totals (groups x buckets rows). The result equals the global window exactly.
+task. Here the rows are first cut into ranges of the order key; the window runs inside each (group, range), and each
+range's offset comes from the small table of range totals. The result equals the global window exactly.
 """
 
 from __future__ import annotations
@@ -11,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pageloom.session import materialize
 
-def uniform_bucket(u, buckets: int) -> Column:
-    """Bucket of a draw in [0, 1): equal-width buckets are balanced for uniform draws."""
-    u = F.col(u) if isinstance(u, str) else u
-    return F.least(F.floor(u * F.lit(buckets)).cast("int"), F.lit(buckets - 1))
+
+def in_ranges(df: DataFrame, value: str) -> DataFrame:
+    """Store df in ranges of a value and add range, the number of each row's range, for use as a bucket.
+
+    Equal values share a range, and ranges rise with the value. Adaptive execution sets their number by the table's size.
+    """
+    return materialize(df.repartitionByRange(value).withColumn("range", F.spark_partition_id()))
 
 
 def quantile_bucket(df: DataFrame, value: str, buckets: int) -> Column:
@@ -90,3 +93,20 @@ def running_sums(
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_local_{c}"))
     return out.drop("_bucket", *[f"_local_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
+
+
+def latest_rows(df: DataFrame, key: str, time: str, rest: list[str]) -> DataFrame:
+    """One row per key: the one of the latest time (nulls oldest); of several at that time, the greatest by rest.
+
+    Latest times are found on narrow columns and their rows fetched with a hash join, so large columns in rest are neither
+    sorted nor aggregated, except for keys with several rows of that time.
+    """
+    rows = df.select(key, time, *rest)
+    times = rows.groupBy(key, time).agg(F.count(F.lit(1)).alias("rows"))
+    latest = times.groupBy(key).agg(F.max(F.struct(time, "rows")).alias("w")).select(
+        F.col(key).alias("_key"), F.col(f"w.{time}").alias("_latest"), F.col("w.rows").alias("_rows")
+    )
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(time).eqNullSafe(F.col("_latest"))
+    found = rows.join(latest.hint("shuffle_hash"), same)
+    tied = found.where("_rows > 1").groupBy(key, time).agg(F.max(F.struct(*rest)).alias("w"))
+    return found.where("_rows = 1").select(rows.columns).union(tied.select(key, time, "w.*"))

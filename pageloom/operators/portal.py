@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from pageloom.functions.text import strip_ws
 from pageloom.operators import html as H
+from pageloom.operators.ordering import latest_rows
 from pageloom.session import materialize
 
 ATTR_MAP = T.MapType(T.StringType(), T.StringType())
@@ -24,8 +25,7 @@ MENU_ID = "MainContent_ddl_ReportForms"
 
 def latest_pages(portal_pages: DataFrame) -> DataFrame:
     """One row per url: its latest fetch (status and html of that fetch)."""
-    w = F.max(F.struct("fetched_at", "http_status", "html")).alias("w")
-    return portal_pages.groupBy("url").agg(w).select("url", "w.fetched_at", "w.http_status", "w.html")
+    return latest_rows(portal_pages, "url", "fetched_at", ["http_status", "html"])
 
 
 def ok_pages(portal_pages: DataFrame) -> DataFrame:

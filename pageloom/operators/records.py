@@ -24,6 +24,7 @@ from pageloom.functions.text import (
     strip_ws,
 )
 from pageloom.operators.html import page_record_fields, parse_pass, text_and_language
+from pageloom.operators.ordering import latest_rows
 
 STR_ARRAY = T.ArrayType(T.StringType())
 
@@ -135,21 +136,9 @@ def version_counts(files_with_ids: DataFrame) -> DataFrame:
 
 
 def latest_fetch(files_with_ids: DataFrame) -> DataFrame:
-    """One row per id: the winner by fetched_at (nulls oldest), then html, then path.
-
-    Newest fetches are found on narrow columns and their rows fetched with a hash join, so html is neither sorted nor
-    aggregated, except for ids with several rows of that time.
-    """
-    files = files_with_ids.select("id", "path", "fetched_at", "url", "html")
-    fetches = files.groupBy("id", "fetched_at").agg(F.count(F.lit(1)).alias("rows"))
-    newest = fetches.groupBy("id").agg(F.max(F.struct("fetched_at", "rows")).alias("w")).select(
-        F.col("id").alias("_id"), F.col("w.fetched_at").alias("_newest"), F.col("w.rows").alias("_rows")
-    )
-    same = F.col("id").eqNullSafe(F.col("_id")) & F.col("fetched_at").eqNullSafe(F.col("_newest"))
-    found = files.join(newest.hint("shuffle_hash"), same)
-    greatest = F.max(F.struct("html", "path", "url")).alias("w")
-    tied = found.where("_rows > 1").groupBy("id", "fetched_at").agg(greatest)
-    return found.where("_rows = 1").select(files.columns).union(tied.select("id", "w.path", "fetched_at", "w.url", "w.html"))
+    """One row per id: the winner by fetched_at (nulls oldest), then html, then path."""
+    latest = latest_rows(files_with_ids, "id", "fetched_at", ["html", "path", "url"])
+    return latest.select("id", "path", "fetched_at", "url", "html")
 
 
 def current_urls(page_files: DataFrame) -> DataFrame:

@@ -83,18 +83,16 @@ def value_histogram(spark: SparkSession, data_dir: str, lo: float = -1.0, hi: fl
     return V.value_histogram(_weights(spark, data_dir), lo, hi, buckets)
 
 
-def digit_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
+def digit_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hidden-layer vectors of test digits, named by position in digit_id order, written as TSV.
 
-    Positions come from a bucketed global rank (no single-partition window). The vector file has no
+    Positions come from a global rank over ranges of the id (no single-partition window). The vector file has no
     header; the metadata file has 'Name<TAB>Class'; both are written in digit_id order, so their part
     files list rows in the same order.
     """
     valid = V.valid_digits(_images(spark, data_dir)).where(F.col("subset") == "test")
-    # checkpointed: the cut points, the ranks and the file writers all read the vectors
-    emb = materialize(V.forward_pass(spark, valid, _weights(spark, data_dir), "fc1"))
-    bucket = O.quantile_bucket(emb, "digit_id", buckets)
-    ranked = O.rank_within(emb, [], [F.col("digit_id")], bucket).drop("group_n")
+    emb = O.in_ranges(V.forward_pass(spark, valid, _weights(spark, data_dir), "fc1"), "digit_id")
+    ranked = O.rank_within(emb, [], [F.col("digit_id")], F.col("range")).drop("group_n")
     named = materialize(ranked.select(
         "rank0",
         F.format_string("%06d", F.col("rank0")).alias("name"),

@@ -276,9 +276,13 @@ def sine_sample(events: DataFrame, seed: int = 36) -> DataFrame:
 
 
 def tree_depth_validation_curve(spark: SparkSession, data_dir: str, seed: int = 36, folds: int = 5, parallelism: int = 4) -> DataFrame:
-    """Training, hold-out and 5-fold cross-validated MSE of regression trees for depths 1..9."""
+    """Training, hold-out and 5-fold cross-validated MSE of regression trees for depths 1..9.
+
+    One deep tree is fitted per training set; its errors at smaller depths come from cutting its branches.
+    """
     from pyspark.ml.feature import VectorAssembler
 
+    depths = range(1, 10)
     data = sine_sample(read_table(spark, data_dir, "events"), seed)
     data = VectorAssembler(inputCols=["x"], outputCol="features").transform(data)
     data = data.withColumn("fold", F.least(F.floor(keyed_uniform("event_id", seed, "sine-fold") * folds), F.lit(folds - 1)).cast("int"))
@@ -286,20 +290,19 @@ def tree_depth_validation_curve(spark: SparkSession, data_dir: str, seed: int =
     try:
         train, hold = data.where("train"), data.where("not train")
 
-        def mse(model, df):
-            return model.transform(df).agg(F.avg(F.pow(F.col("prediction") - F.col("y"), 2))).first()[0]
+        def grown(rows: DataFrame, *tested: DataFrame) -> list[list[float | None]]:
+            """Errors at all depths, for each tested table, of the tree fitted on rows."""
+            tree = ML.regression_tree(max(depths), seed).fit(rows)
+            return [ML.errors_by_depth(tree, df, depths) for df in tested]
 
-        def one(depth):
-            m = ML.regression_tree(depth, seed).fit(train)
-            cv = []
-            for k in range(folds):
-                mk = ML.regression_tree(depth, seed).fit(train.where(F.col("fold") != k))
-                e = mse(mk, train.where(F.col("fold") == k))
-                if e is not None:
-                    cv.append(e)
-            return (depth, mse(m, train), mse(m, hold), sum(cv) / len(cv) if cv else None)
+        def fold(k: int) -> list[list[float | None]]:
+            return grown(train.where(F.col("fold") != k), train.where(F.col("fold") == k))
 
-        rows = ML.fit_many([lambda d=d: one(d) for d in range(1, 10)], parallelism)
+        (fitted, held), *parts = ML.fit_many([lambda: grown(train, train, hold), *[lambda k=k: fold(k) for k in range(folds)]], parallelism)
+        rows = []
+        for at, depth in enumerate(depths):
+            errors = [e[at] for (e,) in parts if e[at] is not None]
+            rows.append((depth, fitted[at], held[at], sum(errors) / len(errors) if errors else None))
     finally:
         data.unpersist()
     return spark.createDataFrame(rows, "max_depth int, train_mse double, holdout_mse double, cv_mse double")

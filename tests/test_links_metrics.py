@@ -73,7 +73,7 @@ def test_curve_areas_match_brute_force_with_many_buckets(spark):
     rnd = random.Random(7)
     rows = [("r", str(i), float(rnd.random() < 0.3), round(rnd.random(), 2), 0.0) for i in range(400)]
     df = spark.createDataFrame(rows, "run_name string, id string, y double, s double, p double")
-    got = M.curve_areas(M.threshold_curve(df, buckets=8)).first()
+    got = M.curve_areas(M.threshold_curve(df)).first()
     pos = [s for _, _, y, s, _ in rows if y == 1]
     neg = [s for _, _, y, s, _ in rows if y == 0]
     auc = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))

@@ -6,6 +6,8 @@ import datetime as dt
 import math
 from collections import Counter
 
+import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pageloom.operators import models as ML
 from pageloom.operators import sampling as S
 from pageloom.plans import models
 from pageloom.plans import common as C
+from pageloom.sources.tables import read_table
 
 
 def test_tree_depth_zero_predicts_training_majority_and_depth_never_hurts(spark, data_root):
@@ -95,3 +98,18 @@ def test_top_terms_by_label_brute_force(spark):
     df = spark.createDataFrame(docs, "id string, label double, text string")
     got = {(r["label"], r["rank"]): (r["term"], r["n"], r["docs"]) for r in FT.top_terms_by_label(df, 2).collect()}
     assert got == {(1.0, 1): ("cat", 2, 1), (1.0, 2): ("dog", 2, 2), (0.0, 1): ("fish", 3, 1), (0.0, 2): ("cat", 1, 1)}
+
+
+def test_cut_tree_errs_like_trees_grown_to_each_depth(spark, data_root):
+    sample = models.sine_sample(read_table(spark, f"{data_root}/sf0.001", "events"))
+    sample = VectorAssembler(inputCols=["x"], outputCol="features").transform(sample).persist()
+    train, held = sample.where("train"), sample.where("not train")
+    deep = ML.regression_tree(9).fit(train)
+    for df in (train, held):
+        alone = []
+        for depth in (1, 3, 9):
+            scored = ML.regression_tree(depth).fit(train).transform(df)
+            alone.append(scored.agg(F.avg(F.pow(F.col("prediction") - F.col("y"), 2))).first()[0])
+        assert ML.errors_by_depth(deep, df, (1, 3, 9)) == pytest.approx(alone, rel=1e-9)
+    assert ML.errors_by_depth(deep, held.limit(0), (1, 2)) == [None, None]
+    sample.unpersist()

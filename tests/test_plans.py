@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pageloom.functions.text import ascii_strip, clean_text, drop_empty, id_from_path, terms, words
+from pageloom.operators import features
+from pageloom.operators import links as LK
 from pageloom.operators import records as R
 from pageloom.plans import labels, links, scores
 from pageloom.sources.tables import read_table
@@ -40,3 +42,15 @@ def test_no_nested_loop_joins(spark, data_root):
 def test_run_filter_reaches_the_scan(spark, data_root):
     plan = _plan(scores.accuracy(spark, f"{data_root}/sf0.001", run="forest_h20_t10_d4"))
     assert "EqualTo(run_name,forest_h20_t10_d4)" in plan
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    records = spark.createDataFrame([("1", "b a b the"), ("2", None), ("3", "")], "id string, text string")
+    counts = features.term_counts(records)
+    assert "Exchange" not in _plan(counts) and {tuple(r) for r in counts.collect()} == {("1", "b", 2)}
+
+
+def test_links_need_no_python_after_parsing(spark, data_root):
+    records = R.current_records(read_table(spark, f"{data_root}/sf0.001", "page_files"))
+    for df in (LK.link_parts(records), LK.third_party_links(records)):
+        assert "EvalPython" not in _plan(df)

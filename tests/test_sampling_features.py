@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pageloom.functions.text import english_stop_words
 from pageloom.operators import features as FT
 from pageloom.operators import sampling as S
+from pageloom.operators.ordering import latest_rows
 
 
 def _labelled(spark, n=600, pos_every=7):
@@ -24,8 +26,8 @@ def test_draws_do_not_depend_on_partitioning(spark):
     a = _labelled(spark)
     b = a.repartition(7).orderBy(F.rand(3))
     for f in (lambda d: S.assign_split(d, [0.7, 0.3], 5), lambda d: S.assign_fold(d, 3, 5),
-              lambda d: S.stratified_folds(d, 3, 5, buckets=4), lambda d: S.bootstrap_sample(d, {0: 1.0, 1: 2.5}, 5),
-              lambda d: S.stratified_sample_exact(d, {0: 0.3, 1: 0.5}, 5, buckets=4)):
+              lambda d: S.stratified_folds(d, 3, 5), lambda d: S.bootstrap_sample(d, {0: 1.0, 1: 2.5}, 5),
+              lambda d: S.stratified_sample_exact(d, {0: 0.3, 1: 0.5}, 5, ranges=4)):
         assert _rows(f(a), f(a).columns) == _rows(f(b), f(a).columns)
 
 
@@ -40,7 +42,7 @@ def test_split_sizes_and_independence(spark):
 
 def test_stratified_folds_balanced(spark):
     d = _labelled(spark, 601)
-    f = S.stratified_folds(d, 3, 9, buckets=5).groupBy("label", "fold").count().collect()
+    f = S.stratified_folds(d, 3, 9).groupBy("label", "fold").count().collect()
     by = {}
     for r in f:
         by.setdefault(r["label"], []).append(r["count"])
@@ -51,7 +53,7 @@ def test_stratified_folds_balanced(spark):
 def test_exact_sample_counts(spark):
     d = _labelled(spark, 601)
     n1 = d.where("label = 1").count()
-    got = {r["label"]: r["count"] for r in S.stratified_sample_exact(d, {0: 0.25, 1: 0.5}, 3, buckets=6).groupBy("label").count().collect()}
+    got = {r["label"]: r["count"] for r in S.stratified_sample_exact(d, {0: 0.25, 1: 0.5}, 3, ranges=6).groupBy("label").count().collect()}
     assert got[1.0] == math.ceil(0.5 * n1) and got[0.0] == math.ceil(0.25 * (601 - n1))
 
 
@@ -171,3 +173,12 @@ def test_bootstrap_counts_match_plain_python(spark):
         if c > 0:
             want[r["id"]] = c
     assert got == want
+
+
+def test_latest_rows_settle_ties_by_the_rest(spark):
+    day = [dt.datetime(2026, 1, d) for d in (1, 2)]
+    rows = [("a", day[0], 200, "x"), ("a", day[1], 200, None), ("b", None, 500, "z"), ("b", day[0], 200, "p"), ("b", day[0], 200, "q"),
+            ("b", day[0], 200, "q"), ("c", None, 404, None), ("c", None, 200, "w"), (None, day[0], 200, "n"), (None, day[1], 200, "m")]
+    df = spark.createDataFrame(rows, "url string, at timestamp_ntz, status int, html string")
+    got = {tuple(r) for r in latest_rows(df, "url", "at", ["status", "html"]).collect()}
+    assert got == {("a", day[1], 200, None), ("b", day[0], 200, "q"), ("c", None, 404, None), (None, day[1], 200, "m")}
