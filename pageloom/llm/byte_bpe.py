@@ -66,7 +66,7 @@ def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     step, begins = np.zeros((16, 8), np.uint8), np.ones((8, 16), bool)
     plain = {LETTER: IN_LETTERS, DIGIT: IN_DIGITS, OTHER: IN_OTHER, BLANK: IN_BLANK, LAST_BLANK: FRESH,
-             LAST_SPACE: LEAD, SHORT_QUOTE: TAIL1, LONG_QUOTE: TAIL2}
+             LAST_SPACE: LEAD, SHORT_QUOTE: TAIL1, LONG_QUOTE: TAIL2}
     for kind, state in plain.items():
         step[kind] = step[kind + 8] = state
     for kind, state in ((LETTER, IN_LETTERS), (DIGIT, IN_DIGITS), (OTHER, IN_OTHER)):

@@ -78,7 +78,7 @@ def store_blocks(docs: DataFrame) -> DataFrame:
         T.StructField("doc_id", docs.schema["doc_id"].dataType),
         *T.StructType.fromDDL("text binary, digest binary, block long, row int, place int, twin boolean").fields,
         T.StructField("sent", T.ArrayType(T.StructType.fromDDL(MESSAGE))),
-    ])
+    ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.schema([("owner", pa.int32()), ("start", pa.int32()), ("count", pa.int32()), ("shift", pa.int32()), ("code", pa.binary())])

@@ -78,7 +78,7 @@ def source_targets(sizes: DataFrame, share: float = 1.5, weights: Sequence[float
     weighed = sources.select(
         "*", F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int")).alias("weight"),
         (F.col("source_size") * most).alias("limit"),
-    )
+    )
     filling = Window.orderBy(F.col("limit") / F.col("weight"), "source_key")
     before, on = filling.rowsBetween(Window.unboundedPreceding, -1), filling.rowsBetween(0, Window.unboundedFollowing)
     rate = (F.sum("source_size").over(Window.partitionBy()) * share - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum(

@@ -253,7 +253,7 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2_000, share: int
     tail = named.select(F.col("id").alias("b"), "word1", "word2", F.col("n2").alias("n_last"), F.col("n").alias("n_tail"))
     three = triples.join(head, "a").join(tail.withColumnRenamed("word1", "middle"), "b")
     cuts = [F.struct(_score(F.col("n"), F.col(x), F.col(y)).alias("score"), F.lit(k).alias("k"), F.col(x).alias("l"), F.col(y).alias("r"))
-            for k, (x, y) in enumerate([("n_first", "n_tail"), ("n_head", "n_last")])]
+            for k, (x, y) in enumerate([("n_first", "n_tail"), ("n_head", "n_last")])]
     phrase = F.concat_ws(" ", "word1", "middle", "word2").alias("phrase")
     three = three.select("lang", phrase, F.col("n").alias("a"), F.least(*cuts).alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 

@@ -32,7 +32,7 @@ def _repeated_words(windows: Column) -> Column:
     def starts(by_hash: Column) -> Column:
         n = F.greatest(F.lit(0), F.size(by_hash) - F.lit(1))
         twins = F.zip_with(F.slice(by_hash, F.lit(1), n), F.slice(by_hash, F.lit(2), n), lambda a, b: F.when(
-            a["hash"] == b["hash"], F.array(a["at"], b["at"])))
+            a["hash"] == b["hash"], F.array(a["at"], b["at"])))
         return F.sort_array(F.array_distinct(F.flatten(F.filter(twins, lambda t: t.isNotNull()))))
 
     def covered(at: Column) -> Column:
@@ -96,7 +96,7 @@ def at_most(k: Column, n: Column, rate: float) -> Column:
         lambda at, i: let(at["term"] * i / (n - i + 1) * F.lit((1 - rate) / rate), lambda term: F.struct(
             term.alias("term"), (at["total"] + term).alias("total"))),
         lambda at: at["total"],
-    )
+    )
     return F.when(k >= n * rate, F.lit(1.0)).otherwise(F.exp(first) * rest)
 
 
@@ -110,7 +110,7 @@ def proven_cutoffs(labelled: DataFrame, allowed: float = 0.1, chance: float = 0.
     rule = F.explode(F.array(*[
         F.struct(F.lit(name).alias("rule"), F.array(*map(F.lit, cuts)).alias("cuts"), F.col(name).alias("share"))
         for name, cuts in CUTOFFS.items()
-    ]))
+    ]))
     judged = labelled.where(~base_failed() & F.col("quality").isin(0, 1)).select(
         stratum().alias("stratum"), "quality", rule.alias("r")
     )

@@ -24,7 +24,7 @@ def add_sketch(docs: DataFrame, text: str, sketch: str, k: int = K, shingle: int
     """
     hashed = let(F.transform(words(F.col(text)), lambda w: F.xxhash64(w)), lambda w: F.when(
         F.size(w) >= shingle, shingle_hashes(w, shingle)
-    ).when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.slice(w, 1, 0)))
+    ).when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.slice(w, 1, 0)))
     return docs.withColumn(sketch, F.slice(F.sort_array(F.array_distinct(hashed)), 1, k))
 
 

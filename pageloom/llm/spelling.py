@@ -245,7 +245,7 @@ def spelling_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     near = words.select("word", "n").join(near_words(words), "word", "left").select(
         "word", F.when(is_form, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(is_form, F.col("near_n")).alias("form_n"),
-    )
+    )
     near = stored(near, "near-words")
     roots = stored(near.where("form IS NOT NULL").select("word", F.col("form").alias("root")), "word-roots")
     while True:  # each step doubles the links followed, and counts grow along them, so few steps are needed

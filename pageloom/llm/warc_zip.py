@@ -194,7 +194,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 page_id, refers_to = (x and x.removeprefix("<urn:page:").removesuffix(">") or None for x in ids)
                 kind = fields["WARC-Type"]
                 rows.append((page_id, fields.get("WARC-Target-URI"), kind, refers_to, payload if kind == "response" else None,
-                             fields["WARC-Payload-Digest"].removeprefix("sha256:"), int(fields["WARC-Payload-Length"])))
+                             fields["WARC-Payload-Digest"].removeprefix("sha256:"), int(fields["WARC-Payload-Length"])))
                 if len(rows) == 500:
                     yield batch_of(rows)
                     rows = []

@@ -229,5 +229,5 @@ def test_empty_tables_give_empty_results(docs, spark, ranks, scratch):
         quality_model.score_quality(none, model), sketches.add_sketch(none, "text", "made"), byte_bpe.encode_documents(none, ranks),
         quality_rules.judge(counted, quality_rules.proven_cutoffs(counted.join(labels, "doc_id"))),
         token_shards.write_token_shards(none, ranks, f"file://{scratch}/none"),
-    ]
+    ]
     assert [r.count() for r in results] == [0] * len(results)
