@@ -27,7 +27,7 @@ from pageloom.llm.text import stored
 from pageloom.session import ship_package
 
 #: Words or pairs that are broadcast at a time, and bytes of text in a shard (more if a text is longer).
-PIECE, SHARD = 1_000_000, 8_000_000
+PIECE, SHARD = 1_000_000, 2_000_000
 #: Bits of the lower half of a word's number in a trie, and positions that go through it together.
 HALF, STEP = 9, 200_000
 #: What splits a text into pieces, which phrases don't cross, and what separates the words of a piece.
