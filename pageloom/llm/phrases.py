@@ -27,7 +27,7 @@ from pageloom.llm.text import stored
 from pageloom.session import ship_package
 
 #: Words or pairs that are broadcast at a time, and bytes of text in a shard (more if a text is longer).
-PIECE, SHARD = 1_000_000, 2_000_000
+PIECE, SHARD = 1_000_000, 8_000_000
 #: Bits of the lower half of a word's number in a trie, and positions that go through it together.
 HALF, STEP = 9, 200_000
 #: What splits a text into pieces, which phrases don't cross, and what separates the words of a piece.
@@ -211,7 +211,9 @@ def count_candidates(texts: DataFrame, least: int, tries: list | None = None) ->
                 codes, n = np.unique(states[at].astype(np.int64) << 32 | states[at + 1], return_counts=True)
                 yield from pa.table([codes, n], names=["code", "n"]).to_batches(max_chunksize=100_000)
 
-    sums = texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # shards have few candidates in common, so these are shuffled first: one large hash table a task would gain little
+    found = texts.mapInArrow(run, "code long, n long").repartition("code")
+    sums = found.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return sums.select(F.shiftright("code", 32).alias("a"), F.col("code").bitwiseAND(F.lit((1 << 32) - 1)).alias("b"), "n")
 
 
