@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pageloom.llm.files import file_system
 from pageloom.llm.text import stored
 from pageloom.session import ship_package
 
@@ -93,7 +93,7 @@ def write_token_shards(
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, inner = fs.FileSystem.from_uri(folder)
+        system, inner = file_system(folder)
         system.create_dir(inner, recursive=True)
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
         out, shard, at, part = None, None, 0, ""
@@ -129,7 +129,7 @@ def write_token_shards(
 
 def read_rows(folder: str, shard: int, row: int = 0, row_tokens: int = 1024, kind: str = "<u2") -> Iterator[np.ndarray]:
     """The rows of a shard from a given one on; a reader that stopped goes on at the row after its last."""
-    system, inner = fs.FileSystem.from_uri(folder)
+    system, inner = file_system(folder)
     stride = row_tokens * np.dtype(kind).itemsize
     with system.open_input_file(f"{inner}/shard-{shard:08d}.bin") as file:
         for start in range(row * stride, file.size(), stride):

@@ -16,16 +16,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageloom.llm.files import file_system
 from pageloom.llm.text import stored
 from pageloom.session import new_output_dir, ship_package
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.txt"
-#: Bytes of records per package, and per range that one task reads at a time.
-PACKAGE_BYTES, RANGE_BYTES = 256 << 20, 8 << 20
+#: Bytes of records per package, and per range that is read at a time; ranges per task once all cores have work.
+PACKAGE_BYTES, RANGE_BYTES, TASK_RANGES = 256 << 20, 4 << 20, 32
 #: Payloads shorter than this are always written in full.
 LEAST_SHARED = 100
 
@@ -41,7 +41,7 @@ class Member:
 
 
 def _open(path: str):
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = file_system(path)
     return system.open_input_file(inner)
 
 
@@ -128,7 +128,8 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     """Write every row of pages (page_id, url, html) as a record into packages under folder; returns their paths.
 
     Of pages with equal payloads of at least LEAST_SHARED bytes, the one with the smallest page_id is written in full and
-    the others refer to it; repeated rows of that page are in full too. The payload is the html in UTF-8, empty for null.
+    the others refer to it; repeated rows of that page are in full too, and so are pages without a page_id, which are read
+    back without one. The payload is the html in UTF-8, empty for null.
     Tasks write files of new names, and only those of finished tasks are listed, so lost or repeated tasks do no harm.
     """
     ship_package(pages.sparkSession)
@@ -143,7 +144,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, inner = fs.FileSystem.from_uri(folder)
+        system, inner = file_system(folder)
         system.create_dir(inner, recursive=True)
         items = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         item = next(items, None)
@@ -165,7 +166,8 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
 
 def read_packages(packages: DataFrame) -> DataFrame:
     """All records of the packages whose paths are in the column path: page_id, url, record_type, refers_to, payload,
-    and payload_digest and payload_bytes as the record states them. A revisit's payload is null."""
+    and payload_digest and payload_bytes as the record states them. A revisit's payload is null. The number of reading
+    tasks follows the bytes of all records."""
     ship_package(packages.sparkSession)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +176,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 found = members(file)
                 if not all(name in found and found[name].plain for name in (RECORDS, INDEX)):
                     raise ValueError(f"{path}: archive and index must be stored without compression")
-                lines = _read(file, found[INDEX].start, found[INDEX].size).decode().splitlines()
+                lines = _read(file, found[INDEX].start, found[INDEX].size).decode().split("\n")[:-1]
                 ranges: list[list[int]] = []
                 for start, size in (map(int, line.split(" ", 2)[:2]) for line in lines):
                     if not ranges or ranges[-1][1] + size > RANGE_BYTES:
@@ -206,9 +208,10 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
     text = [(c, pa.string()) for c in ("page_id", "url", "record_type", "refers_to")]
     schema = pa.schema([*text, ("payload", pa.binary()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64())])
-    ranges = packages.select("path").mapInArrow(locate, "path string, start long, size long")
+    ranges = stored(packages.select("path").mapInArrow(locate, "path string, start long, size long"), "record-ranges")
+    n, cores = ranges.count(), packages.sparkSession.sparkContext.defaultParallelism
     columns = "page_id string, url string, record_type string, refers_to string, payload binary, payload_digest string, payload_bytes long"
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(read, columns)
+    return ranges.repartition(max(1, min(n, 4 * cores), n // TASK_RANGES)).mapInArrow(read, columns)
 
 
 def archive_round_trip(spark: SparkSession, pages: DataFrame, folder: str | None = None) -> DataFrame:
