@@ -140,7 +140,6 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The rows of docs as often as the mix takes them, all columns kept. A text should occur once under its doc_id, or
     without one; rows that share both are all taken as often as the one taken most. Texts without words are never taken."""
     mixed = mix(docs.select(row_key().alias("doc_id"), "source", "text"), **settings).where("copies > 0 AND size > 0")
-    copies = mixed.groupBy(F.col("doc_id").alias("_taken_key")).agg(F.max("copies").cast("int").alias("_copies"))
-    joined = docs.withColumn("_row_key", row_key()).join(copies, F.col("_row_key") == F.col("_taken_key"))
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    copies = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").cast("int").alias("copies"))
+    joined = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(copies, "key")
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -54,23 +54,19 @@ def add_statistics(docs: DataFrame) -> DataFrame:
     """
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counted = (
-        docs.withColumn("_words", words(F.col("text")))
-        .withColumn("_lines", lines)
-        .withColumn("_joined", F.array_join("_words", ""))
-        .withColumn("_windows", shingle_hashes(F.transform("_words", lambda w: F.xxhash64(w)), WINDOW_WORDS))
-        .withColumn("n_words", F.size("_words").cast("long"))
-        .withColumn("word_chars", F.length("_joined").cast("long"))
-        .withColumn("n_symbols", F.col("word_chars") - F.length(F.regexp_replace("_joined", "[#*$%&|<>]+", "")))
-        .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .withColumn("n_repeat_words", _repeated_words(F.col("_windows")).cast("long"))
+        docs.select(F.struct("*").alias("row"), words(F.col("text")).alias("words"), lines.alias("lines"))
+        .withColumn("joined", F.array_join("words", ""))
+        .withColumn("windows", shingle_hashes(F.transform("words", lambda w: F.xxhash64(w)), WINDOW_WORDS))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .withColumn("word_chars", F.length("joined").cast("long"))
+        .withColumn("n_symbols", F.col("word_chars") - F.length(F.regexp_replace("joined", "[#*$%&|<>]+", "")))
+        .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
+        .withColumn("n_repeat_words", _repeated_words(F.col("windows")).cast("long"))
     )
     chars = F.greatest(F.col("word_chars"), F.lit(1))
-    capitals = F.col("word_chars") - F.length(F.regexp_replace("_joined", r"\p{Lu}+", ""))
-    return (
-        counted.withColumn("symbol_share", F.col("n_symbols") / chars)
-        .withColumn("capital_share", capitals / chars)
-        .drop("_words", "_lines", "_joined", "_windows")
-    )
+    capitals = F.col("word_chars") - F.length(F.regexp_replace("joined", r"\p{Lu}+", ""))
+    shares = [(F.col("n_symbols") / chars).alias("symbol_share"), (capitals / chars).alias("capital_share")]
+    return counted.select("row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *shares)
 
 
 def base_failed() -> Column:

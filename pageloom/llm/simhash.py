@@ -200,6 +200,6 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataF
     Unlike texts are all kept, also if they share an id or have none.
     """
     groups = near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), shingle, max_bits)
-    kept = groups.select(F.col("component_id").alias("_kept_key")).distinct()
-    keyed = docs.withColumn("_row_key", row_key())
-    return keyed.join(kept, F.col("_row_key") == F.col("_kept_key"), "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    kept = groups.select(F.col("component_id").alias("key")).distinct()
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -132,6 +132,12 @@ def test_rule_counts_follow_their_definition(docs):
         assert tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
 
 
+def test_rule_counts_leave_other_columns_alone(docs):
+    counted = quality_rules.add_statistics(docs)
+    assert counted.columns[: len(docs.columns)] == docs.columns
+    assert {(r["_words"], r["slot"]) for r in counted.collect()} == {(r["_words"], r["slot"]) for r in docs.collect()}
+
+
 def test_exact_binomial_bound(spark):
     from math import comb
 
