@@ -18,15 +18,22 @@ def page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_files")
 
 
+def stored_records(spark: SparkSession) -> DataFrame | None:
+    """The current records of the table that the session setting RECORDS_TABLE names, if it names one."""
+    table = spark.conf.get(RECORDS_TABLE, None)
+    return RecordStore(spark, table).current().select(OUTPUT) if table else None
+
+
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per file id: the latest fetch, parsed (see operators.records).
+    """One record per file id: the latest fetch, parsed (see operators.records), or the stored records if there are any."""
+    stored = stored_records(spark)
+    return R.current_records(page_files(spark, data_dir)) if stored is None else stored
 
-    If the session setting RECORDS_TABLE names a stored records table, its records are read and nothing is parsed.
-    """
-    table = spark.conf.get(RECORDS_TABLE, None)
-    if table:
-        return RecordStore(spark, table).current().select(OUTPUT)
-    return R.current_records(page_files(spark, data_dir))
+
+def current_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id and url of every record that current_records returns; nothing is parsed for it."""
+    stored = stored_records(spark)
+    return R.current_urls(page_files(spark, data_dir)) if stored is None else stored.select("id", "url")
 
 
 def parsed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +42,9 @@ def parsed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per labelled id: label (null on conflict), row count, conflict flag, stored-page flag."""
-    return L.dedupe_labels(parsed_labels(spark, data_dir), page_files(spark, data_dir))
+    """One row per labelled id: label (null on conflict), row count, conflict flag, and whether it has a record."""
+    stored = stored_records(spark)
+    return L.dedupe_labels(parsed_labels(spark, data_dir), page_files(spark, data_dir) if stored is None else stored)
 
 
 def labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:

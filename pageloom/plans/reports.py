@@ -48,7 +48,7 @@ def ad_host_candidates(spark: SparkSession, data_dir: str, policy: str = "defaul
     already cover the host.
     """
     known = _known_labels(spark, data_dir)
-    addressed = R.current_urls(C.page_files(spark, data_dir)).where(F.col("url").isNotNull())
+    addressed = C.current_urls(spark, data_dir).where(F.col("url").isNotNull())
     average = addressed.join(known, "id").agg(F.avg(F.col("label"))).first()[0]
     records = C.current_records(spark, data_dir).join(known, "id")
     linked = LK.linked_hosts(records, ["id", "label"]).groupBy("id", "label", F.col("link_host").alias("host"))
@@ -67,7 +67,7 @@ def ad_host_candidates(spark: SparkSession, data_dir: str, policy: str = "defaul
 def model_errors_by_site(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
     """Wrongly flagged and missed sponsored pages of a scoring run per site host (null: page without address)."""
     rows = S.scored(spark, data_dir, run).where(F.col("p").isNotNull())
-    urls = R.current_urls(C.page_files(spark, data_dir))
+    urls = C.current_urls(spark, data_dir)
     sites = rows.join(urls, "id", "left").select("y", "p", LK.page_host("url").alias("host")).groupBy("host")
     errors = sites.agg(
         F.count(F.lit(1)).alias("n"),

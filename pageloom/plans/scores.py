@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pageloom.operators import metrics as M
 from pageloom.plans import common as C
 from pageloom.plans.labels import DEDUPED_LABELS_SQL as C_DEDUPED
+from pageloom.session import materialize
 from pageloom.sources.tables import read_table
 
 DEFAULT_RUN = M.DEFAULT_RUN
@@ -76,7 +77,7 @@ def mean_squared_error(spark: SparkSession, data_dir: str, run: str = DEFAULT_RU
 
 def model_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs side by side; runs without scored rows appear with n = 0 and null metrics."""
-    rows = scored(spark, data_dir, None).persist()
+    rows = materialize(scored(spark, data_dir, None))
     runs = read_table(spark, data_dir, "page_scores").select("run_name").distinct()
     g = ["run_name"]
     dec = M.decision_metrics(M.confusion_counts(rows, g)).select("run_name", "n", "positives", "accuracy", "precision", "recall")

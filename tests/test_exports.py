@@ -39,6 +39,14 @@ def test_avro_round_trip(spark, data_root, scratch):
     assert _multiset(back, back.columns) == _multiset(direct, back.columns)
 
 
+def test_no_avro_is_written_for_records_that_break_the_schema(spark, data_root, scratch, monkeypatch):
+    extract = R.extract_records
+    monkeypatch.setattr(R, "extract_records", lambda files: extract(files).withColumn("links", F.array(F.lit(None).cast("string"))))
+    with pytest.raises(ValueError, match="nothing written"):
+        pages.publish_records_avro(spark, f"{data_root}/sf0.001", out_dir=f"{scratch}/avro")
+    assert not os.path.exists(f"{scratch}/avro")
+
+
 def test_libsvm_round_trip(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
     back = models.export_libsvm(spark, d, out_dir=f"{scratch}/svm")

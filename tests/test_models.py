@@ -113,3 +113,17 @@ def test_cut_tree_errs_like_trees_grown_to_each_depth(spark, data_root):
         assert ML.errors_by_depth(deep, df, (1, 3, 9)) == pytest.approx(alone, rel=1e-9)
     assert ML.errors_by_depth(deep, held.limit(0), (1, 2)) == [None, None]
     sample.unpersist()
+
+
+def test_sweep_names_every_network_and_its_loss(spark, data_root):
+    rows = models.digit_architecture_sweep(spark, f"{data_root}/sf0.001", iterations=2).collect()
+    assert len({r["run"] for r in rows}) == len(rows) == 12
+    assert {(r["learning_rate"], r["hidden"], r["width"]) for r in rows} == {(a, h, w) for a in (1e-3, 1e-4, 1e-5) for h in (1, 2) for w in (32, 64)}
+    assert all(0 < r["final_loss"] < 10 and 0 <= r["validation_accuracy"] <= 1 for r in rows)
+
+
+def test_forest_comparison_tells_settings_apart(spark, data_root):
+    rows = models.forest_settings_comparison(spark, f"{data_root}/sf0.01", rates=(0.5, 1.0), subsets=("all",)).collect()
+    assert [(r["subsampling_rate"], r["feature_subset"]) for r in rows] == [(0.5, "all"), (1.0, "all")]
+    assert all(r["train_area_under_pr"] > 0.5 and 0 <= r["test_area_under_pr"] <= 1 for r in rows)
+    assert rows[0]["train_area_under_pr"] != rows[1]["train_area_under_pr"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pageloom.operators import html as H
 from pageloom.operators import records as R
@@ -174,3 +175,24 @@ def test_jobs_read_a_stored_records_table_without_parsing(spark, data_root, scra
         assert [sorted(map(str, job(spark, d).collect())) for job in jobs] == parsed
     finally:
         spark.conf.unset(C.RECORDS_TABLE)
+
+
+def test_counts_labels_and_addresses_follow_the_stored_records(spark, data_root, scratch):
+    from pageloom.plans import common as C
+    from pageloom.plans import pages
+
+    d, day = f"{data_root}/sf0.001", dt.datetime(2026, 1, 5)
+    labelled = sorted(r["id"] for r in C.deduped_labels(spark, d).where("in_pages").collect())
+    rows = [(f"9/{labelled[0]}_raw_html.txt", "http://a.example/", day, "<p>timber roof</p>"), ("9/none7_raw_html.txt", None, day, "<p>timber wall</p>")]
+    store = RecordStore(spark, f"{scratch}/two")
+    store.merge(_files(spark, rows))
+    urls = {r["path"]: r["url"] for r in store.current().collect()}
+    spark.conf.set(C.RECORDS_TABLE, store.root)
+    try:
+        weights = {r["term"]: r["idf"] for r in pages.tfidf_terms(spark, d).select("term", "idf").distinct().collect()}
+        assert weights["timber"] == 0 and abs(weights["roof"] - math.log(2)) < 1e-9
+        assert urls == {r[0]: r[1] for r in rows}
+        assert sorted(r["url"] or "" for r in C.current_urls(spark, d).collect()) == ["", "http://a.example/"]
+        assert [r["id"] for r in C.deduped_labels(spark, d).where("in_pages").collect()] == [labelled[0]]
+    finally:
+        spark.conf.unset(C.RECORDS_TABLE)
