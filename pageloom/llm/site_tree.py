@@ -4,9 +4,9 @@ The pages of a host share templates. Their element trees are merged: branches (c
 or nav) on the same path of tags and classes become one node of the site's tree, which counts the layouts and the
 texts seen there. A node's importance is the normalised entropy of both: content differs from page to page,
 template parts repeat. Pages of a host that read the same count once, so that copies don't pass for a template.
-Elements that say what they are count as such: article and main have importance 1; menus, headers, footers, side
-bars, notices, adverts, forms and comments have 0. A page's text is its article without such furniture. If it marks
-none, it is the whole page without the branches of low importance and all below them.
+What pages say of a branch weighs more than its entropy: what lies in an article or main element is important; menus,
+headers, footers, side bars, notices, adverts, forms and comments are not, nor is what surrounds an article. A page's
+text is the page without the branches that are of low importance in its site's tree, and all below them but articles.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ FURNITURE_NAMES = frozenset(
 ROOT, PLAIN = 0, -1
 #: Branches seen less often on a host, and hosts above which their nodes are joined instead of sent to every task.
 LEAST_SEEN = 5
+#: Weight of what pages say of a branch in its importance; entropy has the rest.
+SAID_WEIGHT = 0.75
 BROADCAST_HOSTS = 200_000
 
 
@@ -125,31 +127,44 @@ def read_page(page: str) -> tuple[list[tuple], list[tuple[int, str]]]:
     return branches, pieces
 
 
+def tree_nodes(branches: list[tuple]) -> list[tuple[int, int | None]]:
+    """The node of the site's tree that each branch of a page belongs to, and what the page says of it: 1 for a part of
+    its article, 0 for furniture and what surrounds an article, None if it says nothing. Such branches have different nodes."""
+    marked = any(b[1] == 1 for b in branches)
+    nodes, furniture = [], []
+    for node, role, parent, main, _ in branches:
+        furniture.append(role == 0 or bool(furniture) and furniture[parent])
+        said = 0 if furniture[-1] else int(main) if marked else None
+        nodes.append((node if said is None else node ^ (said + 1), said))
+    return nodes
+
+
 def page_nodes(page: str) -> tuple[int, list[tuple[int, int | None, int, int | None]]]:
-    """A hash of all that a page shows, and (node, role, hash of its layout, hash of its own text or None) of its branches."""
+    """A hash of all that a page shows, and (node, what the page says of it, hash of its layout, hash of its own text or
+    None) of its branches."""
     branches, pieces = read_page(page)
     own = [[] for _ in branches]
     for branch, piece in pieces:
         own[branch].append(piece)
     texts = [" ".join("".join(x).split()) for x in own]
     signed = lambda s: xxhash.xxh64_intdigest(s) - (1 << 63)
-    nodes = [(b[0], b[1], signed("|".join(b[4])), signed(t) if t else None) for b, t in zip(branches[1:], texts[1:])]
-    return signed(repr((texts[0], nodes))), nodes
+    nodes = [(*n, signed("|".join(b[4])), signed(t) if t else None) for n, b, t in zip(tree_nodes(branches), branches, texts)]
+    return signed(repr(nodes)), nodes
 
 
 def page_text(page: str, cut: set[int]) -> str:
-    """Text of a page's article without furniture, or of a page that marks none without the branches on the nodes of cut.
-    If that leaves nothing, only furniture is cut."""
+    """Text of a page without the branches on the nodes of cut and all below them but articles, which stand for themselves.
+    If that leaves nothing, only what the page itself calls unimportant is cut."""
     branches, pieces = read_page(page)
-    marked = any(b[1] == 1 for b in branches)
+    nodes = tree_nodes(branches)
 
     def left(gone) -> str:
-        alive = [True]
-        for b in branches[1:]:
-            alive.append(alive[b[2]] and not gone(b))
-        return " ".join("".join(p for k, p in pieces if alive[k] and (branches[k][3] or not marked)).split())
+        alive = [not gone(*nodes[0])]
+        for (_, role, parent, *_), node in zip(branches[1:], nodes[1:]):
+            alive.append((alive[parent] or role == 1) and not gone(*node))
+        return " ".join("".join(p for k, p in pieces if alive[k]).split())
 
-    return not marked and left(lambda b: b[1] == 0 or b[0] in cut) or left(lambda b: b[1] == 0)
+    return left(lambda node, said: node in cut) or left(lambda node, said: said == 0)
 
 
 def low_importance_nodes(pages: DataFrame, least: float = 0.3) -> DataFrame:
@@ -162,24 +177,24 @@ def low_importance_nodes(pages: DataFrame, least: float = 0.3) -> DataFrame:
             for page in batch.column(1):
                 told, nodes = page_nodes(page.as_py() or "")
                 shown.append(told)
-                # what an element says of itself needs no counting
-                flat += [n if n[1] is None else (*n[:2], None, None) for n in nodes]
+                flat += nodes
                 ends.append(len(flat))
             columns = [pa.array(c, t) for c, t in zip(zip(*flat) if flat else [()] * 4, (pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
-            nodes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["node", "role", "layout", "text"]))
+            nodes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["node", "said", "layout", "text"]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shown, pa.int64()), nodes], names=["host", "shown", "nodes"])
 
-    branches = "array<struct<node: long, role: int, layout: long, text: long>>"
+    branches = "array<struct<node: long, said: int, layout: long, text: long>>"
     seen = pages.select("host", "html").mapInArrow(run, f"host string, shown long, nodes {branches}").distinct()
-    each = seen.select("host", F.inline("nodes")).unpivot(["host", "node", "role"], ["layout", "text"], "kind", "value")
-    values = each.where("role IS NOT NULL OR value IS NOT NULL").groupBy("host", "node", "role", "kind", "value").agg(F.count("*").alias("n"))
+    each = seen.select("host", F.inline("nodes")).unpivot(["host", "node", "said"], ["layout", "text"], "kind", "value")
+    values = each.where("value IS NOT NULL").groupBy("host", "node", "said", "kind", "value").agg(F.count("*").alias("n"))
     # entropy of the shares n / all, over its largest possible value log(all)
-    spread = values.groupBy("host", "node", "role", "kind").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("same"))
+    spread = values.groupBy("host", "node", "said", "kind").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("same"))
     entropy = F.when(F.col("all") < LEAST_SEEN, 1.0).otherwise(1 - F.col("same") / (F.col("all") * F.log("all")))
     of = lambda kind: F.max(F.when(F.col("kind") == kind, entropy))
-    nodes = spread.groupBy("host", "node").agg(F.min("role").alias("role"), of("layout").alias("layout"), of("text").alias("text"))
+    nodes = spread.groupBy("host", "node", "said").agg(of("layout").alias("layout"), of("text").alias("text"))
     # a branch without text of its own is judged by the branches in it
-    importance = F.coalesce(F.col("role").cast("double"), 0.1 * F.col("layout") + 0.9 * F.col("text"), F.lit(1.0))
+    entropy = F.coalesce(0.1 * F.col("layout") + 0.9 * F.col("text"), F.lit(1.0))
+    importance = F.when(F.col("said").isNull(), entropy).otherwise(SAID_WEIGHT * F.col("said") + (1 - SAID_WEIGHT) * entropy)
     return nodes.where(importance < least).groupBy("host").agg(F.collect_list("node").alias("nodes"))
 
 

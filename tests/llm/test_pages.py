@@ -105,6 +105,16 @@ def test_entropy_cuts_nothing_inside_an_article(spark):
     assert got == {i: f"Head {i} " + ("Same body" if i else "Another") for i in range(9)}
 
 
+def test_the_tree_of_a_site_decides_on_pages_that_mark_an_article(spark):
+    page = "<body>Skip<nav>Menu</nav><article><h1>Head {0}</h1><div>Body {0}</div><aside>See also</aside></article><footer>End {0}"
+    rows = [(i, "http://s.example", page.format(i), "d", "s.example") for i in range(9)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    (tree,) = site_tree.low_importance_nodes(frame).collect()
+    for r in rows:
+        assert site_tree.page_text(r[2], set(tree["nodes"])) == f"Head {r[0]} Body {r[0]}"
+        assert site_tree.page_text(r[2], set()) == f"Skip Menu Head {r[0]} Body {r[0]} See also End {r[0]}"
+
+
 def test_dirty_pages_take_linear_time():
     import time
 
