@@ -146,9 +146,9 @@ def one_hot(digits: DataFrame) -> DataFrame:
 def scale_rows(digits: DataFrame, invert: bool = True, to_bytes: bool = False) -> DataFrame:
     """Min-max scale each image by its own range; a constant image scales to zeros."""
     px = F.col("pixels")
-    lo, hi = F.array_min(px).cast("double"), F.array_max(px).cast("double")
+    ends = F.struct(F.array_min(px).cast("double").alias("lo"), F.array_max(px).cast("double").alias("hi"))
 
-    def one(x):
+    def one(x, lo, hi):
         s = F.when(hi > lo, (x.cast("double") - lo) / (hi - lo)).otherwise(F.lit(0.0))
         if invert:
             s = F.lit(1.0) - s
@@ -156,7 +156,9 @@ def scale_rows(digits: DataFrame, invert: bool = True, to_bytes: bool = False) -
             s = F.floor(s * 255).cast("double")
         return s
 
-    return digits.select("digit_id", F.transform(px, one).alias("values"))
+    # as an array's only element, the range is computed once an image instead of once a pixel
+    scaled = F.transform(F.array(ends), lambda r: F.transform(px, lambda x: one(x, r["lo"], r["hi"])))
+    return digits.select("digit_id", scaled[0].alias("values"))
 
 
 def categorical_slots(digits: DataFrame, max_categories: int = 2) -> DataFrame:

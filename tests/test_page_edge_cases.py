@@ -57,6 +57,12 @@ def test_brightest_pixel_scales_to_255(spark):
     assert sorted(V.scale_rows(rows, invert=False, to_bytes=True).first()["values"])[::2] == [0.0, 255.0]
 
 
+def test_an_image_range_is_computed_once(spark):
+    rows = spark.createDataFrame([(1, [0.1, 0.7, 0.3])], "digit_id long, pixels array<float>")
+    plan = V.scale_rows(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_min") == plan.count("array_max") == 1
+
+
 def test_label_samples_read_no_html(spark, data_root):
     plan = labels.kfold(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
     assert "MapInArrow" not in plan and "html" not in plan.split("Physical Plan")[1]
