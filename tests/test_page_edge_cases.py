@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pageloom.operators import html as H
 from pageloom.operators import models as ML
@@ -63,6 +65,16 @@ def test_an_image_range_is_computed_once(spark):
     assert plan.count("array_min") == plan.count("array_max") == 1
 
 
+def test_large_batches_are_parsed_in_slices(spark):
+    pages = [None, "<p>é</p>", "<p>" + "x" * 3_000_000, "", "<p>" + "y" * 1_500_000, "<p>" + "z" * 1_500_000, "<p>last"]
+    batch = pa.RecordBatch.from_pydict({"id": range(7), "html": pages})
+    assert [part.column("id").to_pylist() for part in H.slices(batch, "html")] == [[0, 1], [2], [3, 4], [5, 6]]
+    frame = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "id long, html string").coalesce(1)
+    field = T.StructField("div_texts", T.ArrayType(T.StringType()))
+    lengths = H.parse_pass(frame, "html", ["id"], lambda page: ([str(len(page or ""))],), [field]).collect()
+    assert [(r["id"], r["div_texts"]) for r in lengths] == [(i, [str(len(page or ""))]) for i, page in enumerate(pages)]
+
+
 def test_label_samples_read_no_html(spark, data_root):
     plan = labels.kfold(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
     assert "MapInArrow" not in plan and "html" not in plan.split("Physical Plan")[1]
