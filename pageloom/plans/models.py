@@ -39,6 +39,10 @@ SELECT id,
 FROM labelled_pages
 """
 
+#: Memory for the copies of the images that networks trained at the same time hold.
+COPIES_BYTES = 2_000_000_000
+
+
 def _feature_table(spark: SparkSession, data_dir: str, num_features: int = 20) -> DataFrame:
     return FT.hashed_features(C.labelled_records(spark, data_dir), num_features)
 
@@ -314,7 +318,12 @@ def _summary(model):
 
 
 def _digits(spark, data_dir) -> DataFrame:
-    return ML.digit_features(V.valid_digits(read_table(spark, data_dir, "digit_images")))
+    """subset, label and features of the valid images, in at most three parts per core.
+
+    In every step of a fit each part sends a gradient as large as the network.
+    """
+    images = V.valid_digits(read_table(spark, data_dir, "digit_images")).coalesce(3 * spark.sparkContext.defaultParallelism)
+    return ML.digit_features(images).select("subset", "label_d", "features")
 
 
 def _accuracy(model, df) -> float | None:
@@ -343,7 +352,10 @@ def digit_network_training(spark: SparkSession, data_dir: str, hidden=(64,), ste
 
 def digit_architecture_sweep(spark: SparkSession, data_dir: str, iterations: int = 100, seed: int = 36,
                              parallelism: int = 12) -> DataFrame:
-    """Twelve named runs: learning rate x hidden layer count x width, trained by gradient descent."""
+    """Twelve named runs: learning rate x hidden layer count x width, trained by gradient descent.
+
+    Each run holds its own copy of the images, so fewer than parallelism go at once if their copies would be large.
+    """
     d = _digits(spark, data_dir).persist()
     try:
         train, val = d.where(F.col("subset") == "train"), d.where(F.col("subset") == "validation")
@@ -354,7 +366,8 @@ def digit_architecture_sweep(spark: SparkSession, data_dir: str, iterations: int
             name = "lr_%.0E,hidden=%d,width=%d" % (lr, h, w)
             return (name, lr, h, w, _loss(m, train), _accuracy(m, val))
 
-        rows = ML.fit_many([lambda g=g: one(*g) for g in grid], parallelism)
+        at_once = COPIES_BYTES // max(1, train.count() * V.N_PIXELS * 8)
+        rows = ML.fit_many([lambda g=g: one(*g) for g in grid], min(parallelism, max(1, at_once)))
     finally:
         d.unpersist()
     return spark.createDataFrame(

@@ -122,6 +122,18 @@ def test_sweep_names_every_network_and_its_loss(spark, data_root):
     assert all(0 < r["final_loss"] < 10 and 0 <= r["validation_accuracy"] <= 1 for r in rows)
 
 
+def test_networks_get_their_images_in_few_parts(spark, data_root):
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert models._digits(spark, f"{data_root}/sf0.001").rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_forest_comparison_tells_settings_apart(spark, data_root):
     rows = models.forest_settings_comparison(spark, f"{data_root}/sf0.01", rates=(0.5, 1.0), subsets=("all",)).collect()
     assert [(r["subsampling_rate"], r["feature_subset"]) for r in rows] == [(0.5, "all"), (1.0, "all")]
