@@ -28,6 +28,8 @@ from pageloom.session import ship_package
 
 #: Words or pairs that are broadcast at a time, and bytes of text in a shard (more if a text is longer).
 PIECE, SHARD = 1_000_000, 8_000_000
+#: Numbers of words in a stored row. Files and batches are buffered by rows, so long rows would take memory outside the heap.
+ROW = 256
 #: Bits of the lower half of a word's number in a trie, and positions that go through it together.
 HALF, STEP = 9, 200_000
 #: What splits a text into pieces, which phrases don't cross, and what separates the words of a piece.
@@ -104,6 +106,28 @@ def _by_lang(piece: pa.Table) -> dict[str, tuple[pa.Array, np.ndarray]]:
     return {lang: (part["word"].combine_chunks(), part["id"].to_numpy()) for lang, part in langs.items()}
 
 
+def in_rows(ids: np.ndarray) -> pa.Array:
+    """Cut numbered texts into binary rows of about ROW numbers. Each starts with a gap, so no phrase is cut."""
+    gaps = np.flatnonzero(ids < 0)
+    starts = gaps[np.diff(gaps // ROW, prepend=-1) > 0]
+    ends = pa.py_buffer(np.append(starts, len(ids)).astype(np.int32) * 4)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(ids)])
+
+
+def joined_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The numbers in the rows of in_rows, about SHARD bytes at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for row in batch.column(0).to_pylist():
+            held.append(row)
+            size += len(row)
+            if size >= SHARD:
+                yield np.frombuffer(b"".join(held), np.int32)
+                held, size = [], 0
+    if held:
+        yield np.frombuffer(b"".join(held), np.int32)
+
+
 def number_texts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(ids) with the texts as 32-bit numbers of their words in vocabulary; one -1 stands for other words and stops."""
     pieces = in_pieces(vocabulary.select("lang", "word", "id"), _by_lang)
@@ -121,7 +145,7 @@ def number_texts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
             ids = np.full(len(words) + np.count_nonzero(first), -1, np.int32)
             ids[np.arange(len(words)) + np.cumsum(first)] = known[coded.indices.to_numpy()]
             kept = ids[(ids >= 0) | (np.append(0, ids[:-1]) >= 0)]
-            yield pa.RecordBatch.from_arrays([pa.array([kept.tobytes()], pa.binary())], names=["ids"])
+            yield pa.RecordBatch.from_arrays([in_rows(kept)], names=["ids"])
 
     return texts.mapInArrow(run, "ids binary")
 
@@ -203,13 +227,11 @@ def count_candidates(texts: DataFrame, least: int, tries: list | None = None) ->
     pairs, two pairs a and b that overlap in a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids in batch.column(0):
-                states = np.frombuffer(ids.as_py(), np.int32)
-                states = states if tries is None else accepted(states, tries)
-                at = np.flatnonzero((states[:-1] >= 0) & (states[1:] >= 0))
-                codes, n = np.unique(states[at].astype(np.int64) << 32 | states[at + 1], return_counts=True)
-                yield from pa.table([codes, n], names=["code", "n"]).to_batches(max_chunksize=100_000)
+        for ids in joined_rows(batches):
+            states = ids if tries is None else accepted(ids, tries)
+            at = np.flatnonzero((states[:-1] >= 0) & (states[1:] >= 0))
+            codes, n = np.unique(states[at].astype(np.int64) << 32 | states[at + 1], return_counts=True)
+            yield from pa.table([codes, n], names=["code", "n"]).to_batches(max_chunksize=100_000)
 
     # shards have few candidates in common, so these are shuffled first: one large hash table a task would gain little
     found = texts.mapInArrow(run, "code long, n long").repartition("code")

@@ -99,6 +99,14 @@ def test_collocations_count_every_occurrence_within_pieces(docs, spark, monkeypa
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_numbered_texts_are_stored_in_short_rows(spark):
+    texts = spark.createDataFrame([("en", bytearray(b"one two three, " * 4_000))], "lang string, text binary").repartition(1)
+    words = spark.createDataFrame([("en", "one", 0), ("en", "two", 1), ("en", "three", 2)], "lang string, word string, id long")
+    rows = [np.frombuffer(r["ids"], np.int32) for r in phrases.number_texts(texts, words).collect()]
+    assert max(map(len, rows)) <= phrases.ROW + 4
+    assert np.concatenate(rows).tolist() == [-1, 0, 1, 2] * 4_000
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0).withColumn("lang", F.lit("en"))
     assert exact_dedup.exact_duplicates(none).count() == 0
