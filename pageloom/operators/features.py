tfidf_terms: join common terms without a shuffle

Symptom: tfidf_terms wrote 270 MB of shuffle data and read 394 MB for 80 MB of page files.
Evidence: the join of terms with their document frequencies moved all 8.7 million (record, term) rows, 132 MB, though 2,000 of the 45,696 terms at sf0.1 make up over half of them.
Fix: the document frequencies of the 20,000 most frequent terms are broadcast, a table that stays that small at any data size; only rows of rarer terms are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1596 -> 1339 s, shuffle 2.61 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 57 -> 53 s, peak JVM execution memory of a task 438 -> 135 MB; at 6 GB of input CPU 8535 -> 7224 s, shuffle 15.90 -> 9.15 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.94 GB, longest task 53 -> 55 s, peak JVM execution memory of a task 504 -> 373 MB; with hot keys, at 1 GB of input CPU 1416 -> 1450 s, shuffle 2.61 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 53 -> 56 s, peak JVM execution memory of a task 438 -> 135 MB.

@@ -17,6 +17,8 @@ from pageloom.session import materialize
 
 TF_MODES = ("raw", "max", "l2")
 IDF_MODES = ("plain", "smooth")
+#: Most frequent terms whose document frequencies go to every executor. They make up most of any text, however long it is.
+COMMON_TERMS = 20_000
 
 
 def tokenize_space(records: DataFrame) -> DataFrame:
@@ -77,8 +79,8 @@ def tfidf_terms(records: DataFrame, tf: str = "raw", idf: str = "plain") -> Data
     """Every (record, distinct term): count, tf (raw, max or l2 scaled), idf (plain or smooth), weight.
 
     Each record's counts and their scale are found within its row and stored, so the records are parsed a single time for
-    their number, the document frequencies and the result. Document frequencies are joined on term, where adaptive
-    execution can split a hot term's partition.
+    their number, the document frequencies and the result. Rows of the COMMON_TERMS most frequent terms get their document
+    frequency where they are; only rows of rarer terms are shuffled to be joined with theirs.
     """
     if tf not in TF_MODES or idf not in IDF_MODES:
         raise ValueError(f"tf must be one of {TF_MODES}, idf one of {IDF_MODES}")
@@ -90,11 +92,15 @@ def tfidf_terms(records: DataFrame, tf: str = "raw", idf: str = "plain") -> Data
         "l2": F.sqrt(F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n * n)),
     }[tf]
     terms_of = counted.select("id", scale.alias("scale"), F.inline("terms"))
-    dfreq = terms_of.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    dfreq = materialize(terms_of.groupBy("term").agg(F.count(F.lit(1)).alias("_df")))
+    # at most COMMON_TERMS rows, so the broadcast stays small however many terms there are
+    common = F.broadcast(dfreq.orderBy(F.col("_df").desc(), "term").limit(COMMON_TERMS))
+    rare = terms_of.join(common, "term", "left_anti")
+    with_df = terms_of.join(common, "term").unionByName(rare.join(dfreq, "term"))
     tf_col = F.col("count") / F.col("scale")
     denom = F.col("_df") if idf == "plain" else F.col("_df") + 1
     idf_col = F.log(F.lit(float(counted.count())) / denom)
-    return terms_of.join(dfreq, "term").select(
+    return with_df.select(
         "id", "term", "count", tf_col.alias("tf"), idf_col.alias("idf"), (tf_col * idf_col).alias("weight")
     )
 

@@ -100,6 +100,22 @@ def test_tfidf_terms_against_brute_force(spark):
         assert got[k]["count"] == cnt and abs(got[k]["tf"] - tf) < 1e-12 and abs(got[k]["idf"] - idf) < 1e-12
 
 
+def test_tfidf_terms_give_common_and_rare_terms_their_frequencies(spark, monkeypatch):
+    # made-up page texts: one missing, one without terms, and an id that comes twice
+    rows = [("a", "cat dog cat"), ("a", "cat bird"), ("b", "cat dog"), (None, "dog fish"), ("c", None), ("d", "the and")]
+    records = spark.createDataFrame(rows, "id string, text string")
+    often, once = math.log(6 / 3), math.log(6)
+    want = Counter([("a", "cat", 2, often), ("a", "dog", 1, often), ("a", "cat", 1, often), ("a", "bird", 1, once),
+                    ("b", "cat", 1, often), ("b", "dog", 1, often), (None, "dog", 1, often), (None, "fish", 1, once)])
+    for common in (1, 3, FT.COMMON_TERMS):
+        monkeypatch.setattr(FT, "COMMON_TERMS", common)
+        got = FT.tfidf_terms(records)
+        assert Counter(tuple(r) for r in got.select("id", "term", "count", "idf").collect()) == want
+    # the rows of common terms stay where they are
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "TakeOrderedAndProject(limit=20000" in plan
+
+
 def test_bag_of_words_vocabulary(spark):
     got = sorted((r["id"], r["term"], r["index"], r["count"]) for r in FT.bag_of_words(_records(spark), 2).collect())
     # totals: dog 3, cat 2, mat 2 (tie broken by term), so the vocabulary is dog, cat
