@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from pageloom.functions.text import ascii_strip, clean_text, drop_empty, id_from_path, terms, words
@@ -31,6 +33,17 @@ def test_column_helpers_stay_in_the_jvm(spark):
     assert "Python" not in plan and "MapInArrow" not in plan
 
 
+def test_words_are_matched_and_not_split_apart(spark):
+    # made-up texts with words at both ends, none at all, and letters of other scripts
+    texts = [None, "", " ", "-,;", "Cat", " the_1 CAT--x9\tb\n", "caf\u00e9s \u212aelvin a\U0001f600b", "a\u0000b\u2028c"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    got = rows.select("n", words("text").alias("words"))
+    want = [t if t is None else [w for w in re.split("[^a-z0-9_]+", t.lower()) if w] for t in texts]
+    assert [r["words"] for r in got.orderBy("n").collect()] == want
+    plan = _plan(got)
+    assert "regexp_extract_all" in plan and "split(" not in plan
+
+
 def test_no_nested_loop_joins(spark, data_root):
     d = f"{data_root}/sf0.001"
     for df in (links.filter_domains(spark, d), scores.area_under_pr(spark, d), scores.model_run_comparison(spark, d),
